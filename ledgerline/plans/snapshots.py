@@ -275,7 +275,9 @@ def legacy_invoice_load(spark: SparkSession, tables: str) -> DataFrame:
     master, obs = observed_master(plan, keep_policy)
     store = ws.store(INVOICES)
     v = store.write(master, {"file_name": file_name, "legacy": True})
-    return store.read(v)
+    return store.read(v).select(
+        "invoice", "due_date", "note", "action_date", "customer_name", "service_location", "total_amount"
+    )
 
 
 def past_due_followup_worklist(spark: SparkSession, tables: str) -> DataFrame:
