@@ -33,8 +33,22 @@ def user_agent() -> Column:
     return F.coalesce(F.substring(F.col("user_agent"), 1, USER_AGENT_LIMIT), F.lit("unknown"))
 
 
+def utc_clock(ts: Column) -> Column:
+    """A timestamp shifted so that rendering it in the session zone shows UTC."""
+    return F.to_utc_timestamp(ts, F.current_timezone())
+
+
+def utc_hour_start(ts: Column) -> Column:
+    """The instant at which the UTC hour holding ``ts`` starts."""
+    return F.from_utc_timestamp(F.date_trunc("hour", utc_clock(ts)), F.current_timezone())
+
+
+def utc_day(ts: Column) -> Column:
+    return F.to_date(utc_clock(ts))
+
+
 def log_line(ts: Column, ip: Column, method: Column, rt: Column, status: Column, ua: Column, msg: Column) -> Column:
     return F.format_string(
         "[%s] %s %s %s %d %s %s",
-        F.date_format(ts, "yyyy-MM-dd HH:mm:ss"), ip, method, rt, status, ua, msg,
+        F.date_format(utc_clock(ts), "yyyy-MM-dd HH:mm:ss"), ip, method, rt, status, ua, msg,
     )

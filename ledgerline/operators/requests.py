@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.requests import client_ip, log_line, route, user_agent
+from ledgerline.functions.requests import client_ip, log_line, route, user_agent, utc_day, utc_hour_start
 
 RECORD_COLUMNS = ["ts", "client_ip", "method", "route", "status", "user_agent", "message", "line"]
 
@@ -31,7 +31,7 @@ def request_records(requests: DataFrame) -> DataFrame:
 def errors_by_route_hour(records: DataFrame) -> DataFrame:
     """Requests, 4xx and 5xx per UTC hour and route."""
     s = F.col("status")
-    return records.groupBy(F.date_trunc("hour", "ts").alias("hour_start"), "route").agg(
+    return records.groupBy(utc_hour_start(F.col("ts")).alias("hour_start"), "route").agg(
         F.count("*").alias("requests"),
         F.count_if((s >= 400) & (s <= 499)).alias("client_errors"),
         F.count_if(s >= 500).alias("server_errors"),
@@ -40,7 +40,7 @@ def errors_by_route_hour(records: DataFrame) -> DataFrame:
 
 def distinct_clients_per_day(records: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct clients and exact request count per UTC day."""
-    return records.groupBy(F.to_date("ts").alias("day")).agg(
+    return records.groupBy(utc_day(F.col("ts")).alias("day")).agg(
         F.approx_count_distinct("client_ip", rsd).cast("double").alias("clients_estimate"),
         F.count("*").alias("requests"),
     )

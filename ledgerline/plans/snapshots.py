@@ -32,6 +32,11 @@ def display_key(spec: DatasetSpec, prefix: str = "") -> F.Column:
     return key_text(*[F.col(prefix + k) for k in spec.key])
 
 
+def master_key(spec: DatasetSpec) -> F.Column:
+    """A sync plan row's key as the master spelled it before the sync."""
+    return key_text(*[F.col("m_" + k if k in spec.overwritten else k) for k in spec.key])
+
+
 # ---------------------------------------------------------------- routing and staging
 
 
@@ -253,7 +258,7 @@ def snapshot_changed_rows(spark: SparkSession, tables: str) -> DataFrame:
     ws = Workspace(spark, tables, "snapshot_changed_rows")
     return _union(
         [
-            changed_cells(plan, spec, display_key(spec))
+            changed_cells(plan, spec, master_key(spec))
             for spec, _, plan in _latest_plans(ws, (INVOICES, TESTS))
         ]
     )

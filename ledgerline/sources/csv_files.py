@@ -15,18 +15,6 @@ from pyspark.sql import functions as F
 
 from ledgerline.sources import fs
 
-WRITE_OPTIONS = {
-    "header": "false",
-    "quote": '"',
-    "escape": '"',
-    "escapeQuotes": "true",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
-    "dateFormat": "yyyy-MM-dd",
-    "lineSep": "\n",
-}
-
 READ_OPTIONS = {
     "header": "true",
     "multiLine": "true",
@@ -43,17 +31,48 @@ READ_OPTIONS = {
 
 def _quote_header(names: list[str]) -> str:
     def q(n: str) -> str:
-        return '"' + n.replace('"', '""') + '"' if any(ch in n for ch in ',"\n\r') else n
+        needs = n == "" or any(ch in n for ch in ',"\n\r') or n != n.strip()
+        return '"' + n.replace('"', '""') + '"' if needs else n
 
     return ",".join(q(n) for n in names) + "\n"
 
 
+def csv_field(col: F.Column, dtype: str, quote_all: bool = False) -> F.Column:
+    """One CSV field: NULL empty; quoted when needed (or always), quotes doubled.
+
+    A field is quoted when it is empty or holds a comma, a quote, a line
+    break or outer white space, so ``''`` and NULL stay apart and nothing is
+    trimmed on the way back.
+    """
+    if dtype == "date":
+        text = F.date_format(col, "yyyy-MM-dd")
+    elif dtype == "string":
+        text = col
+    else:
+        text = col.cast("string")
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    if quote_all:
+        return F.when(text.isNull(), F.lit("")).otherwise(quoted)
+    needs = (text == "") | text.rlike('[,"\\r\\n]') | text.rlike("^\\s|\\s$")
+    return F.when(text.isNull(), F.lit("")).when(needs, quoted).otherwise(text)
+
+
+def csv_lines(df: DataFrame, quote_all: bool = False) -> DataFrame:
+    """Each row rendered as one CSV record (column ``value``)."""
+    fields = [csv_field(F.col(f"`{f.name}`"), f.dataType.simpleString(), quote_all) for f in df.schema.fields]
+    return df.select(F.concat_ws(",", *fields).alias("value"))
+
+
 def export_csv(df: DataFrame, folder: str, file_name: str, quote_all: bool = False) -> str:
-    """Write ``df`` (already sorted) as one CSV file with a header; return its path."""
+    """Write ``df`` (already sorted) as one CSV file with a header; return its path.
+
+    Records are rendered by Spark in parallel and written as ordered part
+    files; the header and the parts are then joined into one file.
+    """
     spark = df.sparkSession
     folder = folder.rstrip("/")
     parts = f"{folder}/_parts-{uuid.uuid4().hex[:8]}"
-    df.write.options(**WRITE_OPTIONS, quoteAll=str(quote_all).lower()).csv(parts)
+    csv_lines(df, quote_all).write.option("lineSep", "\n").text(parts)
     target = f"{folder}/{file_name}"
     _join_parts(spark, parts, target, _quote_header(df.columns))
     return target
