@@ -339,3 +339,26 @@ def respellings(staged: DataFrame, spec: DatasetSpec, key_text) -> DataFrame:
     return a.join(b, cond).where(F.col("earlier_key") != F.col("later_key")).select(
         "earlier_file", "later_file", "earlier_key", "later_key"
     )
+
+
+def replay_states(r: Replay) -> DataFrame:
+    """The master after every applied file, tagged with the file's ``ord``.
+
+    Starting-master rows are expanded once per file they survive; this is
+    the same data the file-by-file writes would produce, in one plan.
+    """
+    spec = r.spec
+    keys = _keys(spec)
+    t = r.timeline.where(F.col("ord") >= 1)
+    from_master = t.where(F.col("island") == 0).select(*keys, "vals", "ord")
+    part_m = _master_rows(r).join(from_master, keys).select(
+        *[(F.col(f"vals.{c}") if c in spec.overwritten else F.col(c)).alias(c) for c in spec.names], "ord"
+    )
+    part_i = t.where(F.col("island") > 0).select(
+        *[
+            (F.col(f"vals.{c}") if c in spec.overwritten else F.col(f"island_start.{c}")).alias(c)
+            for c in spec.names
+        ],
+        "ord",
+    )
+    return part_m.unionByName(part_i)

@@ -48,3 +48,9 @@ def rename(spark: SparkSession, src: str, dst: str) -> bool:
     fs, p = _fs(spark, src)
     jvm = spark.sparkContext._jvm
     return bool(fs.rename(p, jvm.org.apache.hadoop.fs.Path(dst)))
+
+
+def delete(spark: SparkSession, path: str) -> None:
+    """Delete a folder this library created in the same run."""
+    f, p = _fs(spark, path)
+    f.delete(p, True)

@@ -13,6 +13,7 @@ Only one writer may change a table at a time.
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,6 +27,8 @@ class VersionedTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self.initial = initial
+        self._latest: int | None = None
+        self._info: dict[int, dict] = {}
 
     def versions(self) -> list[int]:
         out = []
@@ -40,8 +43,11 @@ class VersionedTable:
         return f"{self.root}/{_PREFIX}{version:06d}"
 
     def latest_version(self) -> int:
-        v = self.versions()
-        return v[-1] if v else 0
+        """Highest finished version; listed once, then tracked through ``write``."""
+        if self._latest is None:
+            v = self.versions()
+            self._latest = v[-1] if v else 0
+        return self._latest
 
     def read(self, version: int | None = None) -> DataFrame:
         v = self.latest_version() if version is None else version
@@ -55,9 +61,12 @@ class VersionedTable:
         v = self.latest_version() if version is None else version
         if v == 0:
             return {}
-        return json.loads(fs.read_text(self.spark, f"{self.path(v)}.json"))
+        if v not in self._info:
+            self._info[v] = json.loads(fs.read_text(self.spark, f"{self.path(v)}.json"))
+        return self._info[v]
 
     def history(self) -> list[dict]:
+        self._latest = None
         return [dict(self.info(v), version=v) for v in self.versions()]
 
     def write(self, df: DataFrame, info: dict | None = None) -> int:
@@ -69,8 +78,35 @@ class VersionedTable:
         v = max(taken + [self.latest_version()]) + 1
         fs.write_text(self.spark, f"{self.path(v)}.json", json.dumps(info or {}, default=str))
         df.write.mode("errorifexists").parquet(self.path(v))
+        self._latest = v
         return v
 
+    def write_many(self, df: DataFrame, step_col: str, infos: dict[int, dict]) -> list[int]:
+        """Write one version per value of ``step_col`` (1, 2, ...) in a single job.
+
+        The rows are written partitioned by step into a staging folder; each
+        step's folder is then moved into place as the next version, in step
+        order, and marked finished.  A step without rows gets an empty version.
+        """
+        staging = f"{self.root}/_steps-{uuid.uuid4().hex[:8]}"
+        df.write.partitionBy(step_col).parquet(staging)
+        schema = self.spark.read.parquet(staging).drop(step_col).schema
+        out = []
+        for step in sorted(infos):
+            v = self.latest_version() + 1
+            target = self.path(v)
+            fs.write_text(self.spark, f"{target}.json", json.dumps(infos[step], default=str))
+            src = f"{staging}/{step_col}={step}"
+            if fs.exists(self.spark, src):
+                fs.rename(self.spark, src, target)
+                fs.write_text(self.spark, f"{target}/_SUCCESS", "")
+            else:
+                self.spark.createDataFrame([], schema).write.parquet(target)
+            self._latest = v
+            out.append(v)
+        fs.delete(self.spark, staging)
+        return out
+
     def applied(self, marker_key: str, marker) -> bool:
         """Whether some version records ``marker`` under ``marker_key``."""
         return any(h.get(marker_key) == marker for h in self.history())

@@ -1,13 +1,15 @@
 """Keep a master current as snapshot files land.
 
 Each micro-batch holds the rows of whole landed files.  The files it
-contains are applied one at a time, in snapshot order, each by the
-single-snapshot sync against the latest master version: two snapshots are
-never merged into one sync, or keys that only the earlier file dropped
-would survive.  Every file gives one new master version recording the file
-name and its counts, so a replayed batch skips files already applied and a
-restart from the checkpoint never applies a file twice.  An empty snapshot
-stops the stream.  Run one writer per master.
+contains are applied in snapshot order, each as its own sync of the master
+left by the one before: two snapshots are never merged into one sync, or
+keys that only the earlier file dropped would survive.  The chain of syncs
+is computed in one plan by the replay window (see ``operators.replay``), so
+a batch of many files, such as a backlog after an outage, costs one job
+rather than one job per file.  Every file still gives its own master
+version recording the file name and its counts, so a replayed batch skips
+files already applied and a restart from the checkpoint never applies a file
+twice.  An empty snapshot stops the stream.  Run one writer per master.
 """
 
 from __future__ import annotations
@@ -15,52 +17,70 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.operators.staging import first_per_key, stage
-from ledgerline.operators.sync import EmptySnapshotError, observed_master, sync_plan
+from ledgerline.operators import replay as rp
+from ledgerline.operators.staging import stage
+from ledgerline.operators.sync import COUNT_COLUMNS, EmptySnapshotError
 from ledgerline.sources.store import VersionedTable
 from ledgerline.specs import DatasetSpec
 
 
-def apply_snapshot(store: VersionedTable, rows: DataFrame, spec: DatasetSpec, file_name: str, order: int) -> dict:
-    """Sync the latest master with one file's export rows; write one version."""
-    staged = stage(rows, spec).persist()
-    try:
-        if staged.isEmpty():
-            raise EmptySnapshotError(f"{spec.name} snapshot {file_name} has no rows")
-        plan = sync_plan(store.read(), first_per_key(staged, spec), spec)
-        master, obs = observed_master(plan, spec)
-        v = store.write(master, {"file_name": file_name, "snapshot_order": order})
-        return dict(file_name=file_name, version=v, **{k: int(x) for k, x in obs.get.items()})
-    finally:
-        staged.unpersist()
+def apply_files(store: VersionedTable, staged: DataFrame, files: list, spec: DatasetSpec, batch_id: int) -> list[dict]:
+    """Apply files in order to the latest master, one version per file.
+
+    ``files`` are rows (file_name, snapshot_order, received_at, staged_rows)
+    in apply order.  The chain of syncs is computed at once by the replay
+    window and every intermediate master is written in one partitioned job.
+    Files before an empty snapshot are applied; the empty one stops the
+    stream.
+    """
+    steps = [
+        rp.FileStep(i, f["file_name"], f["received_at"], f["staged_rows"] or 0) for i, f in enumerate(files, 1)
+    ]
+    local = {f["file_name"]: i for i, f in enumerate(files, 1)}
+    order = F.create_map(*[x for name, i in local.items() for x in (F.lit(name), F.lit(i))])
+    rows = staged.where(F.col("export_file").isin(list(local))).withColumn(
+        "snapshot_order", order[F.col("export_file")]
+    )
+    r = rp.build_replay(store.read(), rows, steps, spec)
+    reports = []
+    if r.steps:
+        counts = {c["snapshot_order"]: c.asDict() for c in rp.replay_counts(r).collect()}
+        infos = {}
+        for s in r.steps:
+            f = files[s.order - 1]
+            c = counts[s.order]
+            info = dict(file_name=f["file_name"], snapshot_order=f["snapshot_order"], batch_id=batch_id,
+                        **{k: c[k] for k in COUNT_COLUMNS})
+            infos[s.order] = info
+            reports.append(info)
+        store.write_many(rp.replay_states(r), "ord", infos)
+    if len(r.steps) < len(steps):
+        empty = steps[len(r.steps)].file_name
+        raise EmptySnapshotError(f"{spec.name} snapshot {empty} has no rows; stream stopped")
+    return reports
 
 
 def snapshot_batch_writer(store: VersionedTable, routed: DataFrame, spec: DatasetSpec, counts_path: str):
     """The ``foreachBatch`` function applying each file of a batch in order."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        staged = stage(batch, spec).persist()
         try:
+            sizes = staged.groupBy(F.col("export_file").alias("file_name")).agg(F.count("*").alias("staged_rows"))
             files = (
                 batch.select(F.col("export_file").alias("file_name")).distinct()
                 .join(routed, "file_name")
+                .join(sizes, "file_name", "left")
                 .orderBy("snapshot_order", "file_name")
                 .collect()
             )
             done = {h.get("file_name") for h in store.history()}
-            reports = []
-            for f in files:
-                if f["file_name"] in done:
-                    continue
-                rows = batch.where(F.col("export_file") == f["file_name"])
-                reports.append(
-                    dict(apply_snapshot(store, rows, spec, f["file_name"], f["snapshot_order"]),
-                         snapshot_order=f["snapshot_order"], batch_id=batch_id)
-                )
+            todo = [f for f in files if f["file_name"] not in done]
+            reports = apply_files(store, staged, todo, spec, batch_id) if todo else []
             if reports:
                 batch.sparkSession.createDataFrame(reports).write.mode("append").parquet(counts_path)
         finally:
-            batch.unpersist()
+            staged.unpersist()
 
     return write
 

@@ -6,11 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_trigger: int = 1) -> DataFrame:
-    """Stream the parquet files named ``<name>.parquet*`` that land in ``folder``."""
-    schema = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet").schema
+    """Stream the parquet files named ``<name>.parquet*`` that land in ``folder``.
+
+    Each landed file must hold whole exports (all rows of a snapshot file).
+    """
+    glob = f"{name}.parquet*"
+    schema = spark.read.option("pathGlobFilter", glob).parquet(folder).schema
     return (
         spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}.parquet*")
+        .option("pathGlobFilter", glob)
         .option("maxFilesPerTrigger", files_per_trigger)
         .parquet(folder)
     )
