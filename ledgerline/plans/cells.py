@@ -67,3 +67,41 @@ def strip_quote_html(spark: SparkSession, tables: str) -> DataFrame:
     return q.select(
         "export_file", "row_no", strip_html("name").alias("name_text"), strip_html("invoice").alias("quote_text")
     )
+
+
+def _date_cells_sql() -> str:
+    from ledgerline.plans.sqltext import date_sql
+
+    parts = []
+    for table, cols in DATE_CELLS:
+        for c in cols:
+            parts.append(
+                f"SELECT '{table}.{c}' AS source, export_file || '#' || CAST(row_no AS VARCHAR) AS row_ref, "
+                f"{c} AS raw FROM {table} WHERE {c} IS NOT NULL"
+            )
+    parts.append(
+        "SELECT DISTINCT 'worklist_edits.action_date' AS source, CAST(seq AS VARCHAR) AS row_ref, action_date AS raw "
+        "FROM worklist_edits WHERE action_date IS NOT NULL"
+    )
+    return f"SELECT source, row_ref, raw, {date_sql('raw')} AS value FROM (" + " UNION ALL ".join(parts) + ")"
+
+
+def _amount_cells_sql() -> str:
+    from ledgerline.plans.sqltext import amount_sql
+
+    parts = [
+        f"SELECT '{table}.{c}' AS source, export_file || '#' || CAST(row_no AS VARCHAR) AS row_ref, {c} AS raw "
+        f"FROM {table} WHERE {c} IS NOT NULL"
+        for table, cols in AMOUNT_CELLS
+        for c in cols
+    ]
+    return (
+        f"SELECT source, row_ref, raw, {amount_sql('raw')} AS strict_value, "
+        f"{amount_sql('raw', 'prefix')} AS prefix_value FROM (" + " UNION ALL ".join(parts) + ")"
+    )
+
+
+# Every date cell with the date it reads as (DuckDB).
+EXPORT_DATE_CELLS_SQL = _date_cells_sql()
+# Every money cell in both modes (DuckDB).
+EXPORT_AMOUNT_CELLS_SQL = _amount_cells_sql()

@@ -87,3 +87,38 @@ def lookup_by_keys(spark: SparkSession, tables: str) -> DataFrame:
         m = ws.raw_master(spec).select(F.col(k).alias("record_key"), "note", "action_date")
         parts.append(keys.join(m, "record_key").select(F.lit(spec.name).alias("dataset"), "*"))
     return _union(parts)
+
+
+def _apply_sql(master: str, key: str, dataset: str, cols: str) -> str:
+    from ledgerline.plans.sqltext import date_sql
+
+    return f"""
+WITH e AS (SELECT record_key, note, action_date, seq AS s FROM (
+             SELECT *, row_number() OVER (PARTITION BY record_key ORDER BY seq DESC) AS rn
+             FROM worklist_edits WHERE dataset = '{dataset}' AND record_key IS NOT NULL) WHERE rn = 1),
+a AS (SELECT m.*, e.s AS _edited, e.note AS _note, e.action_date AS _action
+      FROM {master} m LEFT JOIN e ON e.record_key = m.{key})
+SELECT {cols} FROM (
+  SELECT * REPLACE (CASE WHEN _edited IS NULL THEN note ELSE coalesce(_note, '') END AS note,
+                    CASE WHEN _edited IS NULL THEN action_date ELSE {date_sql('_action')} END AS action_date)
+  FROM a)
+"""
+
+
+# Invoice master with the latest edit per invoice applied (DuckDB).
+APPLY_INVOICE_EDITS_SQL = _apply_sql(
+    "invoice_master", "invoice", "invoices", "invoice, note, action_date, customer_name, total_amount"
+)
+# Quote master with the latest edit per quote applied (DuckDB).
+APPLY_QUOTE_EDITS_SQL = _apply_sql("quote_master", "quote", "quotes", "quote, name, note, action_date, total_amount")
+
+# Master rows for the keys requested by edits (DuckDB).
+LOOKUP_BY_KEYS_SQL = """
+WITH k AS (SELECT DISTINCT dataset, record_key FROM worklist_edits
+           WHERE dataset IN ('invoices', 'quotes') AND record_key IS NOT NULL)
+SELECT 'invoices' AS dataset, k.record_key, m.note, m.action_date
+FROM k JOIN invoice_master m ON k.dataset = 'invoices' AND m.invoice = k.record_key
+UNION ALL
+SELECT 'quotes', k.record_key, m.note, m.action_date
+FROM k JOIN quote_master m ON k.dataset = 'quotes' AND m.quote = k.record_key
+"""

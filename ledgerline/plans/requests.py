@@ -26,3 +26,32 @@ def request_errors_batch(spark: SparkSession, tables: str) -> DataFrame:
     """Requests and failures per route and hour over the whole table."""
     ws = Workspace(spark, tables, "request_errors")
     return errors_by_route_hour(request_records(ws.table("request_log")))
+
+
+# Normalised request records (DuckDB; the session time zone is UTC).
+REQUEST_RECORDS_SQL = """
+WITH r AS (
+  SELECT ts,
+         CASE WHEN forwarded_for IS NOT NULL AND forwarded_for <> ''
+              THEN trim(split_part(forwarded_for, ',', 1), ' ') ELSE coalesce(remote_addr, 'unknown') END AS client_ip,
+         method,
+         regexp_replace(regexp_replace(
+           CASE WHEN starts_with(split_part(uri, '?', 1), '/index.php') THEN substr(split_part(uri, '?', 1), 11)
+                ELSE split_part(uri, '?', 1) END, '/{2,}', '/', 'g'), '(.)/$', '\\1') AS p,
+         status, coalesce(substr(user_agent, 1, 255), 'unknown') AS user_agent, message
+  FROM request_log)
+SELECT CAST(ts AT TIME ZONE 'UTC' AS TIMESTAMP) AS ts, client_ip, method, CASE WHEN p = '' THEN '/' ELSE p END AS route,
+       status, user_agent, message,
+       '[' || strftime(ts AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S') || '] ' || client_ip || ' ' || method || ' ' ||
+       CASE WHEN p = '' THEN '/' ELSE p END || ' ' || CAST(status AS VARCHAR) || ' ' || user_agent || ' ' || message
+         AS line
+FROM r
+"""
+
+# Requests and failures per UTC hour and route (DuckDB).
+REQUEST_ERRORS_SQL = f"""
+SELECT date_trunc('hour', ts) AS hour_start, route, count(*) AS requests,
+       CAST(count_if(status BETWEEN 400 AND 499) AS BIGINT) AS client_errors,
+       CAST(count_if(status >= 500) AS BIGINT) AS server_errors
+FROM ({REQUEST_RECORDS_SQL}) GROUP BY 1, 2
+"""

@@ -22,6 +22,7 @@ from ledgerline.operators.sync import (
 )
 from ledgerline.operators.worklists import action_order, invoice_order, uncontacted
 from ledgerline.operators.ordering import with_position
+from ledgerline.plans.sqltext import ROUTES, date_sql, us_date_text_sql
 from ledgerline.plans.workspace import Workspace
 from ledgerline.sources.store import replace_table
 from ledgerline.specs import INVOICES, LEGACY_INVOICE_COLUMNS, QUOTES, SPECS, TESTS, DatasetSpec
@@ -305,3 +306,71 @@ def past_due_followup_worklist(spark: SparkSession, tables: str) -> DataFrame:
     return with_position(rows, order).select(
         "position", "invoice", "customer_name", "due_text", "action_text", "note", "total_amount", "uncontacted"
     )
+
+
+def _stage_invoices_sql(where: str = "") -> str:
+    from ledgerline.plans.sqltext import amount_sql, date_sql
+
+    cols = []
+    for c in INVOICES.names:
+        if c == "invoice":
+            v = "coalesce(nullif(e.invoice, ''), nullif(e.number_sign, ''), '')"
+        elif c == "action_date":
+            v = date_sql("e.action_date")
+        elif c == "total_amount":
+            v = amount_sql("coalesce(e.total_amount, e.amount)")
+        elif c in ("due_date", "note", "customer_name", "service_location"):
+            v = f"coalesce(e.{c}, '')"
+        else:
+            v = f"nullif(e.{c}, '')"
+        cols.append(f"{v} AS {c}")
+    return (
+        "SELECT e.export_file, e.row_no, " + ", ".join(cols)
+        + " FROM invoice_exports e JOIN routed r ON r.file_name = e.export_file AND r.dataset = 'invoices' "
+        + where
+    )
+
+
+_WITH_ROUTES = "WITH " + ROUTES.strip()
+
+# Routing of received files (DuckDB).
+ROUTE_INBOX_FILES_SQL = _WITH_ROUTES + """
+SELECT file_name, received_at, dataset, snapshot_order FROM routed
+"""
+
+# Invoice staging rows of every routed file (DuckDB).
+STAGE_INVOICES_SQL = _WITH_ROUTES + "\n" + _stage_invoices_sql()
+
+_LATEST_INVOICES = _WITH_ROUTES + """,
+latest AS (SELECT file_name FROM routed WHERE dataset = 'invoices' ORDER BY snapshot_order DESC LIMIT 1),
+staged AS (""" + _stage_invoices_sql("JOIN latest l ON l.file_name = e.export_file") + """),
+s AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY invoice ORDER BY row_no) AS rn FROM staged) WHERE rn = 1),
+kept AS (SELECT m.invoice, s.due_date, m.note, m.action_date, s.customer_name, s.service_location, s.rows,
+                s.customer_email, s.po_number, s.phone_1, s.phone_2, s.total_amount, s.customer_address,
+                s.service_location_contact, s.service_location_phone, s.parent_customer_name,
+                s.parent_customer_phone, s.parent_customer_address
+         FROM invoice_master m JOIN s ON s.invoice = m.invoice),
+added AS (SELECT invoice, due_date, note, action_date, customer_name, service_location, rows, customer_email,
+                 po_number, phone_1, phone_2, total_amount, customer_address, service_location_contact,
+                 service_location_phone, parent_customer_name, parent_customer_phone, parent_customer_address
+          FROM s WHERE invoice NOT IN (SELECT invoice FROM invoice_master)),
+synced AS (SELECT * FROM kept UNION ALL SELECT * FROM added)
+"""
+
+# The invoice master after a sync with the latest routed file, written as
+# separate keep-and-refresh and insert steps (DuckDB).
+SYNC_INVOICE_SNAPSHOT_SQL = _LATEST_INVOICES + "SELECT * FROM synced"
+
+# The flagship worklist after that sync (DuckDB).
+PAST_DUE_FOLLOWUP_WORKLIST_SQL = _LATEST_INVOICES + """
+SELECT row_number() OVER (ORDER BY action_date DESC NULLS LAST, {due} DESC NULLS LAST, invoice ASC NULLS FIRST,
+                          note ASC NULLS FIRST, customer_name ASC NULLS FIRST, total_amount ASC NULLS FIRST)
+         AS position,
+       invoice, customer_name, {due_text} AS due_text, {action_text} AS action_text, note, total_amount,
+       (note IS NULL OR note = '') AS uncontacted
+FROM synced
+""".format(
+    due=date_sql("due_date"),
+    due_text=us_date_text_sql(date_sql("due_date")),
+    action_text=us_date_text_sql("action_date"),
+)

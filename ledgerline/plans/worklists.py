@@ -204,3 +204,122 @@ def export_quote_csv(spark: SparkSession, tables: str, as_of: dt.date = DEFAULT_
     order = wl.quote_order() + wl.tie_breakers(["name", "note", "action_date", "total_amount"])
     back = _export(_ws(spark, tables, "export_quote_csv"), QUOTES, order, as_of)
     return back.select("position", "quote", "name", "note", "action_date", "total_amount")
+
+
+def _sql():
+    from ledgerline.plans import sqltext as q
+
+    return q
+
+
+# Rows and unannotated rows per master (DuckDB).
+UNCONTACTED_COUNTS_SQL = """
+SELECT 'invoices' AS dataset, count(*) AS total_rows, CAST(count_if(note IS NULL OR note = '') AS BIGINT) AS uncontacted
+FROM invoice_master
+UNION ALL
+SELECT 'quotes', count(*), CAST(count_if(note IS NULL OR note = '') AS BIGINT) FROM quote_master
+UNION ALL
+SELECT 'tests', count(*), CAST(count_if(note IS NULL OR note = '') AS BIGINT) FROM test_master
+"""
+
+# Quote amounts as shown in the worklist (DuckDB).
+QUOTE_AMOUNT_TEXT_SQL = """
+SELECT quote, total_amount, '$' || coalesce(CAST(total_amount AS VARCHAR), '0.00') AS amount_text FROM quote_master
+"""
+
+# Display keys of test rows (DuckDB).
+TEST_ROW_KEYS_SQL = """
+SELECT serial, customer_address_line_1, assembly_location,
+       coalesce(serial, '') || '::' || coalesce(customer_address_line_1, '') || '::' || coalesce(assembly_location, '')
+         AS row_key
+FROM test_master
+"""
+
+# Proposed follow-up dates as of 2026-03-02 (DuckDB).
+PROPOSED_ACTION_DATES_SQL = """
+SELECT 'invoices' AS dataset, invoice AS key_text, action_date AS stored_action_date,
+       coalesce(action_date, DATE '2026-03-02') AS proposed_action_date, action_date IS NULL AS is_proposed
+FROM invoice_master
+UNION ALL
+SELECT 'tests', coalesce(customer_address_line_1, '') || '|' || coalesce(serial, '') || '|' ||
+       coalesce(assembly_location, ''),
+       action_date, coalesce(action_date, DATE '2026-03-02'), action_date IS NULL
+FROM test_master
+"""
+
+# Quote follow-up dates as of 2025-11-30, short months rolling over (DuckDB).
+QUOTE_FOLLOW_UP_DATES_SQL = """
+SELECT quote, action_date,
+       coalesce(action_date, CAST(date_trunc('month', DATE '2025-11-30') + INTERVAL 3 MONTH
+                                  + INTERVAL (day(DATE '2025-11-30') - 1) DAY AS DATE)) AS follow_up_date,
+       action_date IS NULL AS is_proposed
+FROM quote_master
+"""
+
+# Keys starting with '4100' (DuckDB).
+PREFIX_SEARCH_SQL = """
+SELECT 'invoices' AS dataset, invoice AS key_text, note FROM invoice_master WHERE starts_with(invoice, '4100')
+UNION ALL SELECT 'quotes', quote, note FROM quote_master WHERE starts_with(quote, '4100')
+UNION ALL SELECT 'tests', serial, note FROM test_master WHERE starts_with(serial, '4100')
+"""
+
+
+def _invoice_list_sql(action_first: bool, cols: str) -> str:
+    q = _sql()
+    due = q.date_sql("due_date")
+    order = (
+        ("action_date DESC NULLS LAST, " if action_first else "")
+        + f"{due} DESC NULLS LAST, invoice ASC NULLS FIRST, note ASC NULLS FIRST, action_date ASC NULLS FIRST, "
+        "customer_name ASC NULLS FIRST, service_location ASC NULLS FIRST, total_amount ASC NULLS FIRST"
+    )
+    return (
+        f"SELECT row_number() OVER (ORDER BY {order}) AS position, invoice, "
+        f"{q.us_date_text_sql(due)} AS due_text, note, {q.us_date_text_sql('action_date')} AS action_text, {cols} "
+        "FROM invoice_master"
+    )
+
+
+def _quote_list_sql(action_first: bool) -> str:
+    q = _sql()
+    number = "CASE WHEN regexp_matches(quote, '^[+-]?[0-9]+$') THEN TRY_CAST(quote AS DECIMAL(38,0)) END"
+    order = (
+        ("action_date DESC NULLS LAST, " if action_first else "")
+        + f"{number} DESC NULLS LAST, quote DESC NULLS LAST, name ASC NULLS FIRST, note ASC NULLS FIRST, "
+        "action_date ASC NULLS FIRST, total_amount ASC NULLS FIRST"
+    )
+    return (
+        f"SELECT row_number() OVER (ORDER BY {order}) AS position, quote, name, note, "
+        f"{q.us_date_text_sql('action_date')} AS action_text, "
+        "'$' || coalesce(CAST(total_amount AS VARCHAR), '0.00') AS amount_text FROM quote_master"
+    )
+
+
+_TEST_ORDER = (
+    "next_test_due ASC NULLS FIRST, last_tested_on DESC NULLS LAST, customer_address_line_1 ASC NULLS FIRST, "
+    "serial ASC NULLS FIRST, assembly_location ASC NULLS FIRST, customer ASC NULLS FIRST, note ASC NULLS FIRST, "
+    "action_date ASC NULLS FIRST"
+)
+
+# Whole invoice master in worklist order (DuckDB).
+INVOICE_WORKLIST_SQL = _invoice_list_sql(False, "customer_name, service_location, total_amount")
+# Invoice master by action date, then worklist order (DuckDB).
+INVOICE_ACTION_WORKLIST_SQL = _invoice_list_sql(True, "customer_name, total_amount")
+# Whole quote master in worklist order (DuckDB).
+QUOTE_WORKLIST_SQL = _quote_list_sql(False)
+# Quote master by follow-up date, then worklist order (DuckDB).
+QUOTE_ACTION_WORKLIST_SQL = _quote_list_sql(True)
+# Whole test master in worklist order (DuckDB).
+TEST_WORKLIST_SQL = f"""
+SELECT row_number() OVER (ORDER BY {_TEST_ORDER}) AS position, customer, customer_address_line_1, serial,
+       assembly_location, {_sql().us_date_text_sql('next_test_due')} AS next_due_text,
+       {_sql().us_date_text_sql('last_tested_on')} AS last_tested_text, note
+FROM test_master
+"""
+# First row of each serial in worklist order (DuckDB).
+FIRST_ROW_PER_SERIAL_SQL = f"""
+SELECT serial, customer_address_line_1, assembly_location, next_test_due, note, rows_for_serial FROM (
+  SELECT *, row_number() OVER (PARTITION BY serial ORDER BY {_TEST_ORDER}) AS rn,
+         count(*) OVER (PARTITION BY serial) AS rows_for_serial
+  FROM test_master)
+WHERE rn = 1
+"""
