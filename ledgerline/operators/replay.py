@@ -20,11 +20,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.text import collated
-from ledgerline.operators.staging import first_per_key
 from ledgerline.operators.sync import annotation_default, sync_plan
 from ledgerline.specs import DatasetSpec
 
@@ -44,6 +44,7 @@ class Replay:
     snap: DataFrame
     timeline: DataFrame
     steps: list[FileStep]
+    keys: DataFrame | None = None
 
     @property
     def last(self) -> int:
@@ -64,8 +65,34 @@ def _keys(spec: DatasetSpec) -> list[str]:
     return [f"_k{i}" for i in range(len(spec.key))]
 
 
-def _with_keys(df: DataFrame, spec: DatasetSpec) -> DataFrame:
-    return df.withColumns({f"_k{i}": collated(F.col(k), spec.collation) for i, k in enumerate(spec.key)})
+def canonical_keys(frames: list[DataFrame], spec: DatasetSpec) -> DataFrame | None:
+    """Map every exact key spelling to one canonical spelling of its collated key.
+
+    Keys equal under the dataset's collation get the same canonical parts
+    (the smallest spelling by code point), so later windows, joins and
+    groupings compare plain binary strings.  The collation is applied once,
+    over the distinct spellings, instead of in every sort of every row.
+    """
+    if not spec.collation:
+        return None
+    exact = None
+    for df in frames:
+        part = df.select(*spec.key)
+        exact = part if exact is None else exact.unionByName(part)
+    exact = exact.distinct()
+    group = Window.partitionBy(*[collated(k, spec.collation) for k in spec.key])
+    canon = F.min(F.struct(*spec.key)).over(group)
+    return exact.withColumn("_canon", canon).select(
+        *spec.key, *[F.col(f"_canon.{k}").alias(f"_k{i}") for i, k in enumerate(spec.key)]
+    )
+
+
+def _with_keys(df: DataFrame, spec: DatasetSpec, mapping: DataFrame | None = None) -> DataFrame:
+    if mapping is None:
+        return df.withColumns({f"_k{i}": collated(F.col(k), spec.collation) for i, k in enumerate(spec.key)})
+    m = mapping.select(*[F.col(k).alias(f"_x{i}") for i, k in enumerate(spec.key)], *_keys(spec))
+    cond = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_x{i}")) for i, k in enumerate(spec.key)])
+    return df.join(m, cond).drop(*[f"_x{i}" for i in range(len(spec.key))])
 
 
 def kept_columns(spec: DatasetSpec) -> list[str]:
@@ -99,10 +126,19 @@ def build_replay(master: DataFrame, staged: DataFrame, steps: list[FileStep], sp
     last = steps[-1].order if steps else 0
     keys = _keys(spec)
     staged_cols = [c for c in spec.names if c in staged.columns]
-    snap = _with_keys(
-        first_per_key(staged.where(F.col("snapshot_order") <= F.lit(last)), spec),
-        spec,
-    ).withColumnRenamed("snapshot_order", "ord")
+    staged = staged.where(F.col("snapshot_order") <= F.lit(last))
+    mapping = canonical_keys([master, staged], spec)
+    if mapping is not None:
+        mapping = mapping.persist(StorageLevel.MEMORY_AND_DISK)
+    # Keep the lowest row_no per file and key, on the binary canonical key.
+    by_file = Window.partitionBy("export_file", *keys).orderBy("row_no")
+    snap = (
+        _with_keys(staged, spec, mapping)
+        .withColumn("_rn", F.row_number().over(by_file))
+        .where("_rn = 1")
+        .drop("_rn")
+        .withColumnRenamed("snapshot_order", "ord")
+    )
     snap_rows = snap.select(
         *keys,
         F.col("ord").cast("bigint").alias("ord"),
@@ -112,7 +148,7 @@ def build_replay(master: DataFrame, staged: DataFrame, steps: list[FileStep], sp
         _start_struct(spec, staged_cols).alias("start"),
     )
     master_keys = (
-        _with_keys(master, spec)
+        _with_keys(master, spec, mapping)
         .groupBy(*keys)
         .agg(F.count("*").alias("copies"))
         .select(
@@ -138,7 +174,9 @@ def build_replay(master: DataFrame, staged: DataFrame, steps: list[FileStep], sp
         F.last(F.when(F.col("is_start"), F.col("start")), ignorenulls=True).over(upto).alias("island_start"),
         F.lag("vals").over(w).alias("prev_vals"),
     )
-    return Replay(spec, master, snap, timeline, steps)
+    # Several results read the timeline; keep it rather than recompute it.
+    timeline = timeline.persist(StorageLevel.MEMORY_AND_DISK)
+    return Replay(spec, master, snap, timeline, steps, mapping)
 
 
 def _vals_differ(spec: DatasetSpec, a: str, b: str) -> F.Column:
@@ -209,7 +247,7 @@ def _first_step_changed(r: Replay) -> DataFrame:
 
 
 def _master_rows(r: Replay) -> DataFrame:
-    return _with_keys(r.master, r.spec)
+    return _with_keys(r.master, r.spec, r.keys)
 
 
 def replay_final(r: Replay) -> DataFrame:
@@ -293,7 +331,10 @@ def change_log(staged: DataFrame, steps: list[FileStep], spec: DatasetSpec, key_
     files = staged.sparkSession.createDataFrame(
         [(s.order, s.file_name) for s in steps], "next_ord_ bigint, next_file string"
     )
-    snap = _with_keys(first_per_key(staged, spec), spec).select(
+    mapping = canonical_keys([staged], spec)
+    by_file = Window.partitionBy("export_file", *keys).orderBy("row_no")
+    first = _with_keys(staged, spec, mapping).withColumn("_rn", F.row_number().over(by_file)).where("_rn = 1")
+    snap = first.select(
         *keys,
         F.col("snapshot_order").cast("bigint").alias("ord"),
         F.col("export_file").alias("file_name"),
@@ -326,7 +367,7 @@ def change_log(staged: DataFrame, steps: list[FileStep], spec: DatasetSpec, key_
 def respellings(staged: DataFrame, spec: DatasetSpec, key_text) -> DataFrame:
     """Pairs of keys in consecutive files equal under the collation but not as text."""
     keys = _keys(spec)
-    exact = _with_keys(staged, spec).select(
+    exact = _with_keys(staged, spec, canonical_keys([staged], spec)).select(
         *keys, F.col("snapshot_order").cast("bigint").alias("ord"), F.col("export_file").alias("file"),
         key_text(spec).alias("key"),
     ).distinct()

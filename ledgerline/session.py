@@ -16,6 +16,9 @@ LOCAL_CONF = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Small local inputs still split into one task per core.
+    "spark.sql.files.openCostInBytes": "1048576",
+    "spark.sql.files.maxPartitionBytes": "33554432",
 }
 
 
