@@ -115,8 +115,12 @@ def late_snapshot_files(spark: SparkSession, tables: str) -> DataFrame:
     One row per routed file, with the export date its name states, the
     newest export date among files applied before it, and ``is_late``.
     """
-    ws = Workspace(spark, tables, "late_snapshot_files")
-    routed = ws.routes().where(F.col("dataset").isNotNull())
+    return late_files(Workspace(spark, tables, "late_snapshot_files").routes())
+
+
+def late_files(routes: DataFrame) -> DataFrame:
+    """Routed files with their stated export date and whether they arrived late."""
+    routed = routes.where(F.col("dataset").isNotNull())
     before = Window.partitionBy("dataset").orderBy("snapshot_order").rowsBetween(Window.unboundedPreceding, -1)
     dated = routed.withColumn("export_date", export_date_of(F.col("file_name")))
     newest = F.max("export_date").over(before)
