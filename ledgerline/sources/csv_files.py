@@ -110,7 +110,7 @@ def read_csv_records(spark: SparkSession, path: str, schema: str | None = None)
     reader = spark.read.options(**READ_OPTIONS)
     if schema:
         reader = reader.schema(schema).option("enforceSchema", "false")
-    df = reader.csv(path).withColumn("file_name", F.col("_metadata.file_name")).withColumn(
+    df = reader.csv(path).withColumn("file_name", fs.source_file_name()).withColumn(
         "_mid", F.monotonically_increasing_id()
     )
     first = df.groupBy("file_name").agg(F.min("_mid").alias("_first"))

@@ -54,3 +54,16 @@ def delete(spark: SparkSession, path: str) -> None:
     """Delete a folder this library created in the same run."""
     f, p = _fs(spark, path)
     f.delete(p, True)
+
+
+def source_file_name():
+    """Name of the file a row was read from, as written on disk.
+
+    Spark reports file names percent-encoded (a space is ``%20``).  The name
+    is decoded with ``+`` protected first, since form decoding would turn a
+    literal ``+`` into a space.
+    """
+    from pyspark.sql import functions as F
+
+    encoded = F.col("_metadata.file_name")
+    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
