@@ -215,35 +215,30 @@ def replay_counts(r: Replay) -> DataFrame:
     steps = spark.createDataFrame(
         [(s.order, s.file_name) for s in r.steps], "ord bigint, file_name string"
     )
-    first_changed = _first_step_changed(r)
-    out = (
-        steps.join(present, "ord", "left")
-        .join(gone, "ord", "left")
-        .join(first_changed, "ord", "left")
-    )
+    # The first file is compared row by row with the starting master: a scalar.
+    first_order, first_changed = _first_step_changed(r)
+    out = steps.join(present, "ord", "left").join(gone, "ord", "left")
     z = F.lit(0).cast("bigint")
+    extra = F.when(F.col("ord") == F.lit(first_order), F.lit(first_changed)).otherwise(z)
     return out.select(
         F.lit(spec.name).alias("dataset"),
         "file_name",
         F.col("ord").alias("snapshot_order"),
         F.coalesce("deleted", z).cast("bigint").alias("deleted"),
         F.coalesce("matched", z).cast("bigint").alias("matched"),
-        (F.coalesce("changed_later", z) + F.coalesce("changed_first", z)).cast("bigint").alias("changed"),
+        (F.coalesce("changed_later", z) + extra).cast("bigint").alias("changed"),
         F.coalesce("inserted", z).cast("bigint").alias("inserted"),
         F.coalesce("rows_after", z).cast("bigint").alias("rows_after"),
     )
 
 
-def _first_step_changed(r: Replay) -> DataFrame:
+def _first_step_changed(r: Replay) -> tuple[int, int]:
     """Changed rows of the first file, compared row by row with the starting master."""
-    spark = r.master.sparkSession
     if not r.steps or not r.spec.overwritten:
-        return spark.createDataFrame([], "ord bigint, changed_first bigint")
+        return 0, 0
     first = r.snap.where(F.col("ord") == r.steps[0].order).drop(*_keys(r.spec))
     plan = sync_plan(r.master, first, r.spec)
-    return plan.agg(F.count_if("changed").alias("changed_first")).select(
-        F.lit(r.steps[0].order).cast("bigint").alias("ord"), "changed_first"
-    )
+    return r.steps[0].order, int(plan.agg(F.count_if("changed")).first()[0])
 
 
 def _master_rows(r: Replay) -> DataFrame:
