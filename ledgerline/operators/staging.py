@@ -56,6 +56,16 @@ def stage_invoices(exports: DataFrame) -> DataFrame:
     return exports.select(*cols, *extra)
 
 
+def drop_footer_rows(df: DataFrame, col: str = "name", label: str = FOOTER_LABEL) -> DataFrame:
+    """Drop rows whose raw cell is exactly the footer label (markup counts)."""
+    return df.where(~F.col(col).eqNullSafe(F.lit(label)))
+
+
+def drop_blank_rows(df: DataFrame, col: str) -> DataFrame:
+    """Drop rows whose cell is NULL, empty or only white space."""
+    return df.where(~is_blank(col))
+
+
 def _quote_cells(exports: DataFrame) -> DataFrame:
     return exports.withColumn("_name_text", strip_html("name")).withColumn(
         "_reason",

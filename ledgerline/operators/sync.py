@@ -152,3 +152,30 @@ def changed_cells(plan: DataFrame, spec: DatasetSpec, key_text: F.Column) -> Dat
             "cell.new_value",
         )
     )
+
+
+def delete_missing(master: DataFrame, staged: DataFrame, spec: DatasetSpec) -> tuple[DataFrame, DataFrame]:
+    """Master rows whose key the snapshot keeps, and those it deletes."""
+    cond = key_condition(spec, "", "_s_")
+    keys = staged.select([F.col(k).alias("_s_" + k) for k in spec.key])
+    return master.join(keys, cond, "left_semi"), master.join(keys, cond, "left_anti")
+
+
+def new_rows(staged: DataFrame, master: DataFrame, spec: DatasetSpec) -> DataFrame:
+    """Snapshot rows whose key the master does not hold."""
+    keys = master.select([F.col(k).alias("_m_" + k) for k in spec.key])
+    return staged.join(keys, key_condition(spec, "", "_m_"), "left_anti")
+
+
+def refresh_matched(master: DataFrame, staged: DataFrame, spec: DatasetSpec) -> DataFrame:
+    """Matched master rows with their overwritten columns taken from the snapshot."""
+    plan = sync_plan(master, staged, spec)
+    return plan.where(F.col("action") == MATCHED).select(spec.names)
+
+
+def append_rows(master: DataFrame, rows: DataFrame, spec: DatasetSpec) -> DataFrame:
+    """A bag union by column name; columns the rows lack take their defaults."""
+    from ledgerline.operators.layout import conform_columns
+
+    filled = conform_columns(rows, spec).fillna("", subset=[c for c in spec.staff if spec.dtype(c) == "string"])
+    return master.select(spec.names).unionByName(filled)

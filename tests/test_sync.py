@@ -160,3 +160,21 @@ def test_sync_job_writes_a_new_version_and_counts(spark, small):
     assert run1.counts["rows_after"] == run1.master.count()
     assert set(spark.read.parquet(ws.path("staging", "invoices")).select("export_file").distinct()
                .toPandas()["export_file"]) == {run1.file_name}
+
+
+def test_sync_parts_agree_with_the_single_join(spark, small):
+    from ledgerline.operators.sync import append_rows, delete_missing, new_rows, refresh_matched
+
+    ws = Workspace(spark, small, "test_parts")
+    for spec in (INVOICES, TESTS):
+        _, plan = snapshots.snapshot_plan(ws, spec)
+        staged = first_per_key(spark.read.parquet(ws.path("staging", spec.name)), spec)
+        master = ws.master(spec)
+        kept, gone = delete_missing(master, staged, spec)
+        assert kept.count() + gone.count() == master.count()
+        assert gone.count() == plan.where(F.col("action") == DELETED).count()
+        inserted = new_rows(staged, master, spec)
+        assert inserted.count() == plan.where(F.col("action") == "inserted").count()
+        rebuilt = append_rows(refresh_matched(master, staged, spec), inserted.drop("export_file", "row_no"), spec)
+        expected = synced_master(plan, spec)
+        assert rebuilt.exceptAll(expected).isEmpty() and expected.exceptAll(rebuilt).isEmpty()
