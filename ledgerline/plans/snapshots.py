@@ -5,7 +5,7 @@ from __future__ import annotations
 import dataclasses
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import format_us_date, parse_date_text
@@ -149,10 +149,11 @@ def prepare_snapshot(ws: Workspace, spec: DatasetSpec, file_name: str) -> DataFr
     """
     exports = ws.exports(spec).where(F.col("export_file") == file_name)
     path = ws.path("staging", spec.name)
-    replace_table(stage(exports, spec), path)
-    staged = ws.spark.read.parquet(path)
-    if staged.isEmpty():
+    seen = Observation("staged_rows")
+    replace_table(stage(exports, spec).observe(seen, F.count(F.lit(1)).alias("rows")), path)
+    if seen.get["rows"] == 0:
         raise EmptySnapshotError(f"{spec.name} snapshot {file_name} has no rows")
+    staged = ws.spark.read.parquet(path)
     replace_table(
         quality.duplicate_staged_keys(staged, spec), ws.path("reports", f"{spec.name}_duplicate_keys")
     )
@@ -174,10 +175,7 @@ def run_sync(ws: Workspace, spec: DatasetSpec, file_name: str | None = None) ->
     store = ws.store(spec)
     version = store.write(master, {"file_name": file_name})
     counts = {k: int(v) for k, v in obs.get.items()}
-    replace_table(
-        ws.spark.createDataFrame([dict(dataset=spec.name, file_name=file_name, **counts)]),
-        ws.path("reports", f"{spec.name}_sync_counts_v{version}"),
-    )
+    store.annotate(version, {"dataset": spec.name, **counts})
     return SyncRun(spec, file_name, plan, store.read(version), counts, version)
 
 

@@ -107,6 +107,12 @@ class VersionedTable:
         fs.delete(self.spark, staging)
         return out
 
+    def annotate(self, version: int, extra: dict) -> None:
+        """Add facts learnt while writing (such as counts) to a version's record."""
+        info = dict(self.info(version), **extra)
+        fs.write_text(self.spark, f"{self.path(version)}.json", json.dumps(info, default=str))
+        self._info[version] = info
+
     def applied(self, marker_key: str, marker) -> bool:
         """Whether some version records ``marker`` under ``marker_key``."""
         return any(h.get(marker_key) == marker for h in self.history())
