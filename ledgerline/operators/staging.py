@@ -15,7 +15,7 @@ from ledgerline.functions.amounts import parse_amount
 from ledgerline.functions.dates import parse_date_text
 from ledgerline.functions.html import strip_html
 from ledgerline.functions.text import collated, is_blank, trim_outer
-from ledgerline.specs import INVOICES, QUOTES, TESTS, DatasetSpec
+from ledgerline.specs import INVOICES, TESTS, DatasetSpec
 
 ROW_ID = ["export_file", "row_no"]
 

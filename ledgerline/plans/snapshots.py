@@ -25,7 +25,7 @@ from ledgerline.operators.ordering import with_position
 from ledgerline.plans.sqltext import ROUTES, date_sql, us_date_text_sql
 from ledgerline.plans.workspace import Workspace
 from ledgerline.sources.store import replace_table
-from ledgerline.specs import INVOICES, LEGACY_INVOICE_COLUMNS, QUOTES, SPECS, TESTS, DatasetSpec
+from ledgerline.specs import INVOICES, LEGACY_INVOICE_COLUMNS, QUOTES, TESTS, DatasetSpec
 
 
 def display_key(spec: DatasetSpec, prefix: str = "") -> F.Column:

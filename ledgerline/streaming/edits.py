@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.text import collated
 from ledgerline.operators import edits as ops
-from ledgerline.sources.store import VersionedTable
 from ledgerline.specs import DatasetSpec
 
 STATE_COLUMNS = ["dataset", "record_key", "address", "location", "seq", "note", "action_date"]

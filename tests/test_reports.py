@@ -8,7 +8,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.operators import quality
-from ledgerline.operators import replay as rp
 from ledgerline.operators import worklists as wl
 from ledgerline.operators.ordering import with_position, with_position_in_group
 from ledgerline.plans import history, snapshots, worklists
@@ -63,6 +62,14 @@ def test_duplicate_snapshot_keys_and_profile(spark, request, which):
             assert prof[f].sample_row_no == min(r["row_no"] for r in rows)
 
 
+def _shown(row, spec):
+    return "|".join("" if row[k] is None else row[k] for k in spec.key)
+
+
+def _values(row):
+    return tuple(v for c, v in row.items() if c not in ("export_file", "row_no", "snapshot_order"))
+
+
 def test_change_log_and_respellings(spark, small):
     ws = Workspace(spark, small, "test_change_log")
     got = {(r.dataset, r.file_name, r.key_text, r.change)
@@ -74,23 +81,20 @@ def test_change_log_and_respellings(spark, small):
         prev = {}
         for _, f in files:
             cur = ref.first_per_key([s for s in staged if s["export_file"] == f], spec)
-            shown = lambda r: "|".join("" if r[k] is None else r[k] for k in spec.key)
-            vals = lambda r: tuple(v for c, v in r.items() if c not in ("export_file", "row_no", "snapshot_order"))
             for k, r in cur.items():
                 if k not in prev:
-                    expected.add((spec.name, f, shown(r), "added"))
-                elif vals(prev[k]) != vals(r):
-                    expected.add((spec.name, f, shown(r), "changed"))
+                    expected.add((spec.name, f, _shown(r, spec), "added"))
+                elif _values(prev[k]) != _values(r):
+                    expected.add((spec.name, f, _shown(r, spec), "changed"))
             for k, r in prev.items():
                 if k not in cur:
-                    expected.add((spec.name, f, shown(r), "removed"))
+                    expected.add((spec.name, f, _shown(r, spec), "removed"))
             prev = cur
     assert got == expected
 
     staged = [r.asDict() for r in snapshots.staged_rows(ws, TESTS).collect()]
     files = [f for _, f in sorted((r.snapshot_order, r.file_name) for r in ws.routed(TESTS).collect())]
-    shown = lambda r: "|".join(r[k] for k in TESTS.key)
-    per_file = {f: {shown(r) for r in staged if r["export_file"] == f} for f in files}
+    per_file = {f: {_shown(r, TESTS) for r in staged if r["export_file"] == f} for f in files}
     expected = {(a, b, x, y) for a, b in zip(files, files[1:]) for x in per_file[a] for y in per_file[b]
                 if x != y and tuple(map(ref.fold, x.split("|"))) == tuple(map(ref.fold, y.split("|")))}
     got = {tuple(r) for r in history.test_key_respellings(spark, small).collect()}

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators import edits as edit_ops
 from ledgerline.operators.requests import errors_by_route_hour, request_records
-from ledgerline.plans import streams
 from ledgerline.plans.workspace import Workspace
 from ledgerline.specs import INVOICES, QUOTES, TESTS
 from ledgerline.sources.store import VersionedTable

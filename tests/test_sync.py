@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerline.operators.layout import conform_columns, repair_null_keys
+from ledgerline.operators.layout import repair_null_keys
 from ledgerline.operators.staging import first_per_key
 from ledgerline.operators.sync import DELETED, EmptySnapshotError, sync_counts, sync_plan, synced_master
 from ledgerline.plans import snapshots
