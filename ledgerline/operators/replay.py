@@ -215,30 +215,37 @@ def replay_counts(r: Replay) -> DataFrame:
     steps = spark.createDataFrame(
         [(s.order, s.file_name) for s in r.steps], "ord bigint, file_name string"
     )
-    # The first file is compared row by row with the starting master: a scalar.
-    first_order, first_changed = _first_step_changed(r)
-    out = steps.join(present, "ord", "left").join(gone, "ord", "left")
+    first_changed = _first_step_changed(r)
+    out = steps.join(present, "ord", "left").join(gone, "ord", "left").join(first_changed, "ord", "left")
     z = F.lit(0).cast("bigint")
-    extra = F.when(F.col("ord") == F.lit(first_order), F.lit(first_changed)).otherwise(z)
     return out.select(
         F.lit(spec.name).alias("dataset"),
         "file_name",
         F.col("ord").alias("snapshot_order"),
         F.coalesce("deleted", z).cast("bigint").alias("deleted"),
         F.coalesce("matched", z).cast("bigint").alias("matched"),
-        (F.coalesce("changed_later", z) + extra).cast("bigint").alias("changed"),
+        (F.coalesce("changed_later", z) + F.coalesce("changed_first", z)).cast("bigint").alias("changed"),
         F.coalesce("inserted", z).cast("bigint").alias("inserted"),
         F.coalesce("rows_after", z).cast("bigint").alias("rows_after"),
     )
 
 
-def _first_step_changed(r: Replay) -> tuple[int, int]:
-    """Changed rows of the first file, compared row by row with the starting master."""
-    if not r.steps or not r.spec.overwritten:
-        return 0, 0
-    first = r.snap.where(F.col("ord") == r.steps[0].order).drop(*_keys(r.spec))
-    plan = sync_plan(r.master, first, r.spec)
-    return r.steps[0].order, int(plan.agg(F.count_if("changed")).first()[0])
+def _first_step_changed(r: Replay) -> DataFrame:
+    """Changed rows of the first file: each starting-master copy against its values.
+
+    Later files compare with the previous file's values inside the timeline;
+    the first compares the starting master's own rows, joined back by key.
+    """
+    spec = r.spec
+    keys = _keys(spec)
+    matched = r.timeline.where((F.col("ord") == 1) & ~F.col("is_start")).select(*keys, "ord", "vals")
+    rows = _master_rows(r).join(matched, keys)
+    differs = (
+        reduce(lambda a, b: a | b, [~F.col(c).eqNullSafe(F.col(f"vals.{c}")) for c in spec.overwritten])
+        if spec.overwritten
+        else F.lit(False)
+    )
+    return rows.groupBy("ord").agg(F.count_if(differs).alias("changed_first"))
 
 
 def _master_rows(r: Replay) -> DataFrame:
