@@ -41,3 +41,46 @@ def test_replay_matches_file_by_file_sync(spark, request, spec, which):
     def shown(d):
         return "|".join("" if d[k] is None else d[k] for k in spec.key)
     assert got_losses == sorted((f, shown(d), d["note"], str(d["action_date"])) for f, d in losses)
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_history_with_edits_matches_event_by_event_replay(spark, request, which):
+    from ledgerline.functions.dates import parse_date_text
+    from ledgerline.operators.edits import edit_keys
+    from ledgerline.plans.history import replay_worklist_history
+
+    tables = request.getfixturevalue(which)
+    ws = Workspace(spark, tables, "test_history_edits")
+    edits = [r.asDict() for r in ws.table("worklist_edits").withColumn("parsed", parse_date_text("action_date"))
+             .dropDuplicates(["seq"]).collect()]
+    expected = []
+    for spec in (INVOICES, QUOTES, TESTS):
+        r = build(ws, spec)
+        staged = [row.asDict() for row in spark.read.parquet(ws.path("staging_history", spec.name)).collect()]
+        files = {s.order: s for s in rp.applied_steps(r.steps)}
+        events = [(s.received_at, 0, s.order, None) for s in files.values()]
+        for e in edits:
+            parts = [e[c] for c in edit_keys(spec)]
+            if e["dataset"] != spec.name or any(p is None for p in parts):
+                continue
+            if spec.collation and e["record_key"] == "":
+                continue
+            events.append((e["received_at"], 1, e["seq"], e))
+        # Files and edits interleaved by arrival; a file at the same instant as an edit comes first.
+        state = [row.asDict() for row in ws.master(spec).collect()]
+        for _, kind, ident, e in sorted(events, key=lambda x: (x[0], x[1], x[2])):
+            if kind == 0:
+                state, _, _ = ref.sync(state, [s for s in staged if s["snapshot_order"] == ident], spec)
+                continue
+            key = tuple(ref.fold(e[c]) if spec.collation else e[c] for c in edit_keys(spec))
+            for row in state:
+                if tuple(ref.fold(row[k]) if spec.collation else row[k] for k in spec.key) == key:
+                    row["note"] = e["note"] if e["note"] is not None else ""
+                    row["action_date"] = e["parsed"]
+        for row in state:
+            shown = ("|".join("" if row[k] is None else row[k]
+                              for k in ("serial", "customer_address_line_1", "assembly_location"))
+                     if spec.collation else row[spec.key[0]])
+            expected.append((spec.name, shown, row["note"], row["action_date"]))
+    got = [tuple(row) for row in replay_worklist_history(spark, tables).collect()]
+    assert sorted(got, key=ref.sort_key) == sorted(expected, key=ref.sort_key)

@@ -170,3 +170,23 @@ def test_late_files_flagged_by_export_date(spark):
         "past_due_2025-10-30 (1).xlsx": (dt.date(2025, 10, 30), False),
         "Upcoming Tests Sep 03 2025.xlsx": (dt.date(2025, 9, 3), False),
     }
+
+
+@pytest.mark.parametrize("which", ["medium", "odd"])
+def test_estimates_within_five_percent(spark, request, which):
+    from ledgerline.functions.requests import client_ip
+    from ledgerline.plans.requests import approx_distinct_clients_per_day
+
+    tables = request.getfixturevalue(which)
+    ws = Workspace(spark, tables, "test_estimates")
+    est = {r.dataset: r.customers_estimate for r in worklists.approx_uncontacted_customers(spark, tables).collect()}
+    for spec in (INVOICES, QUOTES, TESTS):
+        exact = ws.raw_master(spec).where(wl.uncontacted()).select(spec.customer).dropna().distinct().count()
+        assert abs(est[spec.name] - exact) <= 0.05 * exact
+    log = ws.table("request_log")
+    exact = {r.day: (r.n, r.c) for r in log.groupBy(F.to_date("ts").alias("day")).agg(
+        F.count("*").alias("n"), F.count_distinct(client_ip()).alias("c")).collect()}
+    got = {r.day: (r.requests, r.clients_estimate) for r in approx_distinct_clients_per_day(spark, tables).collect()}
+    assert set(got) == set(exact)
+    for day, (n, c) in exact.items():
+        assert got[day][0] == n and abs(got[day][1] - c) <= 0.05 * c

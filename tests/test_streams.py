@@ -88,6 +88,14 @@ def test_edit_stream_is_order_and_redelivery_proof(spark, small, tmp_path):
         expected = applied if expected is None else expected.unionByName(applied)
     assert sorted(map(tuple, got.collect()), key=ref.sort_key) == sorted(map(tuple, expected.collect()),
                                                                           key=ref.sort_key)
+    # A restart on the same checkpoint applies nothing again.
+    before = {n: t.versions() for n, t in masters.items()}
+    masters = {s.name: VersionedTable(spark, ws.path("m", s.name), ws.raw_master(s)) for s in specs}
+    states = {s.name: VersionedTable(spark, ws.path("s", s.name)) for s in specs}
+    q = edit_stream.start_edit_stream(stream_table(spark, str(tmp_path), "worklist_edits"), specs, masters, states,
+                                      ws.path("ck"), ws.path("outcomes"))
+    run_until_caught_up(q)
+    assert {n: t.versions() for n, t in masters.items()} == before
 
 
 def test_request_streams_equal_batch(spark, small, tmp_path):
