@@ -32,7 +32,7 @@ def test_positions_span_partitions(spark):
 @pytest.mark.parametrize("which", ["small", "odd"])
 def test_duplicate_snapshot_keys_and_profile(spark, request, which):
     tables = request.getfixturevalue(which)
-    ws = Workspace(spark, tables, "test_checks")
+    ws = Workspace(spark, tables, "test_key_checks")
     for spec in (INVOICES, QUOTES, TESTS):
         staged = [r.asDict() for r in snapshots.staged_rows(ws, spec).collect()]
         values = [c for c in staged[0] if c not in ("export_file", "row_no", "snapshot_order")]
