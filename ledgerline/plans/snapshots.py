@@ -160,11 +160,25 @@ def prepare_snapshot(ws: Workspace, spec: DatasetSpec, file_name: str) -> DataFr
     return first_per_key(staged, spec)
 
 
-def snapshot_plan(ws: Workspace, spec: DatasetSpec, file_name: str | None = None) -> tuple[str, DataFrame]:
+def snapshot_plan(
+    ws: Workspace, spec: DatasetSpec, file_name: str | None = None, write_staging: bool = True
+) -> tuple[str, DataFrame]:
+    """The sync plan of one file against the stored master.
+
+    With ``write_staging`` the file is staged into the staging table first
+    (as a sync does); reports that only look at what a sync would do plan
+    straight from the export rows and write nothing.
+    """
     file_name = file_name or ws.latest_file(spec)
     if file_name is None:
         raise EmptySnapshotError(f"no file routed to {spec.name}")
-    snap = prepare_snapshot(ws, spec, file_name)
+    if write_staging:
+        snap = prepare_snapshot(ws, spec, file_name)
+    else:
+        staged = stage(ws.exports(spec).where(F.col("export_file") == file_name), spec)
+        if staged.isEmpty():
+            raise EmptySnapshotError(f"{spec.name} snapshot {file_name} has no rows")
+        snap = first_per_key(staged, spec)
     return file_name, sync_plan(ws.master(spec), snap, spec)
 
 
@@ -196,7 +210,7 @@ def sync_test_snapshot(spark: SparkSession, tables: str) -> DataFrame:
 
 def _latest_plans(ws: Workspace, specs=(INVOICES, QUOTES, TESTS)):
     for spec in specs:
-        file_name, plan = snapshot_plan(ws, spec)
+        file_name, plan = snapshot_plan(ws, spec, write_staging=False)
         yield spec, file_name, plan
 
 

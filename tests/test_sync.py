@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.operators.layout import repair_null_keys
-from ledgerline.operators.staging import first_per_key
+from ledgerline.operators.staging import first_per_key, stage
 from ledgerline.operators.sync import DELETED, EmptySnapshotError, sync_counts, sync_plan, synced_master
 from ledgerline.plans import snapshots
 from ledgerline.plans.workspace import Workspace
@@ -178,3 +178,29 @@ def test_sync_parts_agree_with_the_single_join(spark, small):
         rebuilt = append_rows(refresh_matched(master, staged, spec), inserted.drop("export_file", "row_no"), spec)
         expected = synced_master(plan, spec)
         assert rebuilt.exceptAll(expected).isEmpty() and expected.exceptAll(rebuilt).isEmpty()
+
+
+def test_report_jobs_agree_with_reference(spark, odd):
+    ws = Workspace(spark, odd, "test_reports_sync")
+    counts = {r.dataset: r.asDict() for r in snapshots.sync_counts(spark, odd).collect()}
+    deletions = [tuple(r) for r in snapshots.snapshot_deletions(spark, odd).collect()]
+    new = [tuple(r) for r in snapshots.snapshot_new_rows(spark, odd).collect()]
+    for spec in (INVOICES, QUOTES, TESTS):
+        name = ws.latest_file(spec)
+        staged = [r.asDict() for r in stage(ws.exports(spec).where(F.col("export_file") == name), spec)
+                  .collect()]
+        master = [r.asDict() for r in ws.master(spec).collect()]
+        _, expected, gone = ref.sync(master, staged, spec)
+        got = counts[spec.name]
+        assert got["file_name"] == name
+        assert {k: got[k] for k in expected} == expected
+
+        def shown(r):
+            return "|".join("" if r[k] is None else r[k] for k in spec.key)
+
+        assert sorted((d for d in deletions if d[0] == spec.name), key=ref.sort_key) == sorted(
+            ((spec.name, shown(r), r["note"], r["action_date"]) for r in gone), key=ref.sort_key)
+        held = {ref.match_key(m, spec) for m in master}
+        first = ref.first_per_key(staged, spec)
+        assert sorted(n for n in new if n[0] == spec.name) == sorted(
+            (spec.name, r["export_file"], r["row_no"], shown(r)) for k, r in first.items() if k not in held)
