@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.text import collated
-from ledgerline.operators.sync import annotation_default, sync_plan
+from ledgerline.operators.sync import annotation_default
 from ledgerline.specs import DatasetSpec
 
 
