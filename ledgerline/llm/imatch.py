@@ -1,11 +1,11 @@
 """I-Match fingerprints: hashes of a text's terms of middling frequency.
 
-Terms that very many or very few documents hold are left out.  The others, the
-lexicon, are drawn at random into ``SUBSETS`` parts without common terms; a
-fingerprint has one hash of the sorted distinct terms for each part.  Parts differ in
-size, so that short and long texts both have some parts with few terms.  Two texts
-are as alike as the share of parts, among those that either text has terms of, whose
-hashes are equal.
+Terms that very many or very few documents hold are left out.  From the others, the
+lexicon, ``len(PART_SIZES)`` parts without common terms are drawn at random.  A
+fingerprint has one hash of the sorted distinct terms for each part that the text
+has terms of.  Parts differ in size, so that short and long texts both have some
+parts with few terms.  Two texts are as alike as the share of equal hashes among
+the parts that either text has terms of.
 
 Terms are 64-bit hashes.  Document frequencies are counted for ``1 << 18`` hash
 buckets, so the lexicon is a bitmap of 32 KB whatever the corpus holds.  All steps
@@ -21,15 +21,14 @@ from pyspark.sql import functions as F
 from .secrets import let
 
 BUCKET_BITS = 18
-SUBSETS = 64
-#: Parts take turns to hold one in so many terms of the lexicon.
-ONE_IN = (64, 512, 4096)
-EMPTY = "0" * 8
+#: How many in 4096 terms of the lexicon each part holds.
+PART_SIZES = [64] * 22 + [8] * 21 + [1] * 21
+PART_OF = np.repeat(np.arange(len(PART_SIZES)), PART_SIZES)
 
 
 def terms(text: Column) -> Column:
-    """Distinct words of letters and digits, in small letters, as hashes."""
-    words = F.array_distinct(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"))
+    """Words of letters and digits, in small letters, as hashes; repeats included."""
+    words = F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+")
     return F.transform(F.filter(words, lambda w: w != ""), lambda w: F.xxhash64(w))
 
 
@@ -55,43 +54,58 @@ def lexicon(docs: DataFrame, rarest: float = 0.0005, commonest: float = 0.05) ->
 
 
 def fingerprint(text: Column, words: np.ndarray) -> Column:
-    """``SUBSETS`` hashes of 8 hexadecimal digits, without a separator.
+    """The hashes of the parts, as two digits for the part and eight for its terms, joined by commas.
 
-    A part without terms has zeros.  A text without any term of the lexicon has the
-    hash of its whole text in every part, so it matches equal texts only.  A null
-    text counts as empty.
+    A text without any term in the parts has the hash of its whole text under part
+    ``--``, so it matches equal texts only.  A null text counts as empty.
     """
-    bits = F.lit(words)
+    bits, part_of = F.lit(words), F.lit(PART_OF)
+
+    def draw(term: Column) -> Column:
+        return F.shiftrightunsigned(term, 40).bitwiseAND(F.lit(4095))
+
+    def part(term: Column) -> Column:
+        return F.get(part_of, draw(term).cast("int"))
 
     def listed(term: Column) -> Column:
         at = bucket(term)
         word = F.get(bits, F.shiftrightunsigned(at, 6).cast("int"))
-        return F.getbit(word, at.bitwiseAND(F.lit(63)).cast("int")) == 1
+        return (draw(term) < sum(PART_SIZES)) & (F.getbit(word, at.bitwiseAND(F.lit(63)).cast("int")) == 1)
+
+    def with_part(term: Column) -> Column:  # so that sorting brings the terms of a part together
+        return F.shiftleft(part(term), 56).bitwiseOR(term.bitwiseAND(F.lit((1 << 56) - 1)))
 
     def digits(value: Column) -> Column:
         return F.right(F.lpad(F.lower(F.hex(value)), 16, "0"), F.lit(8))
 
+    def number(term: Column) -> Column:
+        return F.shiftright(term, 56)
+
     def hashes(known: Column) -> Column:
-        def of(subset: Column) -> Column:
-            last = F.get(F.array(*[F.lit(n - 1) for n in ONE_IN]), subset % len(ONE_IN)).cast("long")
-            own = F.filter(known, lambda t: F.shiftrightunsigned(t, 40).bitwiseAND(last) == subset)
-            return let(own, lambda o: F.when(F.size(o) > 0, digits(F.xxhash64(o))).otherwise(EMPTY))
+        places = F.sequence(F.lit(0), F.size(known) - 1)
+        starts = F.filter(places, lambda i: (i == 0) | (number(F.get(known, i)) != number(F.get(known, i - 1))))
+
+        def one(start: Column, i: Column, every: Column) -> Column:
+            end = F.coalesce(F.get(every, i + 1), F.size(known))
+            own = F.slice(known, start + 1, end - start)
+            return F.concat(F.lpad(number(F.get(known, start)).cast("string"), 2, "0"), digits(F.xxhash64(own)))
 
-        parts = F.transform(F.sequence(F.lit(0), F.lit(SUBSETS - 1)), of)
-        whole = F.repeat(digits(F.xxhash64(F.coalesce(text, F.lit("")))), F.lit(SUBSETS))
-        return F.when(F.size(known) > 0, F.array_join(parts, "")).otherwise(whole)
+        joined = let(starts, lambda every: F.array_join(F.transform(every, lambda s, i: one(s, i, every)), ","))
+        whole = F.concat(F.lit("--"), digits(F.xxhash64(F.coalesce(text, F.lit("")))))
+        return F.when(F.size(known) > 0, joined).otherwise(whole)
 
-    return let(F.array_sort(F.filter(terms(text), listed)), hashes)
+    known = F.transform(F.filter(terms(text), listed), with_part)
+    return let(F.array_sort(F.array_distinct(known)), hashes)
 
 
 def likeness(a: Column, b: Column) -> Column:
     """The share (0 to 1) of equal hashes among the parts that either fingerprint has terms of."""
 
-    def cut(x: Column) -> Column:
-        return F.transform(F.sequence(F.lit(0), F.lit(SUBSETS - 1)), lambda i: F.substring(x, i * 8 + 1, F.lit(8)))
+    def parts(hashes: Column) -> Column:
+        return F.transform(hashes, lambda h: F.left(h, F.lit(2)))
 
-    pairs = F.filter(F.arrays_zip(cut(a).alias("a"), cut(b).alias("b")), lambda p: (p["a"] != EMPTY) | (p["b"] != EMPTY))
-    equal = let(pairs, lambda v: F.size(F.filter(v, lambda p: p["a"] == p["b"])) / F.greatest(F.size(v), F.lit(1)))
+    one, other = F.split(a, ","), F.split(b, ",")
+    equal = F.size(F.array_intersect(one, other)) / F.size(F.array_union(parts(one), parts(other)))
     return F.when(a == b, F.lit(1.0)).otherwise(equal)
 
 
