@@ -1,19 +1,22 @@
 """Token counts of a unigram tokenizer, from a trie of distinct pre-tokens.
 
-The best segmentation of a pre-token is the one whose pieces have the highest sum
-of scores.  Its forward score at any position depends only on what stands before,
-so pre-tokens with a common beginning share that work: they are kept in a trie
-whose nodes hold the forward score and the number of tokens up to there, computed
-once.  A terminal node's number is the pre-token's count.
+The best segmentation of a pre-token, a word with the space before it, is the one
+whose pieces have the highest sum of scores.  Its forward score at any position
+depends only on what stands before, so pre-tokens with a common beginning share that
+work.  The distinct pre-tokens of a batch are visited in the order of their trie,
+where a node has the forward score and the number of tokens up to there, computed
+once, and the places in the vocabulary that pieces begun before have come to.  A
+terminal node's number is stored as the pre-token's count.  Since the order is depth
+first, only the path to the current node is held in memory.
 
 A piece's score follows from its rank in the vocabulary by Zipf's law.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from math import log
+from os.path import commonprefix
 
 import pyarrow as pa
 import sentencepiece
@@ -21,7 +24,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 SPACE = "▁"
-PRE_TOKEN = re.compile(rf"{SPACE}?[^{SPACE}\n]+|{SPACE}+(?={SPACE}[^{SPACE}\n])|{SPACE}+|\n+")
 
 
 def piece_scores(model_file: str) -> dict[str, float]:
@@ -36,57 +38,66 @@ def piece_scores(model_file: str) -> dict[str, float]:
     return {model.id_to_piece(i): -log(r) - total for r, i in enumerate(ranked, 1)}
 
 
-class Trie:
-    """Distinct pre-tokens; each node is [children, forward score, tokens so far].
+def _vocabulary_trie(scores: dict[str, float]) -> list:
+    """Nodes [children, score of the piece that ends here or None]."""
+    root: list = [{}, None]
+    for piece, score in scores.items():
+        node = root
+        for char in piece:
+            node = node[0].setdefault(char, [{}, None])
+        node[1] = score
+    return root
 
-    A character that no piece covers counts as its UTF-8 bytes and scores
-    ``unknown``.  Beyond ``limit`` nodes the trie starts anew, which bounds its
-    memory and changes no count.
+
+class PreTokens(dict):
+    """Token counts by word; ``add`` the words of a batch before reading them.
+
+    A trie node is (forward score, tokens so far, open pieces); an open piece is a
+    vocabulary node with the score and tokens before the piece.  A character that no
+    piece covers counts as its UTF-8 bytes and scores ``unknown``.  Beyond ``limit``
+    words the store starts anew, which bounds its memory and changes no count.
     """
 
-    def __init__(self, scores: dict[str, float], limit: int = 500_000):
-        self.scores, self.limit = scores, limit
-        self.longest = max(map(len, scores), default=1)
+    def __init__(self, scores: dict[str, float], limit: int = 1_000_000):
+        self.vocabulary, self.limit = _vocabulary_trie(scores), limit
         self.unknown = min(scores.values(), default=0.0) - 10
-        self.clear()
-
-    def clear(self) -> None:
-        self.root: list = [{}, 0.0, 0]
-        self.nodes, self.counts = 1, {}
-
-    def insert(self, word: str) -> int:
-        """Add a pre-token and return its number of tokens."""
-        node, path = self.root, [self.root]
-        for end, char in enumerate(word, 1):
-            after = node[0].get(char)
-            if after is None:
-                after = self._extend(path, word, end)
-                node[0][char] = after
-                self.nodes += 1
-            node = after
-            path.append(node)
-        return node[2]
-
-    def _extend(self, path: list, word: str, end: int) -> list:
-        score, tokens = path[end - 1][1] + self.unknown, path[end - 1][2] + len(word[end - 1].encode("utf-8", "surrogatepass"))
-        for start in range(max(0, end - self.longest), end):
-            own = self.scores.get(word[start:end])
-            if own is not None and path[start][1] + own > score:
-                score, tokens = path[start][1] + own, path[start][2] + 1
-        return [{}, score, tokens]
-
-    def count(self, text: str) -> int:
-        """Tokens of a whole text."""
-        total, counts = 0, self.counts
-        for word in PRE_TOKEN.findall(text):
-            n = counts.get(word)
-            if n is None:
-                n = counts[word] = self.insert(word)
-                if self.nodes > self.limit:
-                    self.clear()
-                    counts = self.counts
-            total += n
-        return total
+
+    def add(self, words: set[str]) -> None:
+        if len(self) > self.limit:
+            self.clear()
+        path, last = [self._extended((0.0, 0, []), SPACE)], ""
+        for word in sorted(words - self.keys()):
+            common = len(commonprefix((last, word)))
+            del path[common + 1 :]
+            for char in word[common:]:
+                path.append(self._extended(path[-1], char))
+            self[word], last = path[-1][1], word
+
+    def _extended(self, node: tuple, char: str) -> tuple:
+        before, count, begun = node
+        score, tokens, still = before + self.unknown, -1, []
+        for piece, led, n in [*begun, (self.vocabulary, before, count)]:
+            longer = piece[0].get(char)
+            if longer is not None:
+                if longer[0]:
+                    still.append((longer, led, n))
+                if longer[1] is not None and led + longer[1] > score:
+                    score, tokens = led + longer[1], n + 1
+        if tokens < 0:
+            tokens = count + len(char.encode("utf-8", "surrogatepass"))
+        return score, tokens, still
+
+
+def _parts(texts: list[str], most: int = 4_000_000) -> Iterator[list[str]]:
+    """Runs of texts of about ``most`` characters, so that their words fit in memory."""
+    part, size = [], 0
+    for text in texts:
+        part.append(text)
+        size += len(text)
+        if size > most:
+            yield part
+            part, size = [], 0
+    yield part
 
 
 def count_tokens(docs: DataFrame, scores: dict[str, float]) -> DataFrame:
@@ -94,10 +105,13 @@ def count_tokens(docs: DataFrame, scores: dict[str, float]) -> DataFrame:
     schema = T.StructType([docs.schema["doc_id"], T.StructField("n_tokens", T.LongType())])
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie = Trie(scores)
+        words = PreTokens(scores)
         for batch in batches:
-            texts = (t.as_py() for t in batch["text"])
-            counts = [trie.count(SPACE + t.replace(" ", SPACE)) if t else 0 for t in texts]
+            counts = []
+            for part in _parts([t or "" for t in batch["text"].to_pylist()]):
+                split = [t.split(" ") if t else [] for t in part]
+                words.add(set().union(*split))
+                counts += [sum(map(words.__getitem__, own)) for own in split]
             yield pa.record_batch([batch["doc_id"], pa.array(counts, pa.int64())], ["doc_id", "n_tokens"])
 
     return docs.select("doc_id", "text").mapInArrow(counted, schema)
