@@ -67,8 +67,7 @@ def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
     """A toxicity score for every document, learnt from four fifths of the labels."""
     docs, labels = table(spark, tables, "documents"), table(spark, tables, "labels")
-    labelled = docs.select("doc_id", "text").join(labels.select("doc_id", "toxic").where(~held_out()), "doc_id")
-    found = toxicity.score(docs, toxicity.train(docs, labelled))
+    found = toxicity.score(docs, toxicity.train(docs, labels.where(~held_out())))
     predicted = (F.col("score") >= 0.5).cast("int")
     return found.select("doc_id", held_out().alias("held_out"), "score", predicted.alias("predicted"), "evidence")
 
@@ -86,7 +85,7 @@ def source_mixture(spark: SparkSession, tables: str) -> DataFrame:
     """The place of every document in a mixture that evens out its sources."""
     docs = table(spark, tables, "documents").select("doc_id", "source", F.length("text").alias("size"))
     mixed = mixing.mix_sources(docs, size=F.col("size"))
-    return mixed.select("row.doc_id", "row.source", "block", "slot", "start")
+    return mixed.select("row.doc_id", "row.source", "block", "slot", "place")
 
 
 def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:

@@ -39,6 +39,18 @@ def terms(text: str | None) -> Counter:
     return words + stems
 
 
+def known_terms(text: str | None, vocabulary: set[str]) -> dict[str, int]:
+    """What ``terms`` finds of a vocabulary; quick for the many texts without any."""
+    words = WORDS.findall((text or "").lower())
+    distinct = set(words)
+    stems = {f"{w[:STEM]}-" for w in distinct if len(w) > STEM}
+    if vocabulary.isdisjoint(distinct) and vocabulary.isdisjoint(stems):
+        return {}
+    found = Counter(w for w in words if w in vocabulary)
+    found.update(s for w in words if len(w) > STEM and (s := f"{w[:STEM]}-") in vocabulary)
+    return dict(found)
+
+
 class ExampleIndex:
     """Labelled examples as unit vectors over a vocabulary, in a block-max inverted index."""
 
@@ -52,15 +64,12 @@ class ExampleIndex:
         self.toxic = np.array([examples[i][1] for i in order], bool)
         self.blocks = -(-len(order) // BLOCK)
         self.highest = np.zeros((len(self.terms), self.blocks))
-        self.postings: dict[tuple[int, int], tuple[list[int], list[float]]] = {}
+        self.postings = np.zeros((self.blocks, len(self.terms), BLOCK), np.float32)
         for at, i in enumerate(order):
             block = at // BLOCK
             for term, weight in zip(*vectors[i], strict=True):
                 self.highest[term, block] = max(self.highest[term, block], weight)
-                rows, weights = self.postings.setdefault((int(term), block), ([], []))
-                rows.append(at % BLOCK)
-                weights.append(weight)
-        self.postings = {k: (np.array(r), np.array(w)) for k, (r, w) in self.postings.items()}
+                self.postings[block, term, at % BLOCK] = weight
         share = self.toxic.mean() if len(order) else 0.0
         self.votes = np.where(self.toxic, prior / share if share else 0, (1 - prior) / (1 - share) if share < 1 else 0)
         bare = np.array([not len(vectors[i][0]) for i in order], bool)
@@ -73,40 +82,44 @@ class ExampleIndex:
         weights = (1 + np.log([n for _, n in known])) * self.idf[rows] if known else np.zeros(0)
         return rows, weights / np.sqrt((weights**2).sum()) if known else weights
 
-    def nearest(self, counts: dict[str, int], k: int) -> list[tuple[float, int]]:
-        """The k examples of highest cosine above 0, exactly; ties go to the lower number."""
+    def nearest(self, counts: dict[str, int], k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Cosines and numbers of the k nearest examples with a cosine above 0, exactly.
+
+        Of equally near examples, those in blocks read earlier count.
+        """
         rows, weights = self.vector(counts)
-        if not len(rows):
-            return []
-        bounds, best = weights @ self.highest[rows], []
+        cosines, numbers, least = np.zeros(0), np.zeros(0, int), 0.0
+        bounds = weights @ self.highest[rows]
         for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or len(best) == k and bounds[block] < -best[-1][0] - 1e-9:
+            if bounds[block] <= least + 1e-6:
                 break
-            scores = np.zeros(BLOCK)
-            for term, weight in zip(rows, weights, strict=True):
-                held = self.postings.get((int(term), int(block)))
-                if held:
-                    scores[held[0]] += weight * held[1]
-            hits = np.flatnonzero(scores)
-            best = sorted(best + [(-round(float(scores[i]), 12), int(block) * BLOCK + int(i)) for i in hits])[:k]
-        return [(-score, i) for score, i in best]
+            scores = weights @ self.postings[block][rows]
+            hits = np.flatnonzero(scores > least)
+            cosines, numbers = np.append(cosines, scores[hits]), np.append(numbers, hits + block * BLOCK)
+            if len(cosines) >= k:
+                best = np.argsort(-cosines, kind="stable")[:k]
+                cosines, numbers = cosines[best], numbers[best]
+                least = cosines[-1]
+        best = np.argsort(-cosines, kind="stable")
+        return cosines[best], numbers[best]
 
     def score(self, counts: dict[str, int], k: int) -> tuple[float, list]:
         """The weighted vote for toxic, and the ids of the three nearest examples.
 
-        One vote at the rate of texts without any term is always added, so weak
-        likeness moves the score less.
+        One full vote at the rate of texts without any term is always added, so a
+        few faint likenesses do not move the score far.
         """
-        near = self.nearest(counts, k)
-        at = [i for _, i in near]
-        votes = np.array([s for s, _ in near]) * self.votes[at]
-        weak = 0.1 * float(self.votes.min(initial=1.0))
-        total = votes.sum() + weak
-        return float((votes[self.toxic[at]].sum() + weak * self.prior) / total), [self.ids[i] for i in at[:3]]
+        if not counts:
+            return self.prior, []
+        cosines, at = self.nearest(counts, k)
+        votes = cosines * self.votes[at]
+        bare = float(self.votes.max(initial=0.0)) or 1.0
+        total = votes.sum() + bare
+        return float((votes[self.toxic[at]].sum() + bare * self.prior) / total), [self.ids[i] for i in at[:3]]
 
 
 def _vocabulary(sample: DataFrame, most: int) -> list[str]:
-    """Terms that toxic examples hold more often than chance allows, the strongest first."""
+    """Terms that toxic examples hold far more often than others, beyond chance, the strongest first."""
 
     def held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -124,32 +137,33 @@ def _vocabulary(sample: DataFrame, most: int) -> list[str]:
     # Chi-square of one degree: 20 leaves about one false term in a hundred thousand.
     excess = F.col("a") - F.col("df") * y / n
     chi = excess * excess * n / (F.col("df") * (y / n) * (1 - y / n) * (n - F.col("df") + 1))
-    strong = by_term.select("term", chi.alias("chi")).where((excess > 0) & (F.col("chi") > 20))
+    often = F.col("a") * (n - y) > 5 * y * (F.col("df") - F.col("a"))
+    strong = by_term.select("term", chi.alias("chi")).where(often & (F.col("chi") > 20))
     return [r["term"] for r in strong.orderBy(F.desc("chi"), "term").limit(most).collect()]
 
 
-def train(docs: DataFrame, labelled: DataFrame, sample: int = 12_000, examples: int = 4000, vocabulary: int = 2000) -> ExampleIndex:
-    """An index of about ``examples`` rows of ``labelled`` (``doc_id``, ``text``, ``toxic``), half of them toxic.
+def train(docs: DataFrame, labels: DataFrame, sample: int = 12_000, examples: int = 4000, vocabulary: int = 500) -> ExampleIndex:
+    """An index of about ``examples`` documents with a row in ``labels`` (``doc_id``, ``toxic``), half of them toxic.
 
-    About ``sample`` rows, drawn alike by a hash of ``doc_id``, choose the vocabulary
+    About ``sample`` of them, drawn alike by a hash of ``doc_id``, choose the vocabulary
     of at most ``vocabulary`` terms.  Document frequencies are counted over all of
     ``docs``.  Rows without a label are left out; equal texts count once.
     """
-    known = labelled.select("doc_id", "text", F.col("toxic").cast("long")).where("toxic is not null")
+    known = labels.select("doc_id", F.col("toxic").cast("long")).where("toxic is not null and doc_id is not null")
     counts = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
     total = sum(counts.values())
     place = F.pmod(F.xxhash64("doc_id", F.lit("examples")), F.lit(1 << 30)) / float(1 << 30)
     half = F.when(F.col("toxic") == 1, sample / 2 / max(counts.get(1, 0), 1)).otherwise(sample / 2 / max(total - counts.get(1, 0), 1))
-    drawn = known.withColumn("place", place / half).where("place < 1")
-    drawn = stored(drawn.dropDuplicates(["text"]), "toxicity")
-    known_terms = set(_vocabulary(drawn, vocabulary))
+    drawn = F.broadcast(known.withColumn("place", place / half).where("place < 1"))  # about ``sample`` ids
+    drawn = stored(docs.select("doc_id", "text").join(drawn, "doc_id").dropDuplicates(["text"]), "toxicity")
+    chosen_terms = set(_vocabulary(drawn, vocabulary))
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         df, rows = Counter(), 0
         for batch in batches:
             rows += len(batch)
             for text in batch["text"]:
-                df.update(known_terms.intersection(terms(text.as_py())))
+                df.update(known_terms(text.as_py(), chosen_terms).keys())
         names = [*df, None]
         yield pa.record_batch([pa.array(names, pa.string()), pa.array([*df.values(), rows], pa.int64())], ["term", "n"])
 
@@ -159,7 +173,7 @@ def train(docs: DataFrame, labelled: DataFrame, sample: int = 12_000, examples:
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [{t: n for t, n in terms(x.as_py()).items() if t in known_terms} for x in batch["text"]]
+            found = [known_terms(x.as_py(), chosen_terms) for x in batch["text"]]
             own = pa.array([list(f.items()) for f in found], pa.map_(pa.string(), pa.int64()))
             yield pa.record_batch([batch["doc_id"], batch["toxic"], own], ["doc_id", "toxic", "terms"])
 
@@ -179,8 +193,9 @@ def score(docs: DataFrame, index: ExampleIndex, k: int = 25) -> DataFrame:
     schema = schema.add("evidence", T.ArrayType(docs.schema["doc_id"].dataType))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary = set(index.terms)
         for batch in batches:
-            found = [index.score(terms(t.as_py()), k) for t in batch["text"]]
+            found = [index.score(known_terms(t.as_py(), vocabulary), k) for t in batch["text"]]
             values = pa.array([s for s, _ in found], pa.float64())
             evidence = pa.array([e for _, e in found], pa.list_(batch["doc_id"].type))
             yield pa.record_batch([batch["doc_id"], values, evidence], ["doc_id", "score", "evidence"])
