@@ -1,6 +1,6 @@
 """Mixing sources to target weights by Pfair scheduling.
 
-Each source's documents are cut into blocks of about equal size.  With target
+Each source's documents are dealt by a hash into blocks of about equal size.  With target
 weight w, block j of a source is released at slot floor(j / w) and due at slot
 ceil((j + 1) / w).  Taking the released block with the earliest deadline keeps
 every source less than one block from its target at every slot.  Weights are
@@ -12,12 +12,14 @@ from __future__ import annotations
 
 from heapq import heappop, heappush
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 def shares(weights: dict[str, float], period: int) -> dict[str, int]:
     """Whole shares of ``period`` nearest to the weights, at least one each."""
+    if not weights:
+        return {}
     total = sum(weights.values())
     exact = {s: max(w / total * period, 1.0) for s, w in weights.items()}
     whole = {s: int(x) for s, x in exact.items()}
@@ -49,42 +51,36 @@ def mix_sources(
     size: Column | None = None,
     weights: dict[str | None, float] | None = None,
     block: int = 1_000_000,
-    bucket_rows: int = 20_000,
 ) -> DataFrame:
-    """``docs`` as a column ``row``, with the slot and order that mix its sources.
+    """``docs`` as a column ``row``, with the slot and place that mix its sources.
 
     Returns ``row`` (all columns of ``docs``), ``block`` (the number within its
-    source), ``slot``, and ``start`` (the source's size before the row).  Reading by
-    ``slot, start`` gives the mixture.  ``size`` is a row's share of a block, by
-    default its text's characters, at least 1.  ``weights`` are by source; sources
-    that it leaves out get its smallest weight.  By default a source weighs as the
-    square root of its size.  Every row appears once: when a source ends, the others
-    go on in proportion.  Rows without a source form a source of their own.
+    source), ``slot``, and ``place`` (an order within the block).  Reading by ``slot,
+    place`` gives the mixture.  ``size`` is a row's share of a block, by default its
+    text's characters, at least 1; blocks hold about ``block`` of it.  ``weights`` are
+    by source; sources that it leaves out get its smallest weight.  By default a
+    source weighs as the square root of its size.  Every row appears once: when a
+    source ends, the others go on in proportion.  Rows without a source form a source
+    of their own.
 
-    A source's rows are put in an order of hashed ``doc_id`` and summed in buckets of
-    about ``bucket_rows``, so no source has to fit in one task.
+    A row's slot follows from its own hash and its source's size alone, so nothing is
+    shuffled and no source has to fit in one task.
     """
-    spark = docs.sparkSession
     size = F.greatest(F.coalesce(F.length("text") if size is None else size, F.lit(1)), F.lit(1)).cast("long")
     key = F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))
-    rows = docs.select(F.struct("*").alias("row"), size.alias("size"), key.alias("key"), F.xxhash64("doc_id").alias("order"))
-    totals = {r["key"]: r for r in rows.groupBy("key").agg(F.sum("size").alias("size"), F.count("*").alias("n")).collect()}
-    buckets = 1 + sum(r["n"] for r in totals.values()) // bucket_rows
-    rows = rows.withColumn("bucket", F.pmod("order", F.lit(buckets)))
+    hashed = F.pmod(F.xxhash64("doc_id", size), F.lit(1 << 31))
+    rows = docs.select(F.struct("*").alias("row"), size.alias("size"), key.alias("key"), hashed.alias("place"))
+    sizes = {r["key"]: r["size"] for r in rows.groupBy("key").agg(F.sum("size").alias("size")).collect()}
 
     given = {"" if s is None else f"={s}": float(w) for s, w in (weights or {}).items()}
-    target = {k: given.get(k, min(given.values())) if given else r["size"] ** 0.5 for k, r in totals.items()}
+    target = {k: given.get(k, min(given.values())) if given else n**0.5 for k, n in sizes.items()}
     share = shares(target, max(1000, 20 * len(target)))
     period = sum(share.values())
-    slots = spark.createDataFrame(list(schedule(share).items()), "key string, slots array<int>")
+    plans = [(source, -(-sizes[source] // block), slots) for source, slots in schedule(share).items()]
+    plans = docs.sparkSession.createDataFrame(plans, "key string, blocks long, slots array<int>")
 
-    within = Window.partitionBy("key", "bucket").orderBy("order", "row.doc_id").rowsBetween(Window.unboundedPreceding, -1)
-    earlier = Window.partitionBy("key").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    sums = rows.groupBy("key", "bucket").agg(F.sum("size").alias("sum"))
-    sums = sums.select("key", "bucket", F.coalesce(F.sum("sum").over(earlier), F.lit(0)).alias("before"))
-    placed = rows.join(sums, ["key", "bucket"]).join(F.broadcast(slots), "key")  # one row per source
-    placed = placed.withColumn("start", F.col("before") + F.coalesce(F.sum("size").over(within), F.lit(0)))
-    number = F.floor(F.col("start") / block)
+    number = F.shiftright(F.col("place") * F.col("blocks"), 31)
     count = F.size("slots")
-    slot = F.floor(number / count) * period + F.get("slots", (number % count).cast("int"))
-    return placed.select("row", number.alias("block"), slot.alias("slot"), "start")
+    slot = F.floor(F.col("number") / count) * period + F.get("slots", (F.col("number") % count).cast("int"))
+    placed = rows.join(F.broadcast(plans), "key").withColumn("number", number)  # one plan per source
+    return placed.select("row", F.col("number").alias("block"), slot.alias("slot"), "place")
