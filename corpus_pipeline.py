@@ -47,7 +47,7 @@ def without_secrets(spark: SparkSession, docs: DataFrame, tables: str) -> DataFr
 def mixed_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Put the documents in an order that mixes their sources evenly, file by file."""
     mixed = mixing.mix_sources(docs)
-    return mixed.repartitionByRange("slot", "start").sortWithinPartitions("slot", "start").select("row.*")
+    return mixed.repartitionByRange("slot", "place").sortWithinPartitions("slot", "place").select("row.*")
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
