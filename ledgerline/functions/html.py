@@ -24,7 +24,7 @@ NAMED_ENTITIES = {
     "nbsp": "\u00a0",
 }
 
-_ENTITY = r"^&(#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|[a-z]+);"
+_ENTITY = r"^&(#0*[0-9]{1,7}|#[xX]0*[0-9a-fA-F]{1,6}|[a-z]+);"
 _LARGEST_CODE_POINT = 0x10FFFF
 
 
@@ -36,10 +36,10 @@ def _code_point_char(cp: Column) -> Column:
 def _decode_leading_entity(piece: Column) -> Column:
     body = F.regexp_extract(piece, _ENTITY, 1)
     rest = F.substring(piece, F.length(body) + 3, 1 << 30)
-    decimal = F.when(body.rlike("^#[0-9]+$"), F.substring(body, 2, 16).cast("int"))
+    decimal = F.when(body.rlike("^#[0-9]+$"), F.right(body, F.least(F.length(body) - 1, F.lit(7))).cast("int"))
     hexa = F.when(
         body.rlike("^#[xX][0-9a-fA-F]+$"),
-        F.conv(F.substring(body, 3, 16), 16, 10).cast("int"),
+        F.conv(F.right(body, F.least(F.length(body) - 2, F.lit(6))), 16, 10).cast("int"),
     )
     cp = F.coalesce(decimal, hexa)
     valid_cp = (cp > 0) & (cp <= _LARGEST_CODE_POINT) & ~cp.between(0xD800, 0xDFFF)

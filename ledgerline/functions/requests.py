@@ -33,22 +33,24 @@ def user_agent() -> Column:
     return F.coalesce(F.substring(F.col("user_agent"), 1, USER_AGENT_LIMIT), F.lit("unknown"))
 
 
-def utc_clock(ts: Column) -> Column:
-    """A timestamp shifted so that rendering it in the session zone shows UTC."""
-    return F.to_utc_timestamp(ts, F.current_timezone())
-
-
 def utc_hour_start(ts: Column) -> Column:
     """The instant at which the UTC hour holding ``ts`` starts."""
-    return F.from_utc_timestamp(F.date_trunc("hour", utc_clock(ts)), F.current_timezone())
+    return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / 3600) * 3600)
 
 
 def utc_day(ts: Column) -> Column:
-    return F.to_date(utc_clock(ts))
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
+
+
+def utc_text(ts: Column) -> Column:
+    """``yyyy-MM-dd HH:mm:ss`` in UTC, whatever the session's zone and its clock changes."""
+    second = F.pmod(F.unix_seconds(ts), F.lit(86400)).cast("int")
+    clock = F.format_string("%02d:%02d:%02d", F.floor(second / 3600), F.floor(second / 60) % 60, second % 60)
+    return F.concat_ws(" ", utc_day(ts).cast("string"), clock)
 
 
 def log_line(ts: Column, ip: Column, method: Column, rt: Column, status: Column, ua: Column, msg: Column) -> Column:
     return F.format_string(
         "[%s] %s %s %s %d %s %s",
-        F.date_format(utc_clock(ts), "yyyy-MM-dd HH:mm:ss"), ip, method, rt, status, ua, msg,
+        utc_text(ts), ip, method, rt, status, ua, msg,
     )

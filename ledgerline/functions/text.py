@@ -31,6 +31,14 @@ def key_text(*cols: Column | str, sep: str = "|") -> Column:
 
 
 def collated(col: Column | str, collation: str | None) -> Column:
-    """The column under a collation, or unchanged when there is none."""
+    """A comparison key: the column itself, or what a case and accent blind collation compares.
+
+    Such a collation also equates digits and spaces of different widths and skips
+    control characters.  The text left without letters and marks is therefore added
+    to the key, spelled out, so only letters may differ in case or accents.
+    """
     c = _c(col)
-    return F.collate(c, collation) if collation else c
+    if not collation:
+        return c
+    other = F.regexp_replace(c, r"[\p{L}\p{M}]", "")
+    return F.collate(F.concat(c, F.lit("|"), F.hex(other)), collation)

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.text import collated
-from ledgerline.operators.sync import annotation_default
+from ledgerline.operators.sync import EmptySnapshotError, annotation_default
 from ledgerline.specs import DatasetSpec
 
 
@@ -52,13 +52,11 @@ class Replay:
 
 
 def applied_steps(steps: list[FileStep]) -> list[FileStep]:
-    """Files that apply: in order, stopping before the first empty snapshot."""
-    out = []
-    for s in sorted(steps, key=lambda s: s.order):
+    """The files in order.  An empty snapshot is refused, as a single sync would refuse it."""
+    for s in steps:
         if s.staged_rows == 0:
-            break
-        out.append(s)
-    return out
+            raise EmptySnapshotError(f"snapshot {s.file_name} has no rows")
+    return sorted(steps, key=lambda s: s.order)
 
 
 def _keys(spec: DatasetSpec) -> list[str]:

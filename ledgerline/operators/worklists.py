@@ -24,8 +24,17 @@ def invoice_order() -> list[Column]:
 
 
 def quote_number(col: str = "quote") -> Column:
+    """Text that sorts like the whole number in ``col``, of any length; NULL if it is none.
+
+    Sign first, then the number of digits, then the digits; below zero both are turned
+    round, since there more digits mean a smaller number.
+    """
     c = F.col(col)
-    return F.when(c.rlike(WHOLE_INTEGER), c.try_cast("decimal(38,0)"))
+    digits = F.regexp_replace(c, "^[+-]?0*", "")
+    size = F.lpad(F.length(digits).cast("string"), 10, "0")
+    above = F.concat(F.lit("1"), size, digits)
+    below = F.concat(F.lit("0"), F.translate(F.concat(size, digits), "0123456789", "9876543210"))
+    return F.when(c.rlike(WHOLE_INTEGER), F.when(c.startswith("-") & (digits != ""), below).otherwise(above))
 
 
 def quote_order() -> list[Column]:

@@ -33,9 +33,9 @@ def all_outcomes(ws: Workspace, edits: DataFrame | None = None) -> DataFrame:
 def run_apply(ws: Workspace, spec: DatasetSpec) -> DataFrame:
     """Apply all edits of a dataset; write the master version and the outcomes."""
     edits = ws.table("worklist_edits")
-    master = ws.raw_master(spec)
-    applied = ops.apply_edits(master, ops.latest_edits(edits, spec), spec)
     store = ws.store(spec)
+    master = store.read() if store.latest_version() else ws.raw_master(spec)
+    applied = ops.apply_edits(master, ops.latest_edits(edits, spec), spec)
     v = store.write(applied, {"edits": "worklist_edits"})
     replace_table(ops.edit_outcomes(edits, master, spec), ws.path("reports", f"{spec.name}_edit_outcomes"))
     return store.read(v)

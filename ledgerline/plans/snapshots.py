@@ -5,7 +5,7 @@ from __future__ import annotations
 import dataclasses
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import format_us_date, parse_date_text
@@ -145,14 +145,14 @@ def prepare_snapshot(ws: Workspace, spec: DatasetSpec, file_name: str) -> DataFr
     """Stage one file, replace the staging table, report repeated keys.
 
     Returns the staged rows reduced to one row per key (lowest row_no).
-    Raises ``EmptySnapshotError`` when the file stages no rows.
+    Raises ``EmptySnapshotError``, and writes nothing, when the file stages no rows.
     """
     exports = ws.exports(spec).where(F.col("export_file") == file_name)
     path = ws.path("staging", spec.name)
-    seen = Observation("staged_rows")
-    replace_table(stage(exports, spec).observe(seen, F.count(F.lit(1)).alias("rows")), path)
-    if seen.get["rows"] == 0:
+    rows = stage(exports, spec)
+    if rows.isEmpty():
         raise EmptySnapshotError(f"{spec.name} snapshot {file_name} has no rows")
+    replace_table(rows, path)
     staged = ws.spark.read.parquet(path)
     replace_table(
         quality.duplicate_staged_keys(staged, spec), ws.path("reports", f"{spec.name}_duplicate_keys")
@@ -163,7 +163,7 @@ def prepare_snapshot(ws: Workspace, spec: DatasetSpec, file_name: str) -> DataFr
 def snapshot_plan(
     ws: Workspace, spec: DatasetSpec, file_name: str | None = None, write_staging: bool = True
 ) -> tuple[str, DataFrame]:
-    """The sync plan of one file against the stored master.
+    """The sync plan of one file against the latest stored version of the master.
 
     With ``write_staging`` the file is staged into the staging table first
     (as a sync does); reports that only look at what a sync would do plan
@@ -179,7 +179,7 @@ def snapshot_plan(
         if staged.isEmpty():
             raise EmptySnapshotError(f"{spec.name} snapshot {file_name} has no rows")
         snap = first_per_key(staged, spec)
-    return file_name, sync_plan(ws.master(spec), snap, spec)
+    return file_name, sync_plan(ws.store(spec).read(), snap, spec)
 
 
 def run_sync(ws: Workspace, spec: DatasetSpec, file_name: str | None = None) -> SyncRun:

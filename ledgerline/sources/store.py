@@ -69,13 +69,17 @@ class VersionedTable:
         self._latest = None
         return [dict(self.info(v), version=v) for v in self.versions()]
 
-    def write(self, df: DataFrame, info: dict | None = None) -> int:
-        """Write ``df`` as the next version and return its number."""
+    def _free_version(self) -> int:
+        """The next number that no version has, finished or not."""
         taken = [
             int(n[len(_PREFIX):]) for n in fs.list_names(self.spark, self.root)
             if n.startswith(_PREFIX) and n[len(_PREFIX):].isdigit()
         ]
-        v = max(taken + [self.latest_version()]) + 1
+        return max(taken + [self.latest_version()]) + 1
+
+    def write(self, df: DataFrame, info: dict | None = None) -> int:
+        """Write ``df`` as the next version and return its number."""
+        v = self._free_version()
         fs.write_text(self.spark, f"{self.path(v)}.json", json.dumps(info or {}, default=str))
         df.write.mode("errorifexists").parquet(self.path(v))
         self._latest = v
@@ -92,8 +96,8 @@ class VersionedTable:
         df.write.partitionBy(step_col).parquet(staging)
         schema = self.spark.read.parquet(staging).drop(step_col).schema
         out = []
-        for step in sorted(infos):
-            v = self.latest_version() + 1
+        first = self._free_version()
+        for v, step in enumerate(sorted(infos), first):
             target = self.path(v)
             fs.write_text(self.spark, f"{target}.json", json.dumps(infos[step], default=str))
             src = f"{staging}/{step_col}={step}"

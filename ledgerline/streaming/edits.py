@@ -34,6 +34,11 @@ def merge_winners(state: DataFrame | None, batch: DataFrame, spec: DatasetSpec)
     )
 
 
+def _same_winner(after: DataFrame, before: DataFrame):
+    """Equal in all columns; key parts that a dataset lacks are NULL on both sides."""
+    return reduce(lambda a, b: a & b, [after[c].eqNullSafe(before[c]) for c in STATE_COLUMNS])
+
+
 def edits_batch_writer(specs: list[DatasetSpec], masters: dict, states: dict, outcomes_path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -48,7 +53,7 @@ def edits_batch_writer(specs: list[DatasetSpec], masters: dict, states: dict, ou
                     f"{outcomes_path}/dataset={spec.name}/batch={batch_id}"
                 )
                 after = merge_winners(before, batch, spec).persist()
-                changed = after if before is None else after.join(before, STATE_COLUMNS, "left_anti")
+                changed = after if before is None else after.join(before, _same_winner(after, before), "left_anti")
                 if not changed.isEmpty():
                     applied = ops.apply_edits(current, changed, spec)
                     master.write(applied, {"batch_id": batch_id})
