@@ -31,7 +31,8 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, tables: str) -> Data
     kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
     kept = stored(kept.groupBy("doc_id").agg(F.count("*").alias("n")), "pipeline")
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"))
-    rows = rows.join(kept, F.col("id").eqNullSafe(F.col("doc_id")))
+    # The kept ids grow with the corpus, so they are never broadcast.
+    rows = rows.join(kept.hint("merge"), F.col("id").eqNullSafe(F.col("doc_id")))
     once = rows.where("n = 1").select("row.*")
     if kept.where("n > 1").isEmpty():
         return once
