@@ -17,6 +17,18 @@ from ledgerline.specs import DatasetSpec
 
 WHOLE_INTEGER = r"^[+-]?[0-9]+$"
 
+# Columns of the full test list, in the order staff see them.
+TEST_DISPLAY_ORDER = [
+    "serial", "customer", "parent_customer", "note", "action_date", "next_test_due", "last_tested_on",
+    "assembly_status", "assembly_type", "assembly_manufacturer", "assembly_model", "assembly_size",
+    "assembly_location", "testing_frequency", "notification_frequency", "price", "test_yearly", "water_purveyor",
+    "customer_phone", "customer_email", "customer_address_line_1", "customer_address_line_2", "customer_city",
+    "customer_state", "customer_zip", "service_location_name", "service_location_phone", "service_location_email",
+    "service_location_address_line_1", "service_location_address_line_2", "service_location_city",
+    "service_location_state", "service_location_zip", "syncta_id", "containment", "install_date",
+    "last_notified_at", "notification_month",
+]
+
 
 def invoice_order() -> list[Column]:
     """Due date latest first (unreadable last), then invoice by code point."""
@@ -150,6 +162,42 @@ def display_columns(df: DataFrame, order: list[str]) -> DataFrame:
     return df.select([c for c in order if c in df.columns])
 
 
+def customer_name(name: Column) -> Column:
+    """A name as customers are told apart: white space evened out, lower case; accents count."""
+    return F.lower(F.trim(F.regexp_replace(name, r"(?U)\s+", " ")))
+
+
+def customer_calls(invoices: DataFrame, quotes: DataFrame, tests: DataFrame) -> DataFrame:
+    """Per customer of any worklist: open invoices, quotes and tests, and rows nobody has annotated."""
+    money, day = F.lit(None).cast("decimal(10,2)"), F.lit(None).cast("date")
+
+    def rows(master: DataFrame, kind: str, name: str, amount: Column, due: Column) -> DataFrame:
+        return master.select(
+            customer_name(F.col(name)).alias("customer"), F.lit(kind).alias("kind"), amount.alias("amount"),
+            due.alias("due"), uncontacted().alias("uncontacted"),
+        )
+
+    every = rows(invoices, "invoice", "customer_name", F.col("total_amount"), day)
+    every = every.unionByName(rows(quotes, "quote", "name", F.col("total_amount"), day))
+    every = every.unionByName(rows(tests, "test", "customer", money, F.col("next_test_due")))
+
+    def count(kind: str) -> Column:
+        return F.count_if(F.col("kind") == kind)
+
+    def total(kind: str) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("amount"))), F.lit(0)).cast("decimal(20,2)")
+
+    return every.where("customer <> ''").groupBy("customer").agg(
+        count("invoice").alias("invoices"),
+        total("invoice").alias("amount_due"),
+        count("quote").alias("quotes"),
+        total("quote").alias("amount_quoted"),
+        count("test").alias("tests"),
+        F.min("due").alias("next_test_due"),
+        F.count_if("uncontacted").alias("uncontacted"),
+    )
+
+
 def first_row_per_serial(master: DataFrame) -> DataFrame:
     """Each serial's first row in test worklist order, with its row count.
 

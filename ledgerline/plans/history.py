@@ -133,6 +133,12 @@ def late_files(routes: DataFrame) -> DataFrame:
     )
 
 
+def test_edit_outcomes_by_file(spark: SparkSession, tables: str) -> DataFrame:
+    """Every edit judged against the worklist as it stood when the edit arrived."""
+    ws = Workspace(spark, tables, "test_edit_outcomes_by_file")
+    return _union([rp.edits_in_time(build(ws, s), ws.table("worklist_edits"), ws.routed(s)) for s in SPECS])
+
+
 def replay_worklist_history(spark: SparkSession, tables: str) -> DataFrame:
     """All three masters rebuilt by replaying snapshots and edits in arrival order.
 

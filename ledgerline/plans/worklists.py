@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.amounts import format_amount
+from ledgerline.functions.dates import format_us_date
 from ledgerline.functions.text import key_text
 from ledgerline.operators import quality
 from ledgerline.operators import worklists as wl
 from ledgerline.operators.followup import proposed_action_date, quote_follow_up_date
 from ledgerline.operators.layout import conform_columns, repair_null_keys
+from ledgerline.operators.ordering import with_position
 from ledgerline.plans.workspace import Workspace
 from ledgerline.sources.csv_files import export_csv, read_csv_records
 from ledgerline.specs import INVOICES, QUOTES, TESTS
@@ -66,6 +68,22 @@ def test_worklist(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def full_test_list(spark: SparkSession, tables: str) -> DataFrame:
+    """All test columns in display order, dates formatted, rows in worklist order."""
+    ws = _ws(spark, tables, "full_test_list")
+    order = wl.test_order() + wl.tie_breakers(["customer", "note", "action_date"])
+    rows = with_position(ws.raw_master(TESTS), order)
+    dates = {c: format_us_date(c) for c in TESTS.names if TESTS.dtype(c) == "date"}
+    stored = ws.table("test_master").columns
+    return wl.display_columns(rows.withColumns(dates), ["position", *[c for c in wl.TEST_DISPLAY_ORDER if c in stored]])
+
+
+def customer_call_list(spark: SparkSession, tables: str) -> DataFrame:
+    """One row per customer with its open invoices, quotes and upcoming tests."""
+    ws = _ws(spark, tables, "customer_call_list")
+    return wl.customer_calls(*[ws.raw_master(s) for s in (INVOICES, QUOTES, TESTS)])
+
+
 def prefix_search(spark: SparkSession, tables: str, query: str = DEFAULT_SEARCH) -> DataFrame:
     """Rows of the three masters whose key starts with ``query`` (trimmed)."""
     ws = _ws(spark, tables, "prefix_search")
@@ -184,9 +202,11 @@ def upgrade_invoice_master(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def _export(ws: Workspace, spec, order, as_of: dt.date) -> DataFrame:
-    master = ws.raw_master(spec)
-    ordered = master.orderBy(*order)
+def _export(ws: Workspace, spec, order, as_of: dt.date, blank_as_null: bool = False) -> DataFrame:
+    ordered = ws.raw_master(spec).orderBy(*order)
+    if blank_as_null:
+        texts = [c for c in spec.names if spec.dtype(c) == "string"]
+        ordered = ordered.withColumns({c: F.nullif(F.col(c), F.lit("")) for c in texts})
     path = export_csv(ordered, ws.path("exports"), f"{spec.name}_{as_of.isoformat()}.csv")
     text_schema = ", ".join(f"`{c}` string" for c in spec.names)
     return read_csv_records(ws.spark, path, text_schema).withColumnRenamed("row_no", "position")
@@ -206,6 +226,13 @@ def export_quote_csv(spark: SparkSession, tables: str, as_of: dt.date = DEFAULT_
     return back.select("position", "quote", "name", "note", "action_date", "total_amount")
 
 
+def export_test_csv(spark: SparkSession, tables: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Write tests_<as_of>.csv in worklist order, blanks as empty fields; return it read back as text."""
+    order = wl.test_order() + wl.tie_breakers(["customer", "note", "action_date"])
+    back = _export(_ws(spark, tables, "export_test_csv"), TESTS, order, as_of, blank_as_null=True)
+    return back.select("position", *TESTS.names)
+
+
 def _sql():
     from ledgerline.plans import sqltext as q
 

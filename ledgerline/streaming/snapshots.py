@@ -14,6 +14,8 @@ twice.  An empty snapshot stops the stream.  Run one writer per master.
 
 from __future__ import annotations
 
+from itertools import takewhile
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,9 +43,10 @@ def apply_files(store: VersionedTable, staged: DataFrame, files: list, spec: Dat
     rows = staged.where(F.col("export_file").isin(list(local))).withColumn(
         "snapshot_order", order[F.col("export_file")]
     )
-    r = rp.build_replay(store.read(), rows, steps, spec)
+    full = list(takewhile(lambda s: s.staged_rows, steps))
     reports = []
-    if r.steps:
+    if full:
+        r = rp.build_replay(store.read(), rows, full, spec)
         counts = {c["snapshot_order"]: c.asDict() for c in rp.replay_counts(r).collect()}
         infos = {}
         for s in r.steps:
@@ -54,8 +57,8 @@ def apply_files(store: VersionedTable, staged: DataFrame, files: list, spec: Dat
             infos[s.order] = info
             reports.append(info)
         store.write_many(rp.replay_states(r), "ord", infos)
-    if len(r.steps) < len(steps):
-        empty = steps[len(r.steps)].file_name
+    if len(full) < len(steps):
+        empty = steps[len(full)].file_name
         raise EmptySnapshotError(f"{spec.name} snapshot {empty} has no rows; stream stopped")
     return reports
 
