@@ -108,25 +108,38 @@ def apply_edits(master: DataFrame, latest: DataFrame, spec: DatasetSpec) -> Data
 INVALID, NOT_FOUND, APPLIED, SUPERSEDED = "invalid", "not_found", "applied", "superseded"
 
 
-def edit_outcomes(edits: DataFrame, master: DataFrame, spec: DatasetSpec) -> DataFrame:
-    """Per distinct seq of the dataset: outcome and the master rows it matched."""
+def edit_outcomes(
+    edits: DataFrame, master: DataFrame, spec: DatasetSpec, earlier: DataFrame | None = None
+) -> DataFrame:
+    """Per distinct seq of the dataset: outcome and the master rows it matched.
+
+    ``earlier`` holds the winning edits of what arrived before; they too supersede.
+    Invalid edits take no part in the joins, where their NULL keys would meet in one task.
+    """
     distinct = edits.where(F.col("dataset") == spec.name).dropDuplicates(["seq"])
     keys = _edit_match_keys(spec)
     knames = [f"_k{i}" for i in range(len(keys))]
     rows = master.groupBy(*[m.alias(k) for m, k in zip(_master_match(spec), knames)]).agg(
         F.count("*").alias("_rows")
     )
-    winners = valid_edits(edits, spec).groupBy(*keys).agg(F.max("seq").alias("_win"))
-    tagged = distinct.select("seq", "dataset", is_valid(spec).alias("_valid"), *keys)
+    rivals = valid_edits(edits, spec).select("seq", *keys)
+    if earlier is not None:
+        rivals = rivals.unionByName(earlier.select("seq", *keys))
+    winners = rivals.groupBy(*knames).agg(F.max("seq").alias("_win"))
+    good = F.coalesce(is_valid(spec), F.lit(False))
+    tagged = distinct.where(good).select("seq", "dataset", *keys)
+    invalid = distinct.where(~good).select(
+        "seq", "dataset", F.lit(INVALID).alias("outcome"), F.lit(0).cast("bigint").alias("rows_matched")
+    )
     joined = tagged.join(rows, knames, "left").join(winners, knames, "left")
     outcome = (
-        F.when(~F.col("_valid"), F.lit(INVALID))
-        .when(F.col("_rows").isNull(), F.lit(NOT_FOUND))
+        F.when(F.col("_rows").isNull(), F.lit(NOT_FOUND))
         .when(F.col("seq") == F.col("_win"), F.lit(APPLIED))
         .otherwise(F.lit(SUPERSEDED))
     )
-    matched = F.when(F.col("_valid"), F.coalesce("_rows", F.lit(0))).otherwise(F.lit(0))
-    return joined.select("seq", "dataset", outcome.alias("outcome"), matched.cast("bigint").alias("rows_matched"))
+    matched = F.coalesce("_rows", F.lit(0)).cast("bigint")
+    found = joined.select("seq", "dataset", outcome.alias("outcome"), matched.alias("rows_matched"))
+    return found.unionByName(invalid)
 
 
 def edit_key_text(spec: DatasetSpec) -> F.Column:

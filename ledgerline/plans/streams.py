@@ -16,9 +16,9 @@ from ledgerline.streaming.sources import run_until_caught_up, stream_table
 
 def run_snapshot_stream(ws: Workspace, spec: DatasetSpec) -> VersionedTable:
     store = ws.store(spec)
-    exports = stream_table(ws.spark, ws.tables, EXPORT_TABLES[spec.name])
+    exports = stream_table(ws.spark, ws.tables, EXPORT_TABLES[spec.name], files_per_trigger=None)
     q = start_snapshot_stream(
-        exports, ws.routed(spec), spec, store, ws.path("checkpoints", f"snapshots_{spec.name}"),
+        exports, lambda: ws.routed(spec), spec, store, ws.path("checkpoints", f"snapshots_{spec.name}"),
         ws.path("reports", f"{spec.name}_stream_counts"),
     )
     run_until_caught_up(q)

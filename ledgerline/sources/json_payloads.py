@@ -1,7 +1,8 @@
 """Staging request bodies: JSON arrays of row objects, unpacked into rows.
 
-Each body is parsed once into a variant.  Elements that are objects become
-rows of ``(payload_id, element_pos, fields)``; scalar elements are skipped.
+Each element of a body is parsed into a variant of its own, so the size limit of a
+variant holds for one row object, never for a whole body.  Elements that are objects
+become rows of ``(payload_id, element_pos, fields)``; scalar elements are skipped.
 An empty body gives no rows; an invalid body, or one that is not an array,
 gives no rows and is reported as rejected.
 """
@@ -15,9 +16,7 @@ FIELDS_TYPE = "map<string,string>"
 
 
 def _parsed(payloads: DataFrame, body: str) -> DataFrame:
-    return payloads.withColumn("_blank", F.trim(F.col(body)) == "").withColumn(
-        "_v", F.try_parse_json(F.col(body))
-    ).withColumn("_items", F.try_variant_get("_v", "$", "array<variant>"))
+    return payloads.withColumn("_items", F.from_json(body, "array<variant>"))
 
 
 def payload_rows(payloads: DataFrame, id_col: str = "payload_id", body: str = "body") -> DataFrame:
@@ -33,8 +32,7 @@ def payload_rows(payloads: DataFrame, id_col: str = "payload_id", body: str = "b
 
 def rejected_payloads(payloads: DataFrame, id_col: str = "payload_id", body: str = "body") -> DataFrame:
     """Bodies that are neither empty nor a JSON array, with the reason."""
-    p = _parsed(payloads, body).where(F.col(body).isNotNull() & ~F.col("_blank"))
-    reason = F.when(F.col("_v").isNull(), F.lit("invalid_json")).when(
-        F.col("_items").isNull(), F.lit("not_an_array")
-    )
-    return p.select(F.col(id_col).alias("payload_id"), reason.alias("reason")).where(F.col("reason").isNotNull())
+    p = _parsed(payloads, body).where(F.col("_items").isNull() & (F.trim(F.col(body)) != ""))
+    valid = F.from_json(body, "map<string,variant>").isNotNull() | F.try_parse_json(F.col(body)).isNotNull()
+    reason = F.when(valid, "not_an_array").otherwise("invalid_json")
+    return p.select(F.col(id_col).alias("payload_id"), reason.alias("reason"))

@@ -5,7 +5,7 @@ a versioned table beside each master.  A micro-batch merges its edits into
 that state; only keys whose winner changed are applied to the latest master
 version.  Because a row's annotations depend only on the winning edit, the
 result does not depend on arrival order, batch boundaries or redelivery,
-and a replayed batch is recognised by its batch id.
+and a replayed batch is recognised by its checkpoint and batch id.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.text import collated
 from ledgerline.operators import edits as ops
 from ledgerline.specs import DatasetSpec
+from ledgerline.streaming.sources import batch_name
 
 STATE_COLUMNS = ["dataset", "record_key", "address", "location", "seq", "note", "action_date"]
 
@@ -39,25 +40,26 @@ def _same_winner(after: DataFrame, before: DataFrame):
     return reduce(lambda a, b: a & b, [after[c].eqNullSafe(before[c]) for c in STATE_COLUMNS])
 
 
-def edits_batch_writer(specs: list[DatasetSpec], masters: dict, states: dict, outcomes_path: str):
+def edits_batch_writer(specs: list[DatasetSpec], masters: dict, states: dict, outcomes_path: str, checkpoint: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
+        name = batch_name(batch.sparkSession, checkpoint, batch_id)
         try:
             for spec in specs:
                 master, state = masters[spec.name], states[spec.name]
-                if any(h.get("batch_id") == batch_id for h in state.history()):
+                if state.applied("batch", name):
                     continue
                 before = state.read() if state.latest_version() else None
                 current = master.read()
-                ops.edit_outcomes(batch, current, spec).write.mode("overwrite").parquet(
-                    f"{outcomes_path}/dataset={spec.name}/batch={batch_id}"
+                ops.edit_outcomes(batch, current, spec, before).write.mode("overwrite").parquet(
+                    f"{outcomes_path}/dataset={spec.name}/batch={name.replace('/', '-')}"
                 )
                 after = merge_winners(before, batch, spec).persist()
                 changed = after if before is None else after.join(before, _same_winner(after, before), "left_anti")
                 if not changed.isEmpty():
                     applied = ops.apply_edits(current, changed, spec)
-                    master.write(applied, {"batch_id": batch_id})
-                state.write(after, {"batch_id": batch_id})
+                    master.write(applied, {"batch": name})
+                state.write(after, {"batch": name})
                 after.unpersist()
         finally:
             batch.unpersist()
@@ -70,7 +72,7 @@ def start_edit_stream(edits: DataFrame, specs, masters: dict, states: dict, chec
     writer = (
         edits.writeStream.queryName("worklist_edits")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(edits_batch_writer(list(specs), masters, states, outcomes_path))
+        .foreachBatch(edits_batch_writer(list(specs), masters, states, outcomes_path, checkpoint))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from ledgerline.operators.requests import errors_by_route_hour, request_records
 from ledgerline.sources.store import VersionedTable
+from ledgerline.streaming.sources import batch_name
 
 KEY = ["hour_start", "route"]
 
@@ -27,15 +28,19 @@ def start_record_stream(requests: DataFrame, path: str, checkpoint: str, availab
     return writer.start(path)
 
 
-def counts_batch_writer(table: VersionedTable):
+def counts_batch_writer(table: VersionedTable, checkpoint: str):
     def write(updates: DataFrame, batch_id: int) -> None:
-        if any(h.get("batch_id") == batch_id for h in table.history()):
+        batch = batch_name(table.spark, checkpoint, batch_id)
+        if table.applied("batch", batch):
             return
-        if table.latest_version() == 0:
+        updates = updates.persist()  # read twice below, and the state behind it is costly
+        try:
             merged = updates
-        else:
-            merged = table.read().join(updates.select(*KEY), KEY, "left_anti").unionByName(updates)
-        table.write(merged, {"batch_id": batch_id})
+            if table.latest_version():
+                merged = table.read().join(updates.select(*KEY), KEY, "left_anti").unionByName(updates)
+            table.write(merged, {"batch": batch})
+        finally:
+            updates.unpersist()
 
     return write
 
@@ -46,7 +51,7 @@ def start_error_count_stream(requests: DataFrame, table: VersionedTable, checkpo
         errors_by_route_hour(request_records(requests)).writeStream.queryName("request_errors")
         .outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(counts_batch_writer(table))
+        .foreachBatch(counts_batch_writer(table, checkpoint))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

@@ -9,11 +9,14 @@ a batch of many files, such as a backlog after an outage, costs one job
 rather than one job per file.  Every file still gives its own master
 version recording the file name and its counts, so a replayed batch skips
 files already applied and a restart from the checkpoint never applies a file
-twice.  An empty snapshot stops the stream.  Run one writer per master.
+twice.  An empty snapshot stops the stream.  So does an export whose inbox row is
+missing, or of which more rows land after it was applied: neither is ever skipped.
+Run one writer per master.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import takewhile
 
 from pyspark.sql import DataFrame
@@ -22,10 +25,15 @@ from pyspark.sql import functions as F
 from ledgerline.operators import replay as rp
 from ledgerline.operators.staging import stage
 from ledgerline.operators.sync import COUNT_COLUMNS, EmptySnapshotError
+from ledgerline.sources.inbox import dataset_of
 from ledgerline.sources.store import VersionedTable
 from ledgerline.specs import DatasetSpec
 
 
+class IncompleteUploadError(RuntimeError):
+    """An export cannot be applied as one whole snapshot yet."""
+
+
 def apply_files(store: VersionedTable, staged: DataFrame, files: list, spec: DatasetSpec, batch_id: int) -> list[dict]:
     """Apply files in order to the latest master, one version per file.
 
@@ -53,6 +61,7 @@ def apply_files(store: VersionedTable, staged: DataFrame, files: list, spec: Dat
             f = files[s.order - 1]
             c = counts[s.order]
             info = dict(file_name=f["file_name"], snapshot_order=f["snapshot_order"], batch_id=batch_id,
+                        staged_rows=f["staged_rows"],
                         **{k: c[k] for k in COUNT_COLUMNS})
             infos[s.order] = info
             reports.append(info)
@@ -63,21 +72,33 @@ def apply_files(store: VersionedTable, staged: DataFrame, files: list, spec: Dat
     return reports
 
 
-def snapshot_batch_writer(store: VersionedTable, routed: DataFrame, spec: DatasetSpec, counts_path: str):
-    """The ``foreachBatch`` function applying each file of a batch in order."""
+def snapshot_batch_writer(
+    store: VersionedTable, routed: Callable[[], DataFrame], spec: DatasetSpec, counts_path: str
+):
+    """The ``foreachBatch`` function applying each file of a batch in order.
+
+    ``routed`` reads the inbox anew, so that files received since the start are known.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         staged = stage(batch, spec).persist()
         try:
             sizes = staged.groupBy(F.col("export_file").alias("file_name")).agg(F.count("*").alias("staged_rows"))
+            names = batch.select(F.col("export_file").alias("file_name")).distinct()
+            names = names.where(dataset_of(F.col("file_name")) == spec.name)
             files = (
-                batch.select(F.col("export_file").alias("file_name")).distinct()
-                .join(routed, "file_name")
+                names.join(routed(), "file_name", "left")
                 .join(sizes, "file_name", "left")
                 .orderBy("snapshot_order", "file_name")
                 .collect()
             )
-            done = {h.get("file_name") for h in store.history()}
+            unlisted = [f["file_name"] for f in files if f["snapshot_order"] is None]
+            if unlisted:
+                raise IncompleteUploadError(f"not in the inbox yet: {unlisted}")
+            done = {h.get("file_name"): h.get("staged_rows") for h in store.history()}
+            for f in files:
+                if done.get(f["file_name"]) not in (None, f["staged_rows"]):
+                    raise IncompleteUploadError(f"more rows of {f['file_name']} landed after it was applied")
             todo = [f for f in files if f["file_name"] not in done]
             reports = apply_files(store, staged, todo, spec, batch_id) if todo else []
             if reports:
@@ -89,7 +110,7 @@ def snapshot_batch_writer(store: VersionedTable, routed: DataFrame, spec: Datase
 
 
 def start_snapshot_stream(
-    exports: DataFrame, routed: DataFrame, spec: DatasetSpec, store: VersionedTable, checkpoint: str,
+    exports: DataFrame, routed: Callable[[], DataFrame], spec: DatasetSpec, store: VersionedTable, checkpoint: str,
     counts_path: str, available_now: bool = True,
 ):
     """Start the stream of export rows into ``store``; returns the query."""

@@ -2,22 +2,31 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerline.sources import fs
+
 
-def stream_table(spark: SparkSession, folder: str, name: str, files_per_trigger: int = 1) -> DataFrame:
-    """Stream the parquet files named ``<name>.parquet*`` that land in ``folder``.
+def stream_table(spark: SparkSession, folder: str, name: str, files_per_trigger: int | None = 1) -> DataFrame:
+    """Stream the table ``name`` as its parquet files land.
 
-    Each landed file must hold whole exports (all rows of a snapshot file).
+    The table is either a folder ``<name>.parquet`` of part files or files named
+    ``<name>.parquet*`` in ``folder``.  With ``files_per_trigger`` None each batch takes
+    all that has landed.
     """
-    glob = f"{name}.parquet*"
-    schema = spark.read.option("pathGlobFilter", glob).parquet(folder).schema
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", glob)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(folder)
-    )
+    table = f"{folder.rstrip('/')}/{name}.parquet"
+    path, options = (table, {}) if fs.is_folder(spark, table) else (folder, {"pathGlobFilter": f"{name}.parquet*"})
+    schema = spark.read.options(**options).parquet(path).schema
+    if files_per_trigger is not None:
+        options = options | {"maxFilesPerTrigger": str(files_per_trigger)}
+    return spark.readStream.schema(schema).options(**options).parquet(path)
+
+
+def batch_name(spark: SparkSession, checkpoint: str, batch_id: int) -> str:
+    """A name for a micro-batch that no batch of another checkpoint has."""
+    return f"{json.loads(fs.read_text(spark, f'{checkpoint}/metadata'))['id']}/{batch_id}"
 
 
 def run_until_caught_up(query) -> None:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerline.operators import edits as edit_ops
 from ledgerline.operators.requests import errors_by_route_hour, request_records
 from ledgerline.plans.workspace import Workspace
+from ledgerline.operators.staging import stage
 from ledgerline.specs import INVOICES, QUOTES, TESTS
 from ledgerline.sources.store import VersionedTable
 from ledgerline.streaming import edits as edit_stream
@@ -37,7 +38,7 @@ def test_snapshot_stream_equals_file_by_file_sync_and_survives_restart(spark, sm
     checkpoint = ws.path("checkpoint")
 
     def run():
-        q = start_snapshot_stream(stream_table(spark, str(tmp_path), "exports"), ws.routed(spec), spec, store,
+        q = start_snapshot_stream(stream_table(spark, str(tmp_path), "exports"), lambda: ws.routed(spec), spec, store,
                                   checkpoint, ws.path("counts"))
         run_until_caught_up(q)
 
@@ -117,3 +118,54 @@ def test_request_streams_equal_batch(spark, small, tmp_path):
     run_until_caught_up(q)
     batch = errors_by_route_hour(request_records(log))
     assert table.read().exceptAll(batch).isEmpty() and batch.exceptAll(table.read()).isEmpty()
+
+
+def test_tables_of_many_part_files_sync_whole_exports(spark, small, tmp_path):
+    ws = Workspace(spark, small, "test_parts")
+    name = "quote_exports"
+    ws.exports(QUOTES).repartition(5).write.parquet(f"{tmp_path}/{name}.parquet")  # every export is split
+    store = ws.store(QUOTES)
+
+    def run(files_per_trigger):
+        exports = stream_table(spark, str(tmp_path), name, files_per_trigger)
+        run_until_caught_up(start_snapshot_stream(exports, lambda: ws.routed(QUOTES), QUOTES, store,
+                                                  ws.path("ck"), ws.path("counts")))
+
+    run(None)
+    assert len(store.versions()) == ws.routed(QUOTES).count()
+    last = ws.exports(QUOTES).where(F.col("export_file") == ws.latest_file(QUOTES))
+    keys = stage(last, QUOTES).select("quote").distinct()
+    assert {r[0] for r in store.read().select("quote").collect()} == {r[0] for r in keys.collect()}
+
+    # A part that lands late is reported, not lost.
+    last.limit(3).write.mode("append").parquet(f"{tmp_path}/{name}.parquet")
+    with pytest.raises(Exception, match="landed after it was applied"):
+        run(None)
+
+
+def test_edits_of_earlier_batches_supersede_and_a_new_checkpoint_loses_nothing(spark, small, tmp_path):
+    ws = Workspace(spark, small, "test_edit_batches")
+    master = ws.raw_master(INVOICES)
+    key = master.first()["invoice"]
+    schema = ws.table("worklist_edits").schema
+    masters = {INVOICES.name: VersionedTable(spark, ws.path("m"), master)}
+    states = {INVOICES.name: VersionedTable(spark, ws.path("s"))}
+
+    def send(seq, note, checkpoint):
+        # Made-up edits of one invoice.
+        row = dict(seq=seq, dataset="invoices", record_key=key, note=note)
+        folder = tmp_path / str(checkpoint)
+        spark.createDataFrame([tuple(row.get(c) for c in schema.names)], schema).write.mode("append").parquet(
+            f"{folder}/worklist_edits.parquet")
+        q = edit_stream.start_edit_stream(stream_table(spark, str(folder), "worklist_edits"), [INVOICES], masters,
+                                          states, ws.path("ck", str(checkpoint)), ws.path("outcomes"))
+        run_until_caught_up(q)
+        return {r[0] for r in masters["invoices"].read().where(F.col("invoice") == key).select("note").collect()}
+
+    assert send(10, "later", 1) == {"later"}
+    assert send(5, "earlier", 1) == {"later"}
+    outcomes = spark.read.parquet(ws.path("outcomes"))
+    assert {(r.seq, r.outcome) for r in outcomes.collect()} == {(10, "applied"), (5, "superseded")}
+    versions = masters["invoices"].versions()
+    assert send(10, "later", 1) == {"later"} and masters["invoices"].versions() == versions
+    assert send(11, "newest", 2) == {"newest"}
