@@ -2,8 +2,8 @@
 
 Writing is parallel: Spark writes the sorted rows as ordered part files,
 which are then joined into the one dated file staff download, behind a
-header line.  Where the file system supports ``concat`` (HDFS) the join is a
-metadata operation; elsewhere the bytes are copied by the Hadoop client.
+header line.  Where the file system can join files itself (HDFS), no bytes move;
+elsewhere the Hadoop client copies them.
 """
 
 from __future__ import annotations
@@ -79,24 +79,18 @@ def export_csv(df: DataFrame, folder: str, file_name: str, quote_all: bool = Fal
 
 
 def _join_parts(spark: SparkSession, parts: str, target: str, header: str) -> None:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    Path = jvm.org.apache.hadoop.fs.Path
-    tgt = Path(target)
-    fsys = tgt.getFileSystem(conf)
-    names = [n for n in fs.list_names(spark, parts) if n.startswith("part-")]
-    out = fsys.create(tgt, False)
-    try:
-        out.write(bytearray(header.encode("utf-8")))
-        for n in names:
-            stream = fsys.open(Path(f"{parts}/{n}"))
-            try:
-                jvm.org.apache.hadoop.io.IOUtils.copyBytes(stream, out, conf, False)
-            finally:
-                stream.close()
-    finally:
-        out.close()
-    fsys.delete(Path(parts), True)
+    """Join the header and the part files, in order, into the new file ``target``."""
+    first = f"{parts}/header"
+    fs.write_text(spark, first, header)
+    names = [f"{parts}/{n}" for n in fs.list_names(spark, parts) if n.startswith("part-")]
+    if fs.exists(spark, target):
+        raise FileExistsError(target)
+    if fs.concat(spark, first, names):
+        if not fs.rename(spark, first, target):
+            raise OSError(f"cannot rename {first} to {target}")
+    else:
+        fs.copy_joined(spark, [first, *names], target)
+    fs.delete(spark, parts)
 
 
 def read_csv_records(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import UnsupportedOperationException
 from pyspark.sql import SparkSession
 
 
@@ -55,6 +56,41 @@ def rename(spark: SparkSession, src: str, dst: str) -> bool:
     return bool(fs.rename(p, jvm.org.apache.hadoop.fs.Path(dst)))
 
 
+def concat(spark: SparkSession, target: str, sources: list[str]) -> bool:
+    """Append files of the same folder to ``target`` without copying; False where the file system cannot."""
+    fs, p = _fs(spark, target)
+    jvm = spark.sparkContext._jvm
+    paths = [jvm.org.apache.hadoop.fs.Path(s) for s in sources]
+    paths = [s for s in paths if fs.getFileStatus(s).getLen() > 0]  # empty files are refused
+    if not paths:
+        return True
+    array = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Path, len(paths))
+    for i, s in enumerate(paths):
+        array[i] = s
+    try:
+        fs.concat(p, array)
+    except UnsupportedOperationException:
+        return False
+    return True
+
+
+def copy_joined(spark: SparkSession, sources: list[str], target: str) -> None:
+    """Copy files one after another into the new file ``target``."""
+    fs, p = _fs(spark, target)
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    out = fs.create(p, False)
+    try:
+        for source in sources:
+            stream = fs.open(jvm.org.apache.hadoop.fs.Path(source))
+            try:
+                jvm.org.apache.hadoop.io.IOUtils.copyBytes(stream, out, conf, False)
+            finally:
+                stream.close()
+    finally:
+        out.close()
+
+
 def delete(spark: SparkSession, path: str) -> None:
     """Delete a folder this library created in the same run."""
     f, p = _fs(spark, path)

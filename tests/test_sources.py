@@ -1,11 +1,15 @@
 """File sources: workbooks, CSV folders and JSON request bodies."""
 
+import datetime as dt
 import io
 import zipfile
+from decimal import Decimal
+
+import pytest
 
 from ledgerline.sources.csv_files import read_csv_records
 from ledgerline.sources.json_payloads import payload_rows, rejected_payloads
-from ledgerline.sources.workbooks import decode_workbook, read_workbooks, workbook_bytes
+from ledgerline.sources.workbooks import Number, decode_workbook, number_text, read_workbooks, workbook_bytes
 
 # Made-up cell text for the tests: markup, quotes, outer spaces, line breaks,
 # accents, a control character and text that looks like an escape.
@@ -27,6 +31,38 @@ def test_workbook_round_trip_of_odd_text(spark, tmp_path):
     assert got == expected
 
 
+def test_number_and_date_cells_in_three_ways(spark, tmp_path):
+    rows = [
+        [dt.date(2026, 3, 8), Decimal("1234.50"), "0012.50"],
+        [None, None, None],
+        [dt.date(1900, 3, 1), Decimal("-100.00"), "03/08/2026"],
+        ["soon", Decimal("0.05"), ""],
+    ]
+    (tmp_path / "typed.xlsx").write_bytes(workbook_bytes(["due", "total", "note"], rows))
+    modes = {"raw": "raw", "displayed": "displayed", "preview": "preview"}
+    got = {r.row_no: (r.raw, r.displayed, r.preview) for r in read_workbooks(spark, str(tmp_path), modes=modes).collect()}
+    assert got == {
+        1: (
+            {"due": "46089", "total": "1234.5", "note": "0012.50"},
+            {"due": "03/08/2026", "total": "1234.50", "note": "0012.50"},
+            {"due": "03-08-2026", "total": "1234.50", "note": "0012.50"},
+        ),
+        3: (
+            {"due": "61", "total": "-100", "note": "03/08/2026"},
+            {"due": "03/01/1900", "total": "-100.00", "note": "03/08/2026"},
+            {"due": "03-01-1900", "total": "-100.00", "note": "03/08/2026"},
+        ),
+        4: ({"due": "soon", "total": "0.05"},) + ({"due": "soon", "total": "0.05"},) * 2,
+    }
+
+
+@pytest.mark.parametrize(
+    "stored, text", [("0.10000000000000001", "0.1"), ("12.500000000000000", "12.5"), ("1E3", "1000"), ("-0.50", "-0.5")]
+)
+def test_plain_numbers_lose_only_trailing_zeros(stored, text):
+    assert number_text(Number(stored), "displayed") == text
+
+
 def _part(xml: str) -> str:
     return '<?xml version="1.0" encoding="UTF-8"?>' + xml
 
