@@ -3,7 +3,7 @@
 Strong matches (an assignment to a secret's name, an access key identifier, a
 long hexadecimal run) are always reported.  Account names, unlabelled keys and
 endpoints are too common to report alone.  They are joined by their intervals:
-parts that start within ``reach`` characters of the one before belong to one
+parts that start within ``reach`` characters of the end of those before belong to one
 scope, and a scope reports its weak parts only if it holds both an identifier
 and a secret.
 
@@ -40,11 +40,11 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.element_at(F.transform(F.array(value), use), 1)
 
 
-def running_sum(values: Column, block: int = 256) -> Column:
-    """Running sums of a non-empty array of integers, by blocks to stay near linear."""
+def running(values: Column, merge: Callable[[Column, Column], Column], block: int = 256) -> Column:
+    """An array of integers merged from 0 up to each place, by blocks to stay near linear."""
 
     def total(part: Column) -> Column:
-        return F.aggregate(part, F.lit(0), lambda a, x: a + x)
+        return F.aggregate(part, F.lit(0), merge)
 
     def within(blocks: Column) -> Column:
         def of_block(b: Column, i: Column, totals: Column) -> Column:
@@ -63,6 +63,10 @@ def running_sum(values: Column, block: int = 256) -> Column:
     return let(values, lambda v: let(cut(v), within))
 
 
+def running_sum(values: Column) -> Column:
+    return running(values, lambda a, x: a + x)
+
+
 def located(text: Column, kind: int) -> Column:
     """The spans of one kind in a text: code points, end exclusive."""
     name, pattern, _ = KINDS[kind]
@@ -89,11 +93,16 @@ def linked(parts: Column, reach: int) -> Column:
     """Strong parts, and the weak ones of scopes that hold an identifier and a secret."""
     letters = F.array(*[F.lit(letter) for _, _, letter in KINDS])
 
-    def letter(p: Column, i: Column) -> Column:
-        apart = (i > 0) & (p["start"] - F.get(parts, i - 1)["start"] > reach)
-        return F.concat(F.when(apart, "|").otherwise(""), F.get(letters, p["kind"]))
+    def lettered(ends: Column) -> Column:
+        def letter(p: Column, i: Column) -> Column:
+            apart = (i > 0) & (p["start"] - F.get(ends, i - 1) > reach)
+            return F.concat(F.when(apart, "|").otherwise(""), F.get(letters, p["kind"]))
+
+        return F.transform(parts, letter)
 
-    scopes = F.split(F.array_join(F.transform(parts, letter), ""), r"\|")
+    # A long part may reach beyond later ones, so the furthest end so far counts.
+    furthest = running(F.transform(parts, lambda p: p["end"]), lambda a, x: F.greatest(a, x))
+    scopes = F.split(F.array_join(let(furthest, lettered), ""), r"\|")
     marks = F.transform(scopes, lambda s: F.when(s.rlike("[Ii]") & s.rlike("[Ss]"), F.upper(s)).otherwise(s))
     return let(
         F.split(F.array_join(marks, ""), ""),

@@ -32,6 +32,16 @@ def test_secret_spans(spark):
     assert rows.where("doc_id = 3").select(clean).first()[0] == "[SECRET] AKIASHORT"
 
 
+def test_long_secret_beside_its_identifier(spark):
+    # Made-up credentials.
+    key = "Zx9" + "aB3" * 99
+    texts = [f"{key}\nuser=deploy", f"{key} {'- ' * 101}user=deploy", f"http://h.example/{'a-' * 150}?k={key[:30]}&b={'-' * 190} user=deploy"]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {r[0]: r[1] for r in secrets.scan_secrets(rows).select("doc_id", secrets.span_list(F.col("secrets"))).collect()}
+    assert found[0] == "key:0:300,identifier:301:312" and found[1] == ""
+    assert [s.split(":")[0] for s in found[2].split(",")] == ["endpoint", "key", "identifier"]
+
+
 def test_running_sum_over_blocks(spark):
     values = list(range(1, 1500))
     got = spark.createDataFrame([(values,)], "v array<int>").select(secrets.running_sum(F.col("v"))).first()[0]
