@@ -1,7 +1,7 @@
 """Mixing sources to target weights by Pfair scheduling.
 
-Each source's documents are dealt by a hash into blocks of about equal size.  With target
-weight w, block j of a source is released at slot floor(j / w) and due at slot
+Each source's documents are put in an order of hashes and cut into blocks of equal
+size; a document belongs to the block in which it starts.  With target weight w, block j of a source is released at slot floor(j / w) and due at slot
 ceil((j + 1) / w).  Taking the released block with the earliest deadline keeps
 every source less than one block from its target at every slot.  Weights are
 shares of a fixed period, so the schedule of one period, which is small, gives the
@@ -12,9 +12,14 @@ from __future__ import annotations
 
 from heapq import heappop, heappush
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from .storage import stored
+
+#: Parts of a source, by ranges of hashes, for each of its blocks.
+PARTS = 4
+
 
 def shares(weights: dict[str, float], period: int) -> dict[str, int]:
     """Whole shares of ``period`` nearest to the weights, at least one each."""
@@ -46,6 +51,19 @@ def schedule(share: dict[str, int]) -> dict[str, list[int]]:
     return slots
 
 
+def _cuts(rows: DataFrame, block: int) -> DataFrame:
+    """Per source and part, the blocks that its rows start in, each with its first place there."""
+    within = Window.partitionBy("key", "part").orderBy("place").rangeBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("key").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    sums = rows.groupBy("key", "part").agg(F.sum("size").alias("sum"))
+    sums = sums.select("key", "part", F.coalesce(F.sum("sum").over(earlier), F.lit(0)).alias("before"))
+    starts = rows.withColumn("within", F.coalesce(F.sum("size").over(within), F.lit(0)))
+    number = F.expr(f"(before + within) div {block}")
+    firsts = starts.join(F.broadcast(sums), ["key", "part"]).groupBy("key", "part", number.alias("number"))
+    cut = F.struct("place", "number")
+    return firsts.agg(F.min("place").alias("place")).groupBy("key", "part").agg(F.collect_list(cut).alias("cuts"))
+
+
 def mix_sources(
     docs: DataFrame,
     size: Column | None = None,
@@ -57,18 +75,20 @@ def mix_sources(
     Returns ``row`` (all columns of ``docs``), ``block`` (the number within its
     source), ``slot``, and ``place`` (an order within the block).  Reading by ``slot,
     place`` gives the mixture.  ``size`` is a row's share of a block, by default its
-    text's characters, at least 1; blocks hold about ``block`` of it.  ``weights`` are
+    text's characters, at least 1; a block ends where the source's running size
+    reaches a multiple of ``block``.  ``weights`` are
     by source; sources that it leaves out get its smallest weight.  By default a
     source weighs as the square root of its size.  Every row appears once: when a
     source ends, the others go on in proportion.  Rows without a source form a source
     of their own.
 
-    A row's slot follows from its own hash and its source's size alone, so nothing is
-    shuffled and no source has to fit in one task.
+    Only hashes and sizes are shuffled, in parts of less than a block, to find the hash
+    at which each block begins.  Whole rows stay where they are, and no source has to
+    fit in one task.  Rows of equal id and text start in the same block.
     """
     size = F.greatest(F.coalesce(F.length("text") if size is None else size, F.lit(1)), F.lit(1)).cast("long")
     key = F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))
-    hashed = F.pmod(F.xxhash64("doc_id", size), F.lit(1 << 31))
+    hashed = F.shiftrightunsigned(F.xxhash64("doc_id", size, *[c for c in docs.columns if c == "text"]), 1)
     rows = docs.select(F.struct("*").alias("row"), size.alias("size"), key.alias("key"), hashed.alias("place"))
     sizes = {r["key"]: r["size"] for r in rows.groupBy("key").agg(F.sum("size").alias("size")).collect()}
 
@@ -76,11 +96,14 @@ def mix_sources(
     target = {k: given.get(k, min(given.values())) if given else n**0.5 for k, n in sizes.items()}
     share = shares(target, max(1000, 20 * len(target)))
     period = sum(share.values())
-    plans = [(source, -(-sizes[source] // block), slots) for source, slots in schedule(share).items()]
-    plans = docs.sparkSession.createDataFrame(plans, "key string, blocks long, slots array<int>")
+    plans = [(source, PARTS * -(-sizes[source] // block), slots) for source, slots in schedule(share).items()]
+    plans = docs.sparkSession.createDataFrame(plans, "key string, parts long, slots array<int>")
+    part = F.shiftright(F.shiftright("place", 32) * F.col("parts"), 31)
+    rows = rows.join(F.broadcast(plans), "key").withColumn("part", part)  # one plan per source
 
-    number = F.shiftright(F.col("place") * F.col("blocks"), 31)
+    cuts = _cuts(stored(rows.select("key", "part", "place", "size"), "mixing"), block)
+    begun = F.filter("cuts", lambda c: c["place"] <= F.col("place"))
+    placed = rows.join(F.broadcast(cuts), ["key", "part"]).withColumn("number", F.array_max(begun)["number"])
     count = F.size("slots")
     slot = F.floor(F.col("number") / count) * period + F.get("slots", (F.col("number") % count).cast("int"))
-    placed = rows.join(F.broadcast(plans), "key").withColumn("number", number)  # one plan per source
     return placed.select("row", F.col("number").alias("block"), slot.alias("slot"), "place")

@@ -167,6 +167,18 @@ def test_mixture_keeps_every_row(odd_docs, no_docs):
     assert mixing.mix_sources(no_docs).count() == 0
 
 
+def test_blocks_are_cut_at_running_sizes(spark):
+    rng = random.Random(6)
+    rows = [(i, "ab"[i % 3 == 0], min(int(rng.paretovariate(1.1) * 20), 5000)) for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, size long")
+    mixed = mixing.mix_sources(docs, size=F.col("size"), block=5000).select("row.*", "block", "place").collect()
+    assert len(mixed) == 3000
+    for source in "ab":
+        own = sorted((r["place"], r["size"], r["block"]) for r in mixed if r["source"] == source)
+        starts = np.cumsum([0] + [size for _, size, _ in own])[:-1]
+        assert [block for _, _, block in own] == (starts // 5000).tolist()
+
+
 def test_packing_is_gapless_and_whole(odd_docs, no_docs):
     rows = packing.pack(odd_docs, rank_file(), capacity=64).collect()
     bins = {}
