@@ -52,8 +52,8 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFram
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Pack the documents into sequences of 2048 tokens."""
-    return packing.pack(docs, rank_file(), capacity=2048)
+    """Pack the documents into sequences of 2048 tokens, numbered in the order of the mixture."""
+    return packing.pack(docs, rank_file(), capacity=2048, keep_order=True)
 
 
 STAGES = [

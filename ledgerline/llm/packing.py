@@ -47,8 +47,9 @@ def cut(total: int, capacity: int) -> list[tuple[int, int]]:
 
 
 def tokenized_pieces(docs: DataFrame, ranks: bytes, capacity: int) -> DataFrame:
-    """Per piece: doc_id, piece, start, length, ids_crc32, and its task and number there among its length."""
-    schema = T.StructType([docs.schema["doc_id"]])
+    """Per piece: all columns of ``docs`` but text, piece, start, length, ids_crc32, and its task and number there among its length."""
+    kept = [c for c in docs.columns if c != "text"]
+    schema = T.StructType([docs.schema[c] for c in kept])
     for name in ("piece integer", "start long", "length long", "ids_crc32 long", "task integer", "number long"):
         schema = schema.add(*name.split())
 
@@ -66,9 +67,10 @@ def tokenized_pieces(docs: DataFrame, ranks: bytes, capacity: int) -> DataFrame:
                     of.append(i)
             table = np.array(rows, np.int64).reshape(-1, 6).T
             columns = [pa.array(c).cast(pa.int32() if i in (0, 4) else pa.int64()) for i, c in enumerate(table)]
-            yield pa.record_batch([batch["doc_id"].take(pa.array(of, pa.int64())), *columns], schema.names)
+            own = pa.array(of, pa.int64())
+            yield pa.record_batch([*[batch[c].take(own) for c in kept], *columns], schema.names)
 
-    return docs.select("doc_id", "text").mapInArrow(pieces, schema)
+    return docs.mapInArrow(pieces, schema)
 
 
 def fullest(counts: dict[int, int], room: int) -> Counter:
@@ -112,14 +114,35 @@ def plan_bins(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int
     return runs
 
 
-def pack(docs: DataFrame, ranks: bytes, capacity: int = 2048) -> DataFrame:
+def in_order(placed: DataFrame) -> DataFrame:
+    """``placed`` with its sequences numbered anew by the ``file`` and ``row`` of their first, longest piece."""
+    leads = placed.where("offset = 0").select("sequence_id", "file", "row", "piece")
+    before, files = 0, []
+    for r in sorted(leads.groupBy("file").count().collect(), key=lambda r: r["file"]):
+        files.append((r["file"], before))
+        before += r["count"]
+    files = placed.sparkSession.createDataFrame(files, "file string, before long")
+    rank = F.row_number().over(Window.partitionBy("file").orderBy("row", "piece"))
+    leads = leads.withColumn("rank", rank).join(F.broadcast(files), "file")  # one row per file
+    leads = leads.select("sequence_id", (F.col("before") + F.col("rank") - 1).alias("new_id"))
+    return placed.join(leads, "sequence_id").withColumn("sequence_id", F.col("new_id"))
+
+
+def pack(docs: DataFrame, ranks: bytes, capacity: int = 2048, keep_order: bool = False) -> DataFrame:
     """Place every document, ended by id 0, in sequences of at most ``capacity`` ids.
 
     Returns one row per piece: ``doc_id, piece, start, length, ids_crc32,
     sequence_id, offset``.  Only documents longer than ``capacity`` are cut.  A null
     text counts as empty and packs as the single id 0.  Repeated rows are packed each.
+
+    With ``keep_order``, ``docs`` has to be read from files, and the sequences are
+    numbered in the order in which their longest pieces stand there, by file name and
+    row.  Shorter pieces fill up sequences wherever they fit.
     """
-    pieces = stored(tokenized_pieces(docs, ranks, capacity), "packing")
+    columns = [F.col("doc_id"), F.col("text")]
+    if keep_order:
+        columns += [F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")]
+    pieces = stored(tokenized_pieces(docs.select(*columns), ranks, capacity), "packing")
     by_task = stored(pieces.groupBy("length", "task").agg(F.count("*").alias("n")), "packing")
     counts = {r["length"]: r["n"] for r in by_task.groupBy("length").agg(F.sum("n").alias("n")).collect()}
     runs = np.array(sorted(plan_bins(counts, capacity)), np.int64).reshape(-1, 5).T
@@ -128,6 +151,9 @@ def pack(docs: DataFrame, ranks: bytes, capacity: int = 2048) -> DataFrame:
     before = by_task.select("length", "task", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
     numbered = pieces.join(before, ["length", "task"]).withColumn("number", F.col("number") + F.col("before"))
 
+    result = ["doc_id", "piece", "start", "length", "ids_crc32"]
+    carried = result + ["file", "row"] * keep_order
+
     def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lengths, firsts, copies, bins, offsets = runs
         keys = lengths << 48 | firsts
@@ -135,11 +161,12 @@ def pack(docs: DataFrame, ranks: bytes, capacity: int = 2048) -> DataFrame:
             length, number = batch["length"].to_numpy(), batch["number"].to_numpy()
             run = np.searchsorted(keys, length << 48 | number, side="right") - 1
             bin_, place = np.divmod(number - firsts[run], copies[run])
-            columns = [batch[c] for c in ("doc_id", "piece", "start", "length", "ids_crc32")]
+            columns = [batch[c] for c in carried]
             yield pa.record_batch(
                 [*columns, pa.array(bins[run] + bin_), pa.array(offsets[run] + place * length)], schema.names
             )
 
-    schema = T.StructType([pieces.schema[c] for c in ("doc_id", "piece", "start", "length", "ids_crc32")])
+    schema = T.StructType([pieces.schema[c] for c in carried])
     schema = schema.add("sequence_id", "long").add("offset", "long")
-    return numbered.mapInArrow(placed, schema)
+    found = numbered.mapInArrow(placed, schema)
+    return in_order(stored(found, "packing")).select(*result, "sequence_id", "offset") if keep_order else found

@@ -194,6 +194,19 @@ def test_packing_is_gapless_and_whole(odd_docs, no_docs):
     assert packing.pack(no_docs, rank_file()).count() == 0
 
 
+def test_sequences_follow_the_order_of_the_documents(spark, tmp_path):
+    import corpus_pipeline
+
+    rng = random.Random(7)
+    texts = [" a" * rng.randint(1100, 5000) for _ in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    docs.repartitionByRange(3, "doc_id").sortWithinPartitions("doc_id").write.parquet(f"{tmp_path}/docs")
+    rows = corpus_pipeline.packed(spark, spark.read.parquet(f"{tmp_path}/docs"), "").collect()
+    leads = [(r["doc_id"], r["piece"]) for r in sorted(rows, key=lambda r: r["sequence_id"]) if r["offset"] == 0]
+    assert leads == sorted(leads) and {r["sequence_id"] for r in rows} == set(range(len(leads)))
+    assert {r["doc_id"] for r in rows} == set(range(60))
+
+
 def test_fingerprints(spark, odd_docs, no_docs):
     base = [f"w{i}" for i in range(300)]
     texts = [" ".join(random.Random(i // 2).sample(base, 40)) for i in range(400)]  # each text twice
