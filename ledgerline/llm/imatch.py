@@ -1,7 +1,9 @@
 """I-Match fingerprints: hashes of a text's terms of middling frequency.
 
 Terms that very many or very few documents hold are left out.  From the others, the
-lexicon, ``len(PART_SIZES)`` parts without common terms are drawn at random.  A
+lexicon, ``len(PART_SIZES)`` parts without common terms are drawn at random.  Where
+a text's terms are hardly in the lexicon, as in a large group of near copies, which
+makes its own terms common, or in a very short text, the parts are taken of all its terms.  A
 fingerprint has one hash of the sorted distinct terms for each part that the text
 has terms of.  Parts differ in size, so that short and long texts both have some
 parts with few terms.  Two texts are as alike as the share of equal hashes among
@@ -23,6 +25,8 @@ from .secrets import let
 BUCKET_BITS = 18
 #: How many in 4096 terms of the lexicon each part holds.
 PART_SIZES = [64] * 22 + [8] * 21 + [1] * 21
+#: Of a text's terms in the parts, one in so many has to be in the lexicon for it to be used.
+LEAST_LISTED = 8
 PART_OF = np.repeat(np.arange(len(PART_SIZES)), PART_SIZES)
 
 
@@ -56,6 +60,8 @@ def lexicon(docs: DataFrame, rarest: float = 0.0005, commonest: float = 0.05) ->
 def fingerprint(text: Column, words: np.ndarray) -> Column:
     """The hashes of the parts, as two digits for the part and eight for its terms, joined by commas.
 
+    Texts with fewer than one in ``LEAST_LISTED`` terms in the lexicon use all their
+    terms.  A share decides, so one odd word does not part a near copy from its group.
     A text without any term in the parts has the hash of its whole text under part
     ``--``, so it matches equal texts only.  A null text counts as empty.
     """
@@ -70,7 +76,13 @@ def fingerprint(text: Column, words: np.ndarray) -> Column:
     def listed(term: Column) -> Column:
         at = bucket(term)
         word = F.get(bits, F.shiftrightunsigned(at, 6).cast("int"))
-        return (draw(term) < sum(PART_SIZES)) & (F.getbit(word, at.bitwiseAND(F.lit(63)).cast("int")) == 1)
+        return F.getbit(word, at.bitwiseAND(F.lit(63)).cast("int")) == 1
+
+    def used(drawn: Column) -> Column:
+        return let(
+            F.filter(drawn, listed),
+            lambda known: F.when(F.size(known) * LEAST_LISTED >= F.size(drawn), known).otherwise(drawn),
+        )
 
     def with_part(term: Column) -> Column:  # so that sorting brings the terms of a part together
         return F.shiftleft(part(term), 56).bitwiseOR(term.bitwiseAND(F.lit((1 << 56) - 1)))
@@ -94,8 +106,8 @@ def fingerprint(text: Column, words: np.ndarray) -> Column:
         whole = F.concat(F.lit("--"), digits(F.xxhash64(F.coalesce(text, F.lit("")))))
         return F.when(F.size(known) > 0, joined).otherwise(whole)
 
-    known = F.transform(F.filter(terms(text), listed), with_part)
-    return let(F.array_sort(F.array_distinct(known)), hashes)
+    drawn = F.array_distinct(F.filter(terms(text), lambda t: draw(t) < sum(PART_SIZES)))
+    return let(F.array_sort(F.transform(let(drawn, used), with_part)), hashes)
 
 
 def likeness(a: Column, b: Column) -> Column:

@@ -219,6 +219,20 @@ def test_fingerprints(spark, odd_docs, no_docs):
     assert imatch.fingerprint_documents(odd_docs, imatch.lexicon(no_docs)).where("fingerprint is null").isEmpty()
 
 
+def test_near_copies_in_a_third_of_the_rows_are_alike(spark):
+    rng, base = random.Random(8), [f"w{i}" for i in range(2000)]
+    copied, texts = rng.sample(base, 60), [" ".join(rng.sample(base, 40)) for _ in range(400)]
+    for _ in range(200):
+        own = list(copied)
+        own[rng.randrange(60)] = rng.choice(base)
+        texts.append(" ".join(own))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = imatch.fingerprint_documents(docs, imatch.lexicon(docs))
+    one, other = found.toDF("id", "a"), found.select((F.col("doc_id") - 1).alias("id"), F.col("fingerprint").alias("b"))
+    alike = {r[0]: r[1] for r in one.join(other, "id").select("id", imatch.likeness(F.col("a"), F.col("b"))).collect()}
+    assert min(alike[i] for i in range(400, 599)) > 0.5 and max(alike[i] for i in range(400)) < 0.5
+
+
 def test_token_counts_equal_a_unigram_tokenizer(odd_docs, no_docs):
     scores = token_counts.piece_scores(vocabulary("piece_bpe_32k.model"))
     pieces = [("<unk>", 0.0), *scores.items(), *[(f"<0x{i:02X}>", -1e9) for i in range(256)]]
