@@ -1,19 +1,18 @@
 """Toxicity scores from the nearest labelled examples.
 
-Texts are compared by the cosine of TF-IDF weights over a vocabulary of terms that
-a chi-square test ties to toxic examples.  Terms are words and the first letters of
-longer words.  The examples lie in an inverted index cut into blocks, which keeps
-the highest weight of each term in each block; blocks are read in falling order of
-the cosine they can reach at most, until none can improve the k nearest.  The
-neighbours vote by their cosine, weighted so that the balanced sample of examples
-stands for the natural share of toxic texts.
+Texts are compared by the cosine of their weighted terms: words and the first letters
+of longer words.  All terms of the examples count.  A term weighs by its TF-IDF and by
+how much more often toxic or clean texts hold it, so that likeness in tone outweighs
+likeness in subject.  The examples lie in an inverted index, which gives the cosines
+of a text with all of them at once.  The nearest vote by their cosine, weighted so
+that the balanced sample of examples stands for the natural share of toxic texts.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from math import log
 
 import numpy as np
@@ -26,7 +25,8 @@ from .storage import stored
 
 WORDS = re.compile(r"[^\W\d_]+")
 STEM = 5
-BLOCK = 64
+#: What a term weighs that tells nothing, beside the logarithm of its odds.
+LEAST = 0.1
 
 
 def terms(text: str | None) -> Counter:
@@ -39,163 +39,123 @@ def terms(text: str | None) -> Counter:
     return words + stems
 
 
-def known_terms(text: str | None, vocabulary: set[str]) -> dict[str, int]:
-    """What ``terms`` finds of a vocabulary; quick for the many texts without any."""
-    words = WORDS.findall((text or "").lower())
-    distinct = set(words)
-    stems = {f"{w[:STEM]}-" for w in distinct if len(w) > STEM}
-    if vocabulary.isdisjoint(distinct) and vocabulary.isdisjoint(stems):
-        return {}
-    found = Counter(w for w in words if w in vocabulary)
-    found.update(s for w in words if len(w) > STEM and (s := f"{w[:STEM]}-") in vocabulary)
-    return dict(found)
-
-
 class ExampleIndex:
-    """Labelled examples as unit vectors over a vocabulary, in a block-max inverted index."""
-
-    def __init__(self, idf: dict[str, float], examples: list[tuple[object, int, dict[str, int]]], prior: float):
-        self.terms = {t: i for i, t in enumerate(sorted(idf))}
-        self.idf = np.array([idf[t] for t in self.terms])
-        vectors = [self.vector(counts) for _, _, counts in examples]
-        # Examples with the same leading term share blocks, which keeps the blocks' bounds tight.
-        order = sorted(range(len(examples)), key=lambda i: (vectors[i][0][vectors[i][1].argmax()] if len(vectors[i][0]) else -1, i))
-        self.ids = [examples[i][0] for i in order]
-        self.toxic = np.array([examples[i][1] for i in order], bool)
-        self.blocks = -(-len(order) // BLOCK)
-        self.highest = np.zeros((len(self.terms), self.blocks))
-        self.postings = np.zeros((self.blocks, len(self.terms), BLOCK), np.float32)
-        for at, i in enumerate(order):
-            block = at // BLOCK
-            for term, weight in zip(*vectors[i], strict=True):
-                self.highest[term, block] = max(self.highest[term, block], weight)
-                self.postings[block, term, at % BLOCK] = weight
-        share = self.toxic.mean() if len(order) else 0.0
+    """Labelled examples as unit vectors over weighted terms, in an inverted index."""
+
+    def __init__(self, weights: dict[str, float], examples: Iterable[tuple[object, int, dict[str, int]]], prior: float):
+        self.terms = {t: i for i, t in enumerate(sorted(weights))}
+        self.weights = np.array([weights[t] for t in self.terms])
+        self.ids, toxic, vectors = [], [], []
+        for own_id, label, counts in examples:  # one at a time, as their terms take much memory
+            self.ids.append(own_id)
+            toxic.append(label)
+            vectors.append(self.vector(counts))
+        self.toxic = np.array(toxic, bool)
+        rows = np.concatenate([np.zeros(0, int), *[r for r, _ in vectors]])
+        order = rows.argsort(kind="stable")
+        self.starts = np.searchsorted(rows[order], np.arange(len(self.terms) + 1))
+        self.holders = np.repeat(np.arange(len(self.ids), dtype=np.int32), [len(r) for r, _ in vectors])[order]
+        self.postings = np.concatenate([np.zeros(0), *[w for _, w in vectors]])[order].astype(np.float32)
+        # Rows of common terms are held in full, which adds up faster than their postings.
+        common = np.flatnonzero(np.diff(self.starts) > len(self.ids) / 16)
+        self.full = np.zeros((len(common), len(self.ids)), np.float32)
+        self.full_row = np.full(len(self.terms), -1)
+        self.full_row[common] = np.arange(len(common))
+        for row, term in enumerate(common):
+            own = slice(self.starts[term], self.starts[term + 1])
+            self.full[row, self.holders[own]] = self.postings[own]
+        share = self.toxic.mean() if self.ids else 0.0
         self.votes = np.where(self.toxic, prior / share if share else 0, (1 - prior) / (1 - share) if share < 1 else 0)
-        bare = np.array([not len(vectors[i][0]) for i in order], bool)
-        self.prior = float(self.votes[bare & self.toxic].sum() / self.votes[bare].sum()) if bare.any() else prior
+        self.prior = prior
 
     def vector(self, counts: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
-        """Term numbers and weights of length 1; both empty for a text without terms."""
+        """Term numbers and weights of length 1; both empty for a text without known terms."""
         known = sorted((self.terms[t], n) for t, n in counts.items() if t in self.terms)
         rows = np.array([t for t, _ in known], int)
-        weights = (1 + np.log([n for _, n in known])) * self.idf[rows] if known else np.zeros(0)
+        weights = (1 + np.log([n for _, n in known])) * self.weights[rows] if known else np.zeros(0)
         return rows, weights / np.sqrt((weights**2).sum()) if known else weights
 
     def nearest(self, counts: dict[str, int], k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Cosines and numbers of the k nearest examples with a cosine above 0, exactly.
-
-        Of equally near examples, those in blocks read earlier count.
-        """
+        """Cosines and numbers of the k nearest examples with a cosine above 0, exactly; of equally near ones the first."""
         rows, weights = self.vector(counts)
-        cosines, numbers, least = np.zeros(0), np.zeros(0, int), 0.0
-        bounds = weights @ self.highest[rows]
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= least + 1e-6:
-                break
-            scores = weights @ self.postings[block][rows]
-            hits = np.flatnonzero(scores > least)
-            cosines, numbers = np.append(cosines, scores[hits]), np.append(numbers, hits + block * BLOCK)
-            if len(cosines) >= k:
-                best = np.argsort(-cosines, kind="stable")[:k]
-                cosines, numbers = cosines[best], numbers[best]
-                least = cosines[-1]
-        best = np.argsort(-cosines, kind="stable")
-        return cosines[best], numbers[best]
+        full = self.full_row[rows]
+        cosines = weights[full >= 0].astype(np.float32) @ self.full[full[full >= 0]]
+        rows, weights = rows[full < 0], weights[full < 0]
+        lengths = self.starts[rows + 1] - self.starts[rows]
+        at = np.repeat(self.starts[rows + 1] - lengths.cumsum(), lengths) + np.arange(lengths.sum())
+        rest = self.postings[at] * np.repeat(weights, lengths)
+        cosines = cosines + np.bincount(self.holders[at], rest, minlength=len(self.ids))
+        least = np.partition(cosines, -k)[-k] if len(cosines) > k else 0.0
+        near = np.flatnonzero((cosines >= least) & (cosines > 0))
+        near = near[np.argsort(-cosines[near], kind="stable")[:k]]
+        return cosines[near], near
 
     def score(self, counts: dict[str, int], k: int) -> tuple[float, list]:
         """The weighted vote for toxic, and the ids of the three nearest examples.
 
-        One full vote at the rate of texts without any term is always added, so a
-        few faint likenesses do not move the score far.
+        One full vote at the natural rate is always added, so a few faint likenesses
+        do not move the score far.
         """
-        if not counts:
-            return self.prior, []
         cosines, at = self.nearest(counts, k)
         votes = cosines * self.votes[at]
-        bare = float(self.votes.max(initial=0.0)) or 1.0
+        bare = float(self.votes[at].min(initial=1.0))
         total = votes.sum() + bare
         return float((votes[self.toxic[at]].sum() + bare * self.prior) / total), [self.ids[i] for i in at[:3]]
 
 
-def _vocabulary(sample: DataFrame, most: int) -> list[str]:
-    """Terms that toxic examples hold far more often than others, beyond chance, the strongest first."""
-
-    def held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            labels, found = batch["toxic"].to_pylist(), [list(terms(t.as_py())) for t in batch["text"]]
-            flat = pa.array([t for own in found for t in own], pa.string())
-            toxic = pa.array([y for y, own in zip(labels, found, strict=True) for _ in own], pa.int64())
-            yield pa.record_batch([flat, toxic], ["term", "toxic"])
-
-    totals = sample.agg(F.count("*").alias("n"), F.sum("toxic").alias("y")).first()
-    n, y = totals["n"], totals["y"] or 0
-    if not 0 < y < n:
-        return []
-    seen = sample.select("text", "toxic").mapInArrow(held, "term string, toxic long")
-    by_term = seen.groupBy("term").agg(F.count("*").alias("df"), F.sum("toxic").alias("a")).where("df > 2")
-    # Chi-square of one degree: 20 leaves about one false term in a hundred thousand.
-    excess = F.col("a") - F.col("df") * y / n
-    chi = excess * excess * n / (F.col("df") * (y / n) * (1 - y / n) * (n - F.col("df") + 1))
-    often = F.col("a") * (n - y) > 5 * y * (F.col("df") - F.col("a"))
-    strong = by_term.select("term", chi.alias("chi")).where(often & (F.col("chi") > 20))
-    return [r["term"] for r in strong.orderBy(F.desc("chi"), "term").limit(most).collect()]
-
-
-def train(docs: DataFrame, labels: DataFrame, sample: int = 12_000, examples: int = 4000, vocabulary: int = 500) -> ExampleIndex:
+def train(docs: DataFrame, labels: DataFrame, sample: int = 12_000, examples: int = 4000) -> ExampleIndex:
     """An index of about ``examples`` documents with a row in ``labels`` (``doc_id``, ``toxic``), half of them toxic.
 
-    About ``sample`` of them, drawn alike by a hash of ``doc_id``, choose the vocabulary
-    of at most ``vocabulary`` terms.  Document frequencies are counted over all of
-    ``docs``.  Rows without a label are left out; equal texts count once.
+    About ``sample`` of them, drawn alike by a hash of ``doc_id``, tell how often toxic
+    and clean texts hold each term.  Rows without a label are left out; equal texts
+    count once.
     """
     known = labels.select("doc_id", F.col("toxic").cast("long")).where("toxic is not null and doc_id is not null")
     counts = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
     total = sum(counts.values())
+    prior = counts.get(1, 0) / max(total, 1)
     place = F.pmod(F.xxhash64("doc_id", F.lit("examples")), F.lit(1 << 30)) / float(1 << 30)
     half = F.when(F.col("toxic") == 1, sample / 2 / max(counts.get(1, 0), 1)).otherwise(sample / 2 / max(total - counts.get(1, 0), 1))
     drawn = F.broadcast(known.withColumn("place", place / half).where("place < 1"))  # about ``sample`` ids
     drawn = stored(docs.select("doc_id", "text").join(drawn, "doc_id").dropDuplicates(["text"]), "toxicity")
-    chosen_terms = set(_vocabulary(drawn, vocabulary))
-
-    def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        df, rows = Counter(), 0
-        for batch in batches:
-            rows += len(batch)
-            for text in batch["text"]:
-                df.update(known_terms(text.as_py(), chosen_terms).keys())
-        names = [*df, None]
-        yield pa.record_batch([pa.array(names, pa.string()), pa.array([*df.values(), rows], pa.int64())], ["term", "n"])
 
-    df = docs.select("text").mapInArrow(frequencies, "term string, n long").groupBy("term").agg(F.sum("n").alias("n"))
-    df = {r["term"]: r["n"] for r in df.collect()}
-    idf = {t: log(df.get(None, 0) / n) + 1 for t, n in df.items() if t is not None}
-
-    def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [known_terms(x.as_py(), chosen_terms) for x in batch["text"]]
-            own = pa.array([list(f.items()) for f in found], pa.map_(pa.string(), pa.int64()))
-            yield pa.record_batch([batch["doc_id"], batch["toxic"], own], ["doc_id", "toxic", "terms"])
-
-    schema = T.StructType([docs.schema["doc_id"]]).add("toxic", "long").add("terms", T.MapType(T.StringType(), T.LongType()))
-    chosen = drawn.where(F.col("place") < examples / sample).select("doc_id", "toxic", "text").mapInArrow(vectors, schema)
-    held = sorted(((r["doc_id"], int(r["toxic"] == 1), r["terms"]) for r in chosen.collect()), key=lambda x: (str(x[0]), x[1]))
-    return ExampleIndex(idf, held, counts.get(1, 0) / max(total, 1))
+            own = pa.array([list(terms(t.as_py()).items()) for t in batch["text"]], pa.map_(pa.string(), pa.int64()))
+            yield pa.record_batch([batch["doc_id"], batch["toxic"], batch["place"], own], ["doc_id", "toxic", "place", "terms"])
+
+    schema = T.StructType([docs.schema["doc_id"]]).add("toxic", "long").add("place", "double")
+    schema = schema.add("terms", T.MapType(T.StringType(), T.LongType()))
+    found = stored(drawn.select("doc_id", "toxic", "place", "text").mapInArrow(held, schema), "toxicity")
+    chosen = F.col("place") < examples / sample
+    n = {bool(r["toxic"]): r["count"] for r in found.groupBy((F.col("toxic") == 1).alias("toxic")).count().collect()}
+    y, c = n.get(True, 0), n.get(False, 0)
+    each = found.select((F.col("toxic") == 1).cast("long").alias("y"), chosen.alias("chosen"), F.explode(F.map_keys("terms")).alias("term"))
+    by_term = each.groupBy("term").agg(F.sum("y").alias("a"), F.count("*").alias("df"), F.max("chosen").alias("used")).where("used")
+    weights = {}
+    for batch in by_term.select("term", "a", "df").toArrow().to_batches(max_chunksize=10_000):
+        for term, a, df in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+            toxic, clean = (a + 1) / (y + 2), (df - a + 1) / (c + 2)
+            often = prior * a / max(y, 1) + (1 - prior) * (df - a) / max(c, 1)  # its natural share of texts
+            weights[term] = (1 - log(often)) * (LEAST + abs(log(toxic / clean)))
+    rows = found.where(chosen).select("doc_id", (F.col("toxic") == 1).cast("int").alias("toxic"), "terms").toArrow()
+    order = sorted(range(len(rows)), key=lambda i, ids=rows["doc_id"].to_pylist(): str(ids[i]))
+    held_rows = (tuple(rows[c][i].as_py() for c in rows.column_names) for i in order)
+    return ExampleIndex(weights, ((i, y, dict(counts)) for i, y, counts in held_rows), prior)
 
 
 def score(docs: DataFrame, index: ExampleIndex, k: int = 25) -> DataFrame:
     """``doc_id``, ``score`` (0 to 1) and ``evidence``, the nearest examples' ids, of every row.
 
-    The whole text is read.  A text without any term of the vocabulary, null and
-    empty ones too, gets the rate of toxic examples among such texts.
+    The whole text is read.  A text without any term of the examples, null and empty
+    ones too, gets the natural rate of toxic texts.
     """
     schema = T.StructType([docs.schema["doc_id"]]).add("score", "double")
     schema = schema.add("evidence", T.ArrayType(docs.schema["doc_id"].dataType))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = set(index.terms)
         for batch in batches:
-            found = [index.score(known_terms(t.as_py(), vocabulary), k) for t in batch["text"]]
+            found = [index.score(terms(t.as_py()), k) for t in batch["text"]]
             values = pa.array([s for s, _ in found], pa.float64())
             evidence = pa.array([e for _, e in found], pa.list_(batch["doc_id"].type))
             yield pa.record_batch([batch["doc_id"], values, evidence], ["doc_id", "score", "evidence"])

@@ -123,6 +123,15 @@ def test_toxicity_on_held_out_texts(spark, odd_docs):
     assert toxicity.score(odd_docs, toxicity.train(odd_docs, docs.where("false"))).count() == odd_docs.count()
 
 
+def test_rare_insults_are_compared_too(spark):
+    # Made-up insults, each in few texts, beside words that all texts use.
+    rng, words = random.Random(9), ["".join(random.Random(i).choices("abcdeilmnorstu", k=6)) for i in range(400)]
+    rows = [(i, " ".join(rng.choices(words, k=30) + [f"{'zyxwvq'[i // 2 % 6]}foul"] * (i % 2)), i % 2) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    found = toxicity.score(docs, toxicity.train(docs, docs.select("doc_id", "toxic"))).collect()
+    assert all(r["evidence"] for r in found)
+
+
 def test_nearest_examples_are_exact():
     rng, terms = random.Random(2), [f"t{i}" for i in range(40)]
     examples = [(i, i % 2, {t: rng.randint(1, 5) for t in rng.sample(terms, rng.randint(0, 6))}) for i in range(500)]
