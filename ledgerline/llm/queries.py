@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import language, mixing, packing, secrets, simhash, token_counts, topk, toxicity
+from . import codes, language, mixing, packing, quality, resampling, secrets, simhash, token_counts, topk, toxicity
 
 
 def table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -97,3 +97,25 @@ def document_token_counts(spark: SparkSession, tables: str) -> DataFrame:
     """The number of unigram tokens of every document, to plan budgets and weights."""
     scores = token_counts.piece_scores(vocabulary("piece_bpe_32k.model"))
     return token_counts.count_tokens(table(spark, tables, "documents"), scores)
+
+
+def document_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """Which documents to keep, by their own measures and by how often those of their source fail."""
+    return quality.judge(table(spark, tables, "documents"), host="source")
+
+
+def benchmark_like_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """A tenth of the documents, drawn to use words as often as the benchmark texts do."""
+    return resampling.resample(table(spark, tables, "documents"), table(spark, tables, "benchmark"))
+
+
+def vector_codes(spark: SparkSession, tables: str) -> DataFrame:
+    """Every embedding as four bytes, with what is lost by it, also for all of its label."""
+    vectors = table(spark, tables, "embeddings").select("vec_id", "label", F.col("embedding").alias("vector"))
+    found, books = codes.compress(vectors)
+    by_label = found.groupBy("label").agg(F.sum("error").alias("label_error")).withColumnRenamed("label", "other")
+    code = F.lower(F.array_join(F.transform("entry", lambda e: F.lpad(F.hex(e), 2, "0")), ""))
+    text = ",".join(map(str, books.ravel().tolist()))
+    return found.join(by_label, F.col("label").eqNullSafe(F.col("other"))).select(
+        "vec_id", code.alias("code"), "error", "label_error", F.sha2(F.lit(text).cast("binary"), 256).alias("codebooks_sha256")
+    )
