@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 TURNS = "array<struct<role:string,text:string>>"
 PIECES = "array<struct<text:string,loss:boolean>>"
 START, MESSAGE, END = "<|start|>", "<|message|>", "<|end|>"
+#: Most bytes of a record: what a variant value may take.
+LARGEST = 128 * 1024 * 1024
 CONTROL = r"(</?s|\[/?INST|<)"
 
 
@@ -46,6 +48,12 @@ def _list(path: str, role: str, text: str) -> str:
     )
 
 
+def _task(instruction: str, given: str, answer: str) -> str:
+    """The user's turn is the instruction, with what it is about below it, if anything."""
+    asked = f"variant_get(record, '{instruction}', 'string'), nullif(variant_get(record, '{given}', 'string'), '')"
+    return f"array(struct('user' as role, concat_ws('\n\n', {asked}) as text), struct('assistant' as role, {_text(answer, 'text')}))"
+
+
 #: The field paths of each known layout, and the SQL expression that reads its turns.
 LAYOUTS = {
     "role,text": _one("$.role", "$.text"),
@@ -56,7 +64,11 @@ LAYOUTS = {
     "completion,prompt": _fixed(("user", "$.prompt"), ("assistant", "$.completion")),
     "prompt,response": _fixed(("user", "$.prompt"), ("assistant", "$.response")),
     "instruction,output": _fixed(("user", "$.instruction"), ("assistant", "$.output")),
-    "input,instruction,output": _fixed(("system", "$.instruction"), ("user", "$.input"), ("assistant", "$.output")),
+    "input,instruction,output": _task("$.instruction", "$.input", "$.output"),
+    "prompt": _fixed(("user", "$.prompt")),
+    "instruction": _fixed(("user", "$.instruction")),
+    "completion": _fixed(("assistant", "$.completion")),
+    "output": _fixed(("assistant", "$.output")),
 }
 
 #: Names that differ between sources for the same speaker.
@@ -77,18 +89,28 @@ def fingerprint(record: Column) -> Column:
 
 
 def canonical_turns(records: DataFrame, json: str = "record") -> DataFrame:
-    """``records`` with a column ``turns`` read by the mapping of each record's layout.
+    """``records`` with their ``layout``, a fingerprint, and ``turns``, read by that layout's mapping.
 
-    Turns are null where the text is no JSON object or has an unknown layout.  Null
-    roles and texts become empty.
+    Turns are null where the layout is unknown (``unread_records`` lists these) or the
+    text is no JSON.  Null roles and texts become empty.  A record beyond the
+    ``LARGEST`` size that Spark can hold in parsed form fails the job rather than vanish.
     """
-    layouts = records.select("*", F.try_parse_json(json).alias("_variant"))
-    layouts = layouts.withColumn("_layout", fingerprint(F.col("_variant")))
+    parsed = F.from_json(json, "variant", {"maxStringLen": str(LARGEST)})
+    too_large = parsed.isNull() & (F.octet_length(json) > LARGEST)
+    checked = F.when(too_large, F.raise_error(F.lit("a chat record is too large to be parsed"))).otherwise(parsed)
+    layouts = records.select("*", checked.alias("_variant"))
+    layouts = layouts.withColumn("layout", fingerprint(F.col("_variant")))
     turns = F.lit(None).cast(TURNS)
     for paths, mapping in LAYOUTS.items():
         read = F.expr(mapping.replace("variant_get(record,", "variant_get(_variant,"))
-        turns = F.when(F.col("_layout") == F.xxhash64(F.lit(paths)), read).otherwise(turns)
-    return layouts.withColumn("turns", turns.cast(TURNS)).drop("_variant", "_layout")
+        turns = F.when(F.col("layout") == F.xxhash64(F.lit(paths)), read).otherwise(turns)
+    return layouts.withColumn("turns", turns.cast(TURNS)).drop("_variant")
+
+
+def unread_records(turns: DataFrame, json: str = "record") -> DataFrame:
+    """Per unknown ``layout``: how many ``records`` have it and one of them, to write its mapping by."""
+    unread = turns.where(F.col("turns").isNull())
+    return unread.groupBy("layout").agg(F.count("*").alias("records"), F.min(F.left(json, F.lit(1000))).alias("example"))
 
 
 def escaped(text: Column) -> Column:

@@ -12,6 +12,7 @@ numbered over all tasks, and a piece's number gives its sequence and offset.
 from __future__ import annotations
 
 import base64
+import re
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -29,6 +30,8 @@ from .storage import stored
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
+#: White space so long that the pattern's search for its end would run out of stack.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 
 
 @lru_cache(1)
@@ -40,6 +43,24 @@ def encoding(ranks: bytes) -> tiktoken.Encoding:
     )
 
 
+def token_ids(encode: tiktoken.Encoding, text: str) -> np.ndarray:
+    """The ids of a text of any make.
+
+    Long white space is one piece to the pattern, but for its last character where a
+    word follows, so it is encoded apart from what surrounds it.
+    """
+    found, at = [], 0
+    for space in LONG_SPACE.finditer(text):
+        end = space.end()
+        if end < len(text) and not text.startswith(END_OF_TEXT, end):
+            end -= 1
+        found.append(encode.encode_to_numpy(text[at : space.start()], allowed_special="all"))
+        found.append(np.array(encode._encode_single_piece(text[space.start() : end]), np.uint32))
+        at = end
+    found.append(encode.encode_to_numpy(text[at:], allowed_special="all"))
+    return np.concatenate(found)
+
+
 def cut(total: int, capacity: int) -> list[tuple[int, int]]:
     """Start and length of a document's pieces; all but the first are full."""
     first = total if total <= capacity else total % capacity or capacity
@@ -58,7 +79,7 @@ def tokenized_pieces(docs: DataFrame, ranks: bytes, capacity: int) -> DataFrame:
         for batch in batches:
             rows, of = [], []
             for i, text in enumerate(batch["text"]):
-                ids = encode.encode_to_numpy(text.as_py() or "", allowed_special="all")
+                ids = token_ids(encode, text.as_py() or "")
                 ids = np.append(ids, np.uint32(0)).astype("<u4")
                 for piece, (start, length) in enumerate(cut(len(ids), capacity)):
                     crc = zlib.crc32(ids[start : start + length])

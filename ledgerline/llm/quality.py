@@ -81,20 +81,17 @@ def suspect() -> Column:
 def beta_prior(hosts: DataFrame) -> tuple[float, float]:
     """The beta distribution whose mean and variance fit the hosts' rates of ``failed`` in ``docs``.
 
-    What the rates vary by chance, given each host's number of documents, is taken off
-    their variance first.  Where nothing is left, hosts do not differ, and the prior
+    Hosts weigh as much as they have documents.  What the rates vary by chance is taken
+    off their variance first.  Where nothing is left, hosts do not differ, and the prior
     weighs as much as all documents together.
     """
-    rate = F.col("failed") / F.col("docs")
-    found = hosts.agg(
-        F.sum("failed").alias("failed"), F.sum("docs").alias("docs"), F.var_pop(rate).alias("spread"), F.avg(1 / F.col("docs")).alias("share")
-    ).first()
-    docs = found["docs"] or 0
-    mean = ((found["failed"] or 0) + 0.5) / (docs + 1)
+    squares = F.col("failed") * F.col("failed") / F.col("docs")
+    found = hosts.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("failed", "docs")], F.coalesce(F.sum(squares), F.lit(0.0)), F.count("*"))
+    failed, docs, squares, count = found.first()
+    mean = (failed + 0.5) / (docs + 1)
     chance = mean * (1 - mean)
-    between = (found["spread"] or 0) - chance * (found["share"] or 0)
-    weight = min(chance / between - 1, docs + 1) if between > 0 else docs + 1
-    weight = max(weight, 1)
+    between = (squares - docs * mean**2 - (count - 1) * chance) / max(docs, 1)
+    weight = min(max(chance / between - 1, 1), docs + 1) if between > 0 else docs + 1
     return mean * weight, (1 - mean) * weight
 
 

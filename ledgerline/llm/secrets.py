@@ -133,19 +133,27 @@ def span_list(spans: Column) -> Column:
     )
 
 
-def redacted(text: Column, spans: Column, mark: str = "[SECRET]") -> Column:
-    """The text with each stretch covered by spans replaced by ``mark``; null stays null."""
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-
-    def step(done: Column, span: Column) -> Column:
-        gap = F.substring(text, done["at"] + 1, F.greatest(span["start"] - done["at"], F.lit(0)))
-        fresh = (span["start"] >= done["at"]) & (span["end"] > done["at"])
-        return F.struct(
-            F.greatest(done["at"], span["end"]).alias("at"),
-            F.when(fresh, F.concat(done["out"], gap, F.lit(mark))).otherwise(done["out"]).alias("out"),
-        )
-
-    def rest(done: Column) -> Column:
-        return F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text)))
-
-    return F.when(F.size(spans) > 0, F.aggregate(spans, start, step, rest)).otherwise(text)
+def redacted(text: Column, spans: Column, mark: str = "[SECRET]", block: int = 4096) -> Column:
+    """The text with each stretch covered by spans replaced by ``mark``; null stays null.
+
+    The text is cut into blocks once, so that what stands between two spans is found
+    without counting characters from the start.
+    """
+
+    def joined(blocks: Column, ends: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            first = F.floor(start / block).cast("int")
+            near = F.slice(blocks, first + 1, F.floor(end / block).cast("int") - first + 1)
+            return F.substring(F.array_join(near, ""), start - first * block + 1, end - start)
+
+        def kept(span: Column, i: Column) -> Column:
+            before = F.when(i > 0, F.get(ends, i - 1)).otherwise(0)
+            return F.when(span["start"] >= before, F.concat(between(before, span["start"]), F.lit(mark))).otherwise("")
+
+        rest = between(F.get(ends, F.size(ends) - 1), F.length(text))
+        return F.concat(F.array_join(F.transform(spans, kept), ""), rest)
+
+    blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{block}}}"), F.lit(0))
+    furthest = running(F.transform(spans, lambda s: s["end"]), lambda a, x: F.greatest(a, x))
+    whole = let(blocks, lambda b: let(furthest, lambda ends: joined(b, ends)))
+    return F.when(F.size(spans) > 0, whole).otherwise(text)
