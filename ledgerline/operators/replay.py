@@ -25,7 +25,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.text import collated
-from ledgerline.operators.edits import APPLIED, INVALID, NOT_FOUND, edit_keys, is_valid
 from ledgerline.operators.sync import EmptySnapshotError, annotation_default
 from ledgerline.specs import DatasetSpec
 
@@ -273,29 +272,6 @@ def replay_final(r: Replay) -> DataFrame:
     return part_m.unionByName(part_i)
 
 
-def edits_in_time(r: Replay, edits: DataFrame, routed: DataFrame) -> DataFrame:
-    """Per distinct ``seq``: the last file before the edit, its outcome and the rows it matched.
-
-    An edit meets the master left by all files received up to its own arrival.
-    """
-    spec, keys = r.spec, _keys(r.spec)
-    files = routed.agg(F.sort_array(F.collect_list(F.struct("received_at", "snapshot_order", "file_name"))).alias("files"))
-    files = files.select(F.lit(spec.name).alias("dataset"), "files")  # one row: what is known of the uploads
-    own = edits.where(F.col("dataset") == spec.name).dropDuplicates(["seq"]).join(F.broadcast(files), "dataset")
-    own = own.withColumn("ord", F.size(F.filter("files", lambda f: f["received_at"] <= F.col("received_at"))).cast("long"))
-    own = own.withColumn("file_name", F.get("files", (F.col("ord") - 1).cast("int"))["file_name"])
-    good = is_valid(spec)
-    invalid = own.where(~good).select("seq", "dataset", "file_name", F.lit(INVALID).alias("outcome"), F.lit(0).cast("long").alias("rows_matched"))
-    asked = [collated(c, spec.collation).alias(f"_e{i}") for i, c in enumerate(edit_keys(spec))]
-    held = r.timeline.select("ord", "island_copies", *[collated(k, spec.collation).alias(f"_e{i}") for i, k in enumerate(keys)])
-    found = own.where(good).select("seq", "dataset", "file_name", "ord", *asked).join(
-        held, ["ord", *[f"_e{i}" for i in range(len(keys))]], "left"
-    )
-    outcome = F.when(F.col("island_copies").isNull(), NOT_FOUND).otherwise(APPLIED)
-    matched = F.coalesce("island_copies", F.lit(0)).cast("long")
-    return found.select("seq", "dataset", "file_name", outcome.alias("outcome"), matched.alias("rows_matched")).unionByName(invalid)
-
-
 def replay_losses(r: Replay, key_text) -> DataFrame:
     """Rows deleted by a file while they held a note or an action date.
 

@@ -11,6 +11,7 @@ from ledgerline.functions.text import collated, key_text
 from ledgerline.operators import replay as rp
 from ledgerline.operators.edits import edit_key_text, edit_keys, valid_edits
 from ledgerline.functions.dates import parse_date_text
+from ledgerline.operators.lifetimes import Lifetimes, lifetimes, outcomes
 from ledgerline.plans.snapshots import staged_rows
 from ledgerline.plans.workspace import Workspace
 from ledgerline.specs import INVOICES, QUOTES, TESTS, DatasetSpec
@@ -49,6 +50,15 @@ def build(ws: Workspace, spec: DatasetSpec) -> rp.Replay:
     return rp.build_replay(ws.master(spec), staged, file_steps(ws, spec, staged), spec)
 
 
+def lives(ws: Workspace, spec: DatasetSpec) -> Lifetimes:
+    """The dataset's rows over all routed files, with the edits they met."""
+    path = ws.path("staging_history", spec.name)
+    staged_rows(ws, spec).write.parquet(path)
+    staged = ws.spark.read.parquet(path)
+    edits, steps = ws.table("worklist_edits"), file_steps(ws, spec, staged)
+    return lifetimes(ws.raw_master(spec), staged, steps, edits, spec, ws.path("lifetimes", spec.name))
+
+
 def _union(parts):
     return reduce(lambda a, b: a.unionByName(b), parts)
 
@@ -136,7 +146,7 @@ def late_files(routes: DataFrame) -> DataFrame:
 def test_edit_outcomes_by_file(spark: SparkSession, tables: str) -> DataFrame:
     """Every edit judged against the worklist as it stood when the edit arrived."""
     ws = Workspace(spark, tables, "test_edit_outcomes_by_file")
-    return _union([rp.edits_in_time(build(ws, s), ws.table("worklist_edits"), ws.routed(s)) for s in SPECS])
+    return _union([outcomes(lives(ws, s)) for s in SPECS])
 
 
 def replay_worklist_history(spark: SparkSession, tables: str) -> DataFrame:
