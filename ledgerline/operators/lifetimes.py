@@ -79,7 +79,7 @@ def lifetimes(
 
     missing = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in spec.key])
     master = master.select("*", missing.alias("_late"), F.struct(*spec.key).alias("_stored"))
-    master = repair_null_keys(master, spec)
+    master = repair_null_keys(master, spec).withColumn("_copy", F.monotonically_increasing_id())  # fixed once written
     own = edits.where(F.col("dataset") == spec.name).dropDuplicates(["seq"]).select(
         "seq", "dataset", "edited_by", "received_at", *[F.col(c).alias(k) for c, k in zip(edit_keys(spec), spec.key)],
         F.coalesce("note", F.lit("")).alias("new_note"), parse_date_text("action_date").alias("new_action_date"),
@@ -118,8 +118,8 @@ def rows_at(h: Lifetimes, moments: DataFrame) -> DataFrame:
     """The master's rows at ``moments``, which are rows of ``held`` with any further columns.
 
     Notes and action dates are those that the row's life began with.  Keys that the
-    starting master holds several times give several rows, those with a NULL key part
-    marked ``_late``.
+    starting master holds several times give several rows, told apart by ``_copy``, those
+    with a NULL key part marked ``_late``.
     """
     spec, kept = h.spec, kept_columns(h.spec)
     file_columns = [c for c in spec.names if c in h.staged.columns]

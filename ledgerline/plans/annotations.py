@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.text import collated
 from ledgerline.operators.lifetimes import lost_notes, rows_met
+from ledgerline.operators.moves import master_with_notes, moved_rows, with_carried_notes
 from ledgerline.plans.branch import text_fields
 from ledgerline.plans.history import lives
 from ledgerline.plans.workspace import Workspace
@@ -51,3 +52,20 @@ def edit_audit_trail(spark: SparkSession, tables: str) -> DataFrame:
             "seq", "dataset", "edited_by", "received_at", "file_name", fields.alias("met"), "new_note", "new_action_date"
         ))
     return reduce(DataFrame.unionByName, parts)
+
+
+def keep_notes_of_moved_tests(spark: SparkSession, tables: str) -> DataFrame:
+    """Assemblies whose corrected address or location made a sync replace their row, with the note they keep.
+
+    The test master that all files leave, notes carried over, is written as a new version.
+    """
+    ws = Workspace(spark, tables, "keep_notes_of_moved_tests")
+    found = lives(ws, TESTS, with_edits=False)
+    moves = with_carried_notes(found, moved_rows(found), ws.path("moves"))
+    ws.store(TESTS).write(master_with_notes(found, moves), {"file_name": found.steps[-1].file_name if found.steps else None})
+    return moves.join(found.file_names(), "ord").select(
+        "file_name", "new.serial",
+        F.col("old.customer_address_line_1").alias("old_address"), F.col("old.assembly_location").alias("old_location"),
+        F.col("new.customer_address_line_1").alias("new_address"), F.col("new.assembly_location").alias("new_location"),
+        "score", "note", "action_date",
+    )

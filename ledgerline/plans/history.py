@@ -50,12 +50,12 @@ def build(ws: Workspace, spec: DatasetSpec) -> rp.Replay:
     return rp.build_replay(ws.master(spec), staged, file_steps(ws, spec, staged), spec)
 
 
-def lives(ws: Workspace, spec: DatasetSpec) -> Lifetimes:
+def lives(ws: Workspace, spec: DatasetSpec, with_edits: bool = True) -> Lifetimes:
     """The dataset's rows over all routed files, with the edits they met."""
     path = ws.path("staging_history", spec.name)
     staged_rows(ws, spec).write.parquet(path)
     staged = ws.spark.read.parquet(path)
-    edits, steps = ws.table("worklist_edits"), file_steps(ws, spec, staged)
+    edits, steps = ws.table("worklist_edits").where(F.lit(with_edits)), file_steps(ws, spec, staged)
     return lifetimes(ws.raw_master(spec), staged, steps, edits, spec, ws.path("lifetimes", spec.name))
 
 
