@@ -25,10 +25,15 @@ from pyspark.sql import functions as F
 from ledgerline.functions.dates import parse_date_text
 from ledgerline.operators.edits import APPLIED, INVALID, NOT_FOUND, edit_keys, is_valid
 from ledgerline.operators.layout import repair_null_keys
-from ledgerline.operators.replay import FileStep, applied_steps, canonical_keys, kept_columns
-from ledgerline.operators.sync import annotation_default
+from ledgerline.operators.replay import FileStep, applied_steps, canonical_keys, digest, kept_columns
+from ledgerline.operators.sync import COUNT_COLUMNS, annotation_default
 from ledgerline.specs import DatasetSpec
 
+EDITS = (
+    "seq bigint, dataset string, record_key string, address string, location string, note string, action_date string, "
+    "edited_by string, received_at timestamp"
+)
+
 
 @dataclass
 class Lifetimes:
@@ -62,16 +67,20 @@ def file_before(received_at: Column, steps: list[FileStep]) -> Column:
 
 
 def lifetimes(
-    master: DataFrame, staged: DataFrame, steps: list[FileStep], edits: DataFrame, spec: DatasetSpec, folder: str
+    master: DataFrame, staged: DataFrame, steps: list[FileStep], edits: DataFrame | None, spec: DatasetSpec, folder: str,
+    digests: bool = False,
 ) -> Lifetimes:
     """Work out all lives; the tables they are read from are written under ``folder``.
 
     ``master`` is the stored master, NULL key parts included: no edit matches these until
     the first file repairs them.  ``staged`` holds the staged rows of ``steps`` with
-    ``snapshot_order``.  An empty file is refused.
+    ``snapshot_order``.  An empty file is refused.  With ``digests``, ``held`` also tells
+    whether a row's values differ from those of the file before.
     """
     spark, keys = master.sparkSession, [f"_k{i}" for i in range(len(spec.key))]
     steps = applied_steps(steps)
+    if edits is None:
+        edits = spark.createDataFrame([], EDITS)
 
     def written(frame: DataFrame, name: str) -> DataFrame:
         frame.write.parquet(f"{folder}/{name}")
@@ -96,20 +105,25 @@ def lifetimes(
         same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_x{i}")) for i, c in enumerate(spec.key)])
         return frame.join(as_spelled, same, "left").drop(*[f"_x{i}" for i in range(len(keys))])
 
-    master = written(keyed(master), "master")
+    values = digest(spec.overwritten) if digests else F.lit(0).cast("bigint")
+    master = written(keyed(master).withColumn("_digest", values), "master")
     own = written(keyed(own), "edits")
     staged = staged.withColumn("ord", F.col("snapshot_order").cast("bigint")).drop("snapshot_order")
-    rows = keyed(staged.select("ord", "row_no", *spec.key)).groupBy(*keys, "ord").agg(F.min("row_no").alias("row_no"))
-    first = master.select(*keys, F.lit(0).cast("bigint").alias("ord"), F.lit(None).cast("bigint").alias("row_no")).distinct()
+    # Of a key staged twice in a file, the first row counts.
+    rows = keyed(staged.select("ord", F.struct("row_no", values.alias("digest")).alias("row"), *spec.key))
+    rows = rows.groupBy(*keys, "ord").agg(F.min("row").alias("row"), F.lit(1).cast("bigint").alias("copies"))
+    first = master.groupBy(*keys).agg(F.count("*").alias("copies")).withColumn("ord", F.lit(0).cast("bigint"))
+    rows = rows.select(*keys, "ord", "row.row_no", "row.digest", "copies").unionByName(first, allowMissingColumns=True)
     by_file = Window.partitionBy(*keys).orderBy("ord")
     before = F.lag("ord").over(by_file)
     begins = before.isNull() | (before < F.col("ord") - 1)
     # Each window holds one key's narrow rows, at most one per file.
-    held = rows.unionByName(first).withColumn("begins", begins).withColumn("next_ord", F.lead("ord").over(by_file))
-    life = F.max(F.when(F.col("begins"), F.struct("ord", "row_no"))).over(by_file.rowsBetween(Window.unboundedPreceding, 0))
+    held = rows.withColumns({"begins": begins, "next_ord": F.lead("ord").over(by_file), "old_digest": F.lag("digest").over(by_file)})
+    life = F.max(F.when(F.col("begins"), F.struct("ord", "row_no", "copies"))).over(by_file.rowsBetween(Window.unboundedPreceding, 0))
     held = held.withColumn("life", life).select(
-        *keys, "ord", "row_no", F.col("life.ord").alias("start"), F.col("life.row_no").alias("start_row"),
-        (F.coalesce("next_ord", F.lit(-1)) != F.col("ord") + 1).alias("ends"),
+        *keys, "ord", "row_no", F.col("life.ord").alias("start"), F.col("life.row_no").alias("start_row"), "life.copies",
+        (F.coalesce("next_ord", F.lit(-1)) != F.col("ord") + 1).alias("ends"), "digest",
+        (~F.col("begins") & (F.col("digest") != F.col("old_digest"))).alias("changed"),
     )
     return Lifetimes(spec, steps, master, staged, written(held, "held"), own)
 
@@ -192,7 +206,7 @@ def rows_met(h: Lifetimes) -> DataFrame:
     of the last edit before in the same life, else those the life began with.
     """
     order = ["received_at", "seq"]
-    moments = met(h)
+    moments = met(h).drop("copies", "digest", "changed")
     left = F.struct(*order, "ord", "new_note", "new_action_date")
     # What the edits between two files left is carried on over the files, one narrow row each,
     # so that no task has to order all edits of a key that is edited very often.
@@ -212,10 +226,41 @@ def rows_met(h: Lifetimes) -> DataFrame:
     return rows.join(h.file_names(), "ord", "left")
 
 
+def file_counts(h: Lifetimes) -> DataFrame:
+    """Per file: rows deleted, matched, changed, inserted and left after; ``h`` needs digests.
+
+    The first file's values are compared with each row of the starting master.
+    """
+    here, stays = F.col("copies"), F.col("start") < F.col("ord")
+    found = h.held.where("ord > 0").groupBy("ord").agg(
+        F.sum(F.when(stays, here)).alias("matched"), F.sum(F.when(stays & F.col("changed"), here)).alias("changed"),
+        F.count_if(~stays).alias("inserted"), F.sum(here).alias("rows_after"),
+    )
+    gone = h.held.where(F.col("ends")).groupBy((F.col("ord") + 1).alias("ord")).agg(F.sum(here).alias("deleted"))
+    kept = h.held.where("ord = 1 and start = 0").select(*h.keys, "ord", "digest")
+    first = h.master.join(kept, h.keys).groupBy("ord").agg(F.count_if(F.col("digest") != F.col("_digest")).alias("first"))
+    out = h.file_names()
+    for part in (found, gone, first):
+        out = out.join(part, "ord", "left")
+    counts = {"deleted": F.col("deleted"), "matched": F.col("matched"), "inserted": F.col("inserted"), "rows_after": F.col("rows_after")}
+    counts["changed"] = F.coalesce("changed", F.lit(0)) + F.coalesce("first", F.lit(0))
+    numbers = [F.coalesce(counts[c], F.lit(0)).cast("bigint").alias(c) for c in COUNT_COLUMNS]
+    return out.select(F.lit(h.spec.name).alias("dataset"), "file_name", F.col("ord").alias("snapshot_order"), *numbers)
+
+
 def annotated() -> Column:
     return (F.coalesce("note", F.lit("")) != "") | F.col("action_date").isNotNull()
 
 
+def deleted_rows(h: Lifetimes) -> DataFrame:
+    """Rows that a file deleted, as they then stood, with the file's order as ``deleted``.
+
+    One row per deletion, so a record that comes and goes appears each time.
+    """
+    ended = h.held.where(F.col("ends") & (F.col("ord") < h.last))
+    return with_last_edit(h, rows_at(h, ended)).withColumn("deleted", F.col("ord") + 1)
+
+
 def lost_notes(h: Lifetimes, same: Column) -> DataFrame:
     """Annotations that a deletion destroyed although the record came back without any.
 
@@ -224,10 +269,8 @@ def lost_notes(h: Lifetimes, same: Column) -> DataFrame:
     Returns the row's columns with ``lost_note``, ``lost_action_date`` and ``deleted_by``.
     """
     bare = final_rows(h).where((F.col("start") > 0) & ~annotated()).select("*", same.alias("_same"))
-    ended = h.held.where(F.col("ends") & (F.col("ord") < h.last))
-    ended = with_last_edit(h, rows_at(h, ended)).where(annotated())
-    ended = ended.select(
-        same.alias("_same"), (F.col("ord") + 1).alias("_deleted"), F.col("note").alias("lost_note"), F.col("action_date").alias("lost_action_date")
+    ended = deleted_rows(h).where(annotated()).select(
+        same.alias("_same"), F.col("deleted").alias("_deleted"), F.col("note").alias("lost_note"), F.col("action_date").alias("lost_action_date")
     )
     # The latest deletion up to each insertion, found over at most two narrow rows per record and file.
     wanted = bare.select("_same", F.col("start").alias("at")).distinct().withColumn("_deleted", F.lit(None).cast("bigint"))

@@ -1,31 +1,20 @@
-"""Replay a dataset's snapshot history in closed form.
+"""What consecutive snapshot files of a dataset have in common and where they differ.
 
-Applying files 1..N one after another, each by the single-snapshot sync,
-has a simple shape per key.  After file k the master holds exactly the keys
-of file k.  A key present in consecutive files k0..k1 forms an *island*:
-it is inserted at k0 (or comes from the starting master when k0 = 0), its
-overwritten columns always hold the latest file's values, and its staff
-columns and other columns keep what it had when the island started.  It is
-deleted by file k1 + 1.
-
-So the whole history is one window over each key's presence rows ordered by
-snapshot order, instead of N dependent jobs.  Each window partition holds one
-key's rows, at most one per file, so no partition grows with the data.
-Starting-master rows sharing a key are counted per key and joined back only
-where their own values are needed.
+Keys are compared by one canonical spelling each, so windows and joins over many
+files compare plain strings whatever the dataset's collation.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.text import collated
-from ledgerline.operators.sync import EmptySnapshotError, annotation_default
+from ledgerline.operators.sync import EmptySnapshotError
 from ledgerline.specs import DatasetSpec
 
 
@@ -37,20 +26,6 @@ class FileStep:
     staged_rows: int
 
 
-@dataclass
-class Replay:
-    spec: DatasetSpec
-    master: DataFrame
-    snap: DataFrame
-    timeline: DataFrame
-    steps: list[FileStep]
-    keys: DataFrame | None = None
-
-    @property
-    def last(self) -> int:
-        return self.steps[-1].order if self.steps else 0
-
-
 def applied_steps(steps: list[FileStep]) -> list[FileStep]:
     """The files in order.  An empty snapshot is refused, as a single sync would refuse it."""
     for s in steps:
@@ -94,228 +69,14 @@ def _with_keys(df: DataFrame, spec: DatasetSpec, mapping: DataFrame | None = Non
 
 
 def kept_columns(spec: DatasetSpec) -> list[str]:
-    """Columns fixed for the life of an island (not overwritten by later files)."""
+    """Columns that stay as they are while following files list the row's key."""
     return [c for c in spec.names if c not in spec.overwritten]
 
 
-def _start_struct(spec: DatasetSpec, staged_cols: list[str]) -> F.Column:
-    fields = []
-    for c in spec.columns:
-        if c.name in spec.overwritten:
-            continue
-        if c.name in spec.staff and not (spec.new_row_annotations == "staged" and c.name in staged_cols):
-            v = annotation_default(c.name, c.dtype)
-        elif c.name in staged_cols:
-            v = F.col(c.name)
-        else:
-            v = F.lit(None).cast(c.dtype)
-        fields.append(v.alias(c.name))
-    return F.struct(*fields)
-
-
-def build_replay(master: DataFrame, staged: DataFrame, steps: list[FileStep], spec: DatasetSpec) -> Replay:
-    """Prepare the per-key timeline of a replay.
-
-    ``master`` is the starting master in the spec's layout (test keys
-    repaired); ``staged`` the staging rows of all routed files with
-    ``snapshot_order``; ``steps`` the routed files with their staged counts.
-    """
-    steps = applied_steps(steps)
-    last = steps[-1].order if steps else 0
-    keys = _keys(spec)
-    staged_cols = [c for c in spec.names if c in staged.columns]
-    staged = staged.where(F.col("snapshot_order") <= F.lit(last))
-    mapping = canonical_keys([master, staged], spec)
-    if mapping is not None:
-        mapping = mapping.persist(StorageLevel.MEMORY_AND_DISK)
-    # Keep the lowest row_no per file and key, on the binary canonical key.
-    by_file = Window.partitionBy("export_file", *keys).orderBy("row_no")
-    snap = (
-        _with_keys(staged, spec, mapping)
-        .withColumn("_rn", F.row_number().over(by_file))
-        .where("_rn = 1")
-        .drop("_rn")
-        .withColumnRenamed("snapshot_order", "ord")
-    )
-    snap_rows = snap.select(
-        *keys,
-        F.col("ord").cast("bigint").alias("ord"),
-        F.col("export_file").alias("file_name"),
-        F.lit(1).cast("bigint").alias("copies"),
-        F.struct(*[F.col(c) for c in spec.overwritten]).alias("vals"),
-        _start_struct(spec, staged_cols).alias("start"),
-    )
-    master_keys = (
-        _with_keys(master, spec, mapping)
-        .groupBy(*keys)
-        .agg(F.count("*").alias("copies"))
-        .select(
-            *keys,
-            F.lit(0).cast("bigint").alias("ord"),
-            F.lit(None).cast("string").alias("file_name"),
-            "copies",
-            F.lit(None).cast(snap_rows.schema["vals"].dataType).alias("vals"),
-            F.lit(None).cast(snap_rows.schema["start"].dataType).alias("start"),
-        )
-    )
-    rows = master_keys.unionByName(snap_rows)
-    w = Window.partitionBy(*keys).orderBy("ord")
-    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    prev = F.lag("ord").over(w)
-    rows = rows.withColumn("prev_ord", prev).withColumn("next_ord", F.lead("ord").over(w))
-    is_start = F.col("prev_ord").isNull() | (F.col("prev_ord") != F.col("ord") - 1)
-    rows = rows.withColumn("is_start", is_start)
-    timeline = rows.select(
-        "*",
-        F.max(F.when(F.col("is_start"), F.col("ord"))).over(upto).alias("island"),
-        F.last(F.when(F.col("is_start"), F.col("copies")), ignorenulls=True).over(upto).alias("island_copies"),
-        F.last(F.when(F.col("is_start"), F.col("start")), ignorenulls=True).over(upto).alias("island_start"),
-        F.lag("vals").over(w).alias("prev_vals"),
-    )
-    # Several results read the timeline; keep it rather than recompute it.
-    timeline = timeline.persist(StorageLevel.MEMORY_AND_DISK)
-    return Replay(spec, master, snap, timeline, steps, mapping)
-
-
-def _vals_differ(spec: DatasetSpec, a: str, b: str) -> F.Column:
-    if not spec.overwritten:
-        return F.lit(False)
-    return reduce(
-        lambda x, y: x | y,
-        [~F.col(f"{a}.{c}").eqNullSafe(F.col(f"{b}.{c}")) for c in spec.overwritten],
-    )
-
-
-def replay_counts(r: Replay) -> DataFrame:
-    """Per applied file: deleted, matched, changed, inserted, rows_after."""
-    spark = r.master.sparkSession
-    spec = r.spec
-    t = r.timeline
-    present = t.where(F.col("ord") >= 1).groupBy("ord").agg(
-        F.sum(F.when(~F.col("is_start"), F.col("island_copies")).otherwise(0)).alias("matched"),
-        F.sum(F.when(F.col("is_start"), 1).otherwise(0)).alias("inserted"),
-        F.sum(
-            F.when(
-                ~F.col("is_start") & (F.col("ord") >= 2) & _vals_differ(spec, "prev_vals", "vals"),
-                F.col("island_copies"),
-            ).otherwise(0)
-        ).alias("changed_later"),
-        F.sum("island_copies").alias("rows_after"),
-    )
-    gone = (
-        t.where(
-            (F.col("ord") < F.lit(r.last))
-            & (F.col("next_ord").isNull() | (F.col("next_ord") != F.col("ord") + 1))
-        )
-        .groupBy((F.col("ord") + 1).alias("ord"))
-        .agg(F.sum("island_copies").alias("deleted"))
-    )
-    steps = spark.createDataFrame(
-        [(s.order, s.file_name) for s in r.steps], "ord bigint, file_name string"
-    )
-    first_changed = _first_step_changed(r)
-    out = steps.join(present, "ord", "left").join(gone, "ord", "left").join(first_changed, "ord", "left")
-    z = F.lit(0).cast("bigint")
-    return out.select(
-        F.lit(spec.name).alias("dataset"),
-        "file_name",
-        F.col("ord").alias("snapshot_order"),
-        F.coalesce("deleted", z).cast("bigint").alias("deleted"),
-        F.coalesce("matched", z).cast("bigint").alias("matched"),
-        (F.coalesce("changed_later", z) + F.coalesce("changed_first", z)).cast("bigint").alias("changed"),
-        F.coalesce("inserted", z).cast("bigint").alias("inserted"),
-        F.coalesce("rows_after", z).cast("bigint").alias("rows_after"),
-    )
-
-
-def _first_step_changed(r: Replay) -> DataFrame:
-    """Changed rows of the first file: each starting-master copy against its values.
-
-    Later files compare with the previous file's values inside the timeline;
-    the first compares the starting master's own rows, joined back by key.
-    """
-    spec = r.spec
-    keys = _keys(spec)
-    matched = r.timeline.where((F.col("ord") == 1) & ~F.col("is_start")).select(*keys, "ord", "vals")
-    rows = _master_rows(r).join(matched, keys)
-    differs = (
-        reduce(lambda a, b: a | b, [~F.col(c).eqNullSafe(F.col(f"vals.{c}")) for c in spec.overwritten])
-        if spec.overwritten
-        else F.lit(False)
-    )
-    return rows.groupBy("ord").agg(F.count_if(differs).alias("changed_first"))
-
-
-def _master_rows(r: Replay) -> DataFrame:
-    return _with_keys(r.master, r.spec, r.keys)
-
-
-def replay_final(r: Replay) -> DataFrame:
-    """The master left by the last applied file, with ``island`` (start order)."""
-    spec = r.spec
-    keys = _keys(spec)
-    if not r.steps:
-        return r.master.withColumn("island", F.lit(0).cast("bigint"))
-    final = r.timeline.where(F.col("ord") == F.lit(r.last))
-    from_master = final.where(F.col("island") == 0).select(*keys, "vals", "island")
-    carried = _master_rows(r).join(from_master, keys)
-    cols_m = [
-        (F.col(f"vals.{c}") if c in spec.overwritten else F.col(c)).alias(c) for c in spec.names
-    ]
-    part_m = carried.select(*cols_m, "island")
-    inserted = final.where(F.col("island") > 0)
-    cols_i = [
-        (F.col(f"vals.{c}") if c in spec.overwritten else F.col(f"island_start.{c}")).alias(c)
-        for c in spec.names
-    ]
-    part_i = inserted.select(*cols_i, "island")
-    return part_m.unionByName(part_i)
-
-
-def replay_losses(r: Replay, key_text) -> DataFrame:
-    """Rows deleted by a file while they held a note or an action date.
-
-    ``key_text`` maps a DataFrame in the spec's layout to the shown key.
-    """
-    spec = r.spec
-    keys = _keys(spec)
-    if not r.steps:
-        return None
-    files = r.master.sparkSession.createDataFrame(
-        [(s.order, s.file_name) for s in r.steps], "ord bigint, deleted_by string"
-    )
-    dropped = r.timeline.where(
-        (F.col("ord") < F.lit(r.last))
-        & (F.col("next_ord").isNull() | (F.col("next_ord") != F.col("ord") + 1))
-    ).withColumn("step", F.col("ord") + 1)
-    dropped = dropped.join(files, dropped["step"] == files["ord"]).drop(files["ord"])
-    # Rows carried from the starting master: each copy with its own annotations.
-    from_master = dropped.where(F.col("island") == 0).select(*keys, "vals", "ord", "deleted_by")
-    m = _master_rows(r).join(from_master, keys)
-    cols_m = [
-        (
-            F.when(F.col("ord") >= 1, F.col(f"vals.{c}")).otherwise(F.col(c))
-            if c in spec.overwritten
-            else F.col(c)
-        ).alias(c)
-        for c in spec.names
-    ]
-    part_m = m.select(*cols_m, "deleted_by")
-    cols_i = [
-        (F.col(f"vals.{c}") if c in spec.overwritten else F.col(f"island_start.{c}")).alias(c)
-        for c in spec.names
-    ]
-    part_i = dropped.where(F.col("island") > 0).select(*cols_i, "deleted_by")
-    lost = part_m.unionByName(part_i).where(
-        (F.col("note").isNotNull() & (F.col("note") != "")) | F.col("action_date").isNotNull()
-    )
-    return lost.select(
-        F.lit(spec.name).alias("dataset"),
-        F.col("deleted_by").alias("file_name"),
-        key_text(spec).alias("key_text"),
-        "note",
-        "action_date",
-    )
+def digest(columns: Iterable[str]) -> F.Column:
+    """A hash of the columns' values, NULLs told from absent values."""
+    parts = [value for c in columns for value in (F.col(c), F.col(c).isNull())]
+    return F.xxhash64(*parts) if parts else F.lit(0).cast("bigint")
 
 
 def change_log(staged: DataFrame, steps: list[FileStep], spec: DatasetSpec, key_text) -> DataFrame:
@@ -332,15 +93,13 @@ def change_log(staged: DataFrame, steps: list[FileStep], spec: DatasetSpec, key_
         [(s.order, s.file_name) for s in steps], "next_ord_ bigint, next_file string"
     )
     mapping = canonical_keys([staged], spec)
-    by_file = Window.partitionBy("export_file", *keys).orderBy("row_no")
-    first = _with_keys(staged, spec, mapping).withColumn("_rn", F.row_number().over(by_file)).where("_rn = 1")
-    snap = first.select(
-        *keys,
-        F.col("snapshot_order").cast("bigint").alias("ord"),
-        F.col("export_file").alias("file_name"),
-        key_text(spec).alias("key_text"),
-        F.struct(*values).alias("vals"),
+    # Only keys and a digest of the values are shuffled; of a key staged twice, the first row counts.
+    rows = _with_keys(staged, spec, mapping).select(
+        *keys, F.col("snapshot_order").cast("bigint").alias("ord"), F.col("export_file").alias("file_name"),
+        F.struct("row_no", key_text(spec).alias("key_text"), digest(values).alias("vals")).alias("row"),
     )
+    snap = rows.groupBy(*keys, "ord", "file_name").agg(F.min("row").alias("row"))
+    snap = snap.select(*keys, "ord", "file_name", "row.key_text", "row.vals")
     w = Window.partitionBy(*keys).orderBy("ord")
     t = snap.select(
         "*",
@@ -380,26 +139,3 @@ def respellings(staged: DataFrame, spec: DatasetSpec, key_text) -> DataFrame:
     return a.join(b, cond).where(F.col("earlier_key") != F.col("later_key")).select(
         "earlier_file", "later_file", "earlier_key", "later_key"
     )
-
-
-def replay_states(r: Replay) -> DataFrame:
-    """The master after every applied file, tagged with the file's ``ord``.
-
-    Starting-master rows are expanded once per file they survive; this is
-    the same data the file-by-file writes would produce, in one plan.
-    """
-    spec = r.spec
-    keys = _keys(spec)
-    t = r.timeline.where(F.col("ord") >= 1)
-    from_master = t.where(F.col("island") == 0).select(*keys, "vals", "ord")
-    part_m = _master_rows(r).join(from_master, keys).select(
-        *[(F.col(f"vals.{c}") if c in spec.overwritten else F.col(c)).alias(c) for c in spec.names], "ord"
-    )
-    part_i = t.where(F.col("island") > 0).select(
-        *[
-            (F.col(f"vals.{c}") if c in spec.overwritten else F.col(f"island_start.{c}")).alias(c)
-            for c in spec.names
-        ],
-        "ord",
-    )
-    return part_m.unionByName(part_i)

@@ -7,11 +7,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions.text import collated, key_text
+from ledgerline.functions.text import key_text
 from ledgerline.operators import replay as rp
-from ledgerline.operators.edits import edit_key_text, edit_keys, valid_edits
-from ledgerline.functions.dates import parse_date_text
-from ledgerline.operators.lifetimes import Lifetimes, lifetimes, outcomes
+from ledgerline.operators.edits import edit_key_text
+from ledgerline.operators.lifetimes import Lifetimes, annotated, deleted_rows, file_counts, final_rows, lifetimes, outcomes
 from ledgerline.plans.snapshots import staged_rows
 from ledgerline.plans.workspace import Workspace
 from ledgerline.specs import INVOICES, QUOTES, TESTS, DatasetSpec
@@ -24,10 +23,6 @@ def shown_key(spec: DatasetSpec) -> F.Column:
     return key_text(*spec.key)
 
 
-def _shown(spec: DatasetSpec) -> F.Column:
-    return shown_key(spec)
-
-
 def file_steps(ws: Workspace, spec: DatasetSpec, staged: DataFrame) -> list[rp.FileStep]:
     """Routed files of a dataset with their staged row counts (one row per file)."""
     counts = staged.groupBy(F.col("export_file").alias("file_name")).agg(F.count("*").alias("n"))
@@ -43,20 +38,13 @@ def file_steps(ws: Workspace, spec: DatasetSpec, staged: DataFrame) -> list[rp.F
     )
 
 
-def build(ws: Workspace, spec: DatasetSpec) -> rp.Replay:
-    path = ws.path("staging_history", spec.name)
-    staged_rows(ws, spec).write.mode("overwrite").parquet(path)
-    staged = ws.spark.read.parquet(path)
-    return rp.build_replay(ws.master(spec), staged, file_steps(ws, spec, staged), spec)
-
-
-def lives(ws: Workspace, spec: DatasetSpec, with_edits: bool = True) -> Lifetimes:
+def lives(ws: Workspace, spec: DatasetSpec, with_edits: bool = True, digests: bool = False) -> Lifetimes:
     """The dataset's rows over all routed files, with the edits they met."""
     path = ws.path("staging_history", spec.name)
     staged_rows(ws, spec).write.parquet(path)
     staged = ws.spark.read.parquet(path)
-    edits, steps = ws.table("worklist_edits").where(F.lit(with_edits)), file_steps(ws, spec, staged)
-    return lifetimes(ws.raw_master(spec), staged, steps, edits, spec, ws.path("lifetimes", spec.name))
+    edits, steps = ws.table("worklist_edits") if with_edits else None, file_steps(ws, spec, staged)
+    return lifetimes(ws.raw_master(spec), staged, steps, edits, spec, ws.path("lifetimes", spec.name), digests)
 
 
 def _union(parts):
@@ -66,20 +54,18 @@ def _union(parts):
 def snapshot_counts_history(spark: SparkSession, tables: str) -> DataFrame:
     """Sync counts of every routed file, replaying each dataset in arrival order."""
     ws = Workspace(spark, tables, "snapshot_counts_history")
-    return _union([rp.replay_counts(build(ws, s)) for s in SPECS])
+    return _union([file_counts(lives(ws, s, with_edits=False, digests=True)) for s in SPECS])
 
 
 def annotated_rows_lost(spark: SparkSession, tables: str) -> DataFrame:
     """Notes and action dates destroyed when a replayed snapshot deletes their row."""
     ws = Workspace(spark, tables, "annotated_rows_lost")
-    parts = [rp.replay_losses(build(ws, s), _shown) for s in SPECS]
-    return _union([p for p in parts if p is not None])
-
-
-def replayed_master(spark: SparkSession, tables: str, spec: DatasetSpec) -> DataFrame:
-    """The master left by replaying every routed file of ``spec`` (no edits)."""
-    ws = Workspace(spark, tables, f"replay_{spec.name}")
-    return rp.replay_final(build(ws, spec)).drop("island")
+    parts = []
+    for spec in SPECS:
+        h = lives(ws, spec, with_edits=False)
+        lost = deleted_rows(h).where(annotated()).join(h.file_names().withColumnRenamed("ord", "deleted"), "deleted")
+        parts.append(lost.select(F.lit(spec.name).alias("dataset"), "file_name", shown_key(spec).alias("key_text"), "note", "action_date"))
+    return _union(parts)
 
 
 def snapshot_change_log(spark: SparkSession, tables: str) -> DataFrame:
@@ -92,14 +78,14 @@ def snapshot_change_log(spark: SparkSession, tables: str) -> DataFrame:
             rp.FileStep(r["snapshot_order"], r["file_name"], r["received_at"], 1)
             for r in ws.routed(spec).collect()
         ]
-        parts.append(rp.change_log(staged, steps, spec, _shown))
+        parts.append(rp.change_log(staged, steps, spec, shown_key))
     return _union(parts)
 
 
 def test_key_respellings(spark: SparkSession, tables: str) -> DataFrame:
     """Test keys whose spelling changes between consecutive files."""
     ws = Workspace(spark, tables, "test_key_respellings")
-    return rp.respellings(staged_rows(ws, TESTS), TESTS, _shown)
+    return rp.respellings(staged_rows(ws, TESTS), TESTS, shown_key)
 
 
 # Export dates written in file names: ISO, month-day-year, compact, and "Mon DD YYYY".
@@ -153,41 +139,10 @@ def replay_worklist_history(spark: SparkSession, tables: str) -> DataFrame:
     """All three masters rebuilt by replaying snapshots and edits in arrival order.
 
     An edit applies to the rows present when it arrives and lasts while its
-    key stays in every following snapshot; a key that leaves and returns
-    starts over.  So a final row keeps the latest edit received since its
-    key's current run of snapshots began (any edit when the run goes back to
-    the starting master), else its annotations from that start.
+    key stays in every following snapshot; a key that leaves and returns starts over.
     """
     ws = Workspace(spark, tables, "replay_worklist_history")
-    edits = ws.table("worklist_edits")
-    parts = []
-    for spec in SPECS:
-        r = build(ws, spec)
-        final = rp.replay_final(r)
-        starts = spark.createDataFrame(
-            [(0, None)] + [(s.order, s.received_at) for s in r.steps], "island bigint, since timestamp"
-        )
-        final = final.join(F.broadcast(starts), "island", "left")
-        parts.append(_apply_since(final, edits, spec))
-    return _union(parts)
-
-
-def _apply_since(final: DataFrame, edits: DataFrame, spec: DatasetSpec) -> DataFrame:
-    kcols = [f"_k{i}" for i in range(len(spec.key))]
-    rows = final.withColumns({f"_k{i}": collated(F.col(k), spec.collation) for i, k in enumerate(spec.key)})
-    since = rows.select(*kcols, "since").distinct()
-    e = valid_edits(edits, spec).select(
-        *[collated(c, spec.collation).alias(f"_k{i}") for i, c in enumerate(edit_keys(spec))],
-        "seq", "note", "action_date", F.col("received_at").alias("_at"),
-    )
-    effective = e.join(since, kcols).where(F.col("since").isNull() | (F.col("_at") >= F.col("since")))
-    winners = effective.groupBy(*kcols).agg(F.max_by(F.struct("note", "action_date"), "seq").alias("w"))
-    out = rows.join(winners, kcols, "left")
-    note = F.when(F.col("w").isNotNull(), F.coalesce("w.note", F.lit(""))).otherwise(F.col("note"))
-    action = F.when(F.col("w").isNotNull(), parse_date_text("w.action_date")).otherwise(F.col("action_date"))
-    return out.select(
-        F.lit(spec.name).alias("dataset"),
-        edit_key_text(spec).alias("key_text"),
-        note.alias("note"),
-        action.alias("action_date"),
-    )
+    return _union([
+        final_rows(lives(ws, spec)).select(F.lit(spec.name).alias("dataset"), edit_key_text(spec).alias("key_text"), "note", "action_date")
+        for spec in SPECS
+    ])

@@ -4,7 +4,7 @@ Each micro-batch holds the rows of whole landed files.  The files it
 contains are applied in snapshot order, each as its own sync of the master
 left by the one before: two snapshots are never merged into one sync, or
 keys that only the earlier file dropped would survive.  The chain of syncs
-is computed in one plan by the replay window (see ``operators.replay``), so
+is computed at once from the lives of its rows (see ``operators.lifetimes``), so
 a batch of many files, such as a backlog after an outage, costs one job
 rather than one job per file.  Every file still gives its own master
 version recording the file name and its counts, so a replayed batch skips
@@ -16,15 +16,18 @@ Run one writer per master.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from itertools import takewhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.operators import replay as rp
+from ledgerline.operators.lifetimes import file_counts, lifetimes, rows_at
+from ledgerline.operators.replay import FileStep
 from ledgerline.operators.staging import stage
 from ledgerline.operators.sync import COUNT_COLUMNS, EmptySnapshotError
+from ledgerline.sources import fs
 from ledgerline.sources.inbox import dataset_of
 from ledgerline.sources.store import VersionedTable
 from ledgerline.specs import DatasetSpec
@@ -38,13 +41,13 @@ def apply_files(store: VersionedTable, staged: DataFrame, files: list, spec: Dat
     """Apply files in order to the latest master, one version per file.
 
     ``files`` are rows (file_name, snapshot_order, received_at, staged_rows)
-    in apply order.  The chain of syncs is computed at once by the replay
-    window and every intermediate master is written in one partitioned job.
+    in apply order.  The chain of syncs is computed at once and every
+    intermediate master is written in one partitioned job.
     Files before an empty snapshot are applied; the empty one stops the
     stream.
     """
     steps = [
-        rp.FileStep(i, f["file_name"], f["received_at"], f["staged_rows"] or 0) for i, f in enumerate(files, 1)
+        FileStep(i, f["file_name"], f["received_at"], f["staged_rows"] or 0) for i, f in enumerate(files, 1)
     ]
     local = {f["file_name"]: i for i, f in enumerate(files, 1)}
     order = F.create_map(*[x for name, i in local.items() for x in (F.lit(name), F.lit(i))])
@@ -54,18 +57,16 @@ def apply_files(store: VersionedTable, staged: DataFrame, files: list, spec: Dat
     full = list(takewhile(lambda s: s.staged_rows, steps))
     reports = []
     if full:
-        r = rp.build_replay(store.read(), rows, full, spec)
-        counts = {c["snapshot_order"]: c.asDict() for c in rp.replay_counts(r).collect()}
-        infos = {}
-        for s in r.steps:
-            f = files[s.order - 1]
-            c = counts[s.order]
-            info = dict(file_name=f["file_name"], snapshot_order=f["snapshot_order"], batch_id=batch_id,
-                        staged_rows=f["staged_rows"],
-                        **{k: c[k] for k in COUNT_COLUMNS})
-            infos[s.order] = info
-            reports.append(info)
-        store.write_many(rp.replay_states(r), "ord", infos)
+        folder = f"{store.root}/_lifetimes-{uuid.uuid4().hex[:8]}"
+        h = lifetimes(store.read(), rows, full, None, spec, folder, digests=True)
+        counts = {c["snapshot_order"]: c.asDict() for c in file_counts(h).collect()}
+        for s in h.steps:
+            f, c = files[s.order - 1], counts[s.order]
+            reports.append(dict(file_name=f["file_name"], snapshot_order=f["snapshot_order"], batch_id=batch_id,
+                                staged_rows=f["staged_rows"], **{k: c[k] for k in COUNT_COLUMNS}))
+        states = rows_at(h, h.held.where("ord > 0")).select(*spec.names, "ord")
+        store.write_many(states, "ord", {s.order: r for s, r in zip(h.steps, reports)})
+        fs.delete(store.spark, folder)
     if len(full) < len(steps):
         empty = steps[len(full)].file_name
         raise EmptySnapshotError(f"{spec.name} snapshot {empty} has no rows; stream stopped")

@@ -3,11 +3,11 @@
 from pyspark.sql import functions as F
 
 from ledgerline.operators import edits as edit_ops
+from ledgerline.operators import lifetimes as lt
 from ledgerline.operators.staging import first_per_key, stage
 from ledgerline.operators.sync import sync_plan
 from ledgerline.plans import history, snapshots
 from ledgerline.plans.workspace import Workspace
-from ledgerline.operators import replay as rp
 from ledgerline.specs import INVOICES, TESTS
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
@@ -34,8 +34,8 @@ def test_single_file_sync_is_one_equi_join_with_pushed_filter(spark, small):
 
 def test_replay_and_edits_stay_in_the_jvm(spark, small):
     ws = Workspace(spark, small, "test_plans_replay")
-    r = history.build(ws, TESTS)
-    for df in (rp.replay_counts(r), rp.replay_final(r), rp.replay_losses(r, history.shown_key)):
+    h = history.lives(ws, TESTS, digests=True)
+    for df in (lt.file_counts(h), lt.final_rows(h), lt.deleted_rows(h), lt.rows_met(h)):
         text = executed(df)
         assert not any(n in text for n in PAIR_JOINS + PYTHON_NODES)
     edits = ws.table("worklist_edits")

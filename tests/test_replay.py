@@ -2,8 +2,9 @@
 
 import pytest
 
-from ledgerline.operators import replay as rp
-from ledgerline.plans.history import build, shown_key
+from ledgerline.functions.text import key_text
+from ledgerline.operators import lifetimes as lt
+from ledgerline.plans.history import file_steps, lives, staged_rows
 from ledgerline.plans.workspace import Workspace
 from ledgerline.specs import INVOICES, QUOTES, TESTS
 from tests import reference as ref
@@ -11,10 +12,10 @@ from tests import reference as ref
 
 def _case(spark, tables, spec):
     ws = Workspace(spark, tables, "test_replay")
-    r = build(ws, spec)
+    r = lives(ws, spec, with_edits=False, digests=True)
     master = [row.asDict() for row in ws.raw_master(spec).collect()]
-    staged = [row.asDict() for row in r.snap.sparkSession.read.parquet(ws.path("staging_history", spec.name)).collect()]
-    orders = [(s.order, s.file_name) for s in rp.applied_steps(r.steps)]
+    staged = [row.asDict() for row in spark.read.parquet(ws.path("staging_history", spec.name)).collect()]
+    orders = [(s.order, s.file_name) for s in r.steps]
     return r, ref.replay(master, staged, spec, orders)
 
 
@@ -25,18 +26,18 @@ def test_replay_matches_file_by_file_sync(spark, request, spec, which):
     r, (final, history, losses) = _case(spark, tables, spec)
     assert len(r.steps) > 3
 
-    got_final = ref.as_tuples([row.asDict() for row in rp.replay_final(r).collect()], spec.names)
+    got_final = ref.as_tuples([row.asDict() for row in lt.final_rows(r).collect()], spec.names)
     assert got_final == ref.as_tuples(final, spec.names)
 
     cols = ["snapshot_order", "file_name", "deleted", "matched", "changed", "inserted", "rows_after"]
-    got_counts = sorted(tuple(row[c] for c in cols) for row in rp.replay_counts(r).collect())
+    got_counts = sorted(tuple(row[c] for c in cols) for row in lt.file_counts(r).collect())
     assert got_counts == sorted(tuple(h[c] for c in cols) for h in history)
     for a, b in zip(got_counts, got_counts[1:]):
         assert a[-1] == b[2] + b[3]  # rows after one file = deleted + matched of the next
 
     got_losses = sorted(
-        (row["file_name"], row["key_text"], row["note"], str(row["action_date"]))
-        for row in rp.replay_losses(r, shown_key).collect()
+        (r.steps[row["deleted"] - 1].file_name, row["key_text"], row["note"], str(row["action_date"]))
+        for row in lt.deleted_rows(r).where(lt.annotated()).withColumn("key_text", key_text(*spec.key)).collect()
     )
     def shown(d):
         return "|".join("" if d[k] is None else d[k] for k in spec.key)
@@ -55,9 +56,9 @@ def test_history_with_edits_matches_event_by_event_replay(spark, request, which)
              .dropDuplicates(["seq"]).collect()]
     expected = []
     for spec in (INVOICES, QUOTES, TESTS):
-        r = build(ws, spec)
-        staged = [row.asDict() for row in spark.read.parquet(ws.path("staging_history", spec.name)).collect()]
-        files = {s.order: s for s in rp.applied_steps(r.steps)}
+        rows = staged_rows(ws, spec)
+        staged = [row.asDict() for row in rows.collect()]
+        files = {s.order: s for s in file_steps(ws, spec, rows)}
         events = [(s.received_at, 0, s.order, None) for s in files.values()]
         for e in edits:
             parts = [e[c] for c in edit_keys(spec)]
