@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ledgerline.plans.annotations import key_columns
+from ledgerline.plans.branch import text_fields
+from ledgerline.plans.workspace import Workspace
 from ledgerline.sources.store import VersionedTable
 from ledgerline.sources.tables import EXPORT_TABLES
-from ledgerline.plans.workspace import Workspace
 from ledgerline.specs import INVOICES, QUOTES, TESTS, DatasetSpec
 from ledgerline.streaming import edits as edit_stream
 from ledgerline.streaming import requests as request_stream
+from ledgerline.streaming.merged import start_merged_stream
+from ledgerline.streaming.parts import part_report, start_part_stream
 from ledgerline.streaming.snapshots import start_snapshot_stream
 from ledgerline.streaming.sources import run_until_caught_up, stream_table
 
@@ -43,6 +50,36 @@ def stream_test_snapshots(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def run_merged_stream(ws: Workspace, spec: DatasetSpec) -> VersionedTable:
+    """The master of ``spec`` after all exports and edits, applied in order of arrival."""
+    store = VersionedTable(ws.spark, ws.path("masters", spec.name), ws.raw_master(spec))
+    exports = stream_table(ws.spark, ws.tables, EXPORT_TABLES[spec.name], files_per_trigger=None)
+    edits = stream_table(ws.spark, ws.tables, "worklist_edits", files_per_trigger=None)
+    run_until_caught_up(start_merged_stream(
+        exports, edits, lambda: ws.routed(spec), spec, store, ws.path("checkpoints", f"changes_{spec.name}"), ws.path("changes", spec.name)
+    ))
+    return store
+
+
+def stream_snapshots_with_edits(spark: SparkSession, tables: str) -> DataFrame:
+    """All three worklists after streaming exports and staff edits together, in order of arrival."""
+    ws = Workspace(spark, tables, "stream_snapshots_with_edits")
+    parts = []
+    for spec in (INVOICES, QUOTES, TESTS):
+        rows = run_merged_stream(ws, spec).read()
+        parts.append(rows.select(F.lit(spec.name).alias("dataset"), *key_columns(spec), text_fields(rows).alias("fields")))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def apply_export_parts(ws: Workspace, spec: DatasetSpec, parts: DataFrame) -> DataFrame:
+    """Stream exports that land in parts into their master; one row per routed file with its sync."""
+    store, folder = ws.store(spec), ws.path("parts", spec.name)
+    run_until_caught_up(start_part_stream(
+        parts, lambda: ws.routed(spec), spec, store, ws.path("checkpoints", f"parts_{spec.name}"), folder
+    ))
+    return part_report(ws.routed(spec), store, folder, spec)
+
+
 def run_edit_stream(ws: Workspace) -> dict:
     specs = (INVOICES, QUOTES, TESTS)
     masters = {s.name: VersionedTable(ws.spark, ws.path("masters", s.name), ws.raw_master(s)) for s in specs}
