@@ -30,4 +30,5 @@ ORACLES: dict[str, str] = {
     "lookup_by_keys": edits.LOOKUP_BY_KEYS_SQL,
     "request_log_records": requests.REQUEST_RECORDS_SQL,
     "request_errors_by_route_hour": requests.REQUEST_ERRORS_SQL,
+    "client_visits": requests.CLIENT_VISITS_SQL,
 }

@@ -3,9 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerline.operators.requests import distinct_clients_per_day, errors_by_route_hour, request_records
+from ledgerline.operators.requests import (
+    clients_in_periods,
+    daily_clients,
+    distinct_clients_per_day,
+    errors_by_route_hour,
+    merged_days,
+    request_records,
+)
 from ledgerline.plans.workspace import Workspace
+from ledgerline.sources.store import VersionedTable
 
 
 def request_log_records(spark: SparkSession, tables: str) -> DataFrame:
@@ -22,6 +31,22 @@ def approx_distinct_clients_per_day(spark: SparkSession, tables: str) -> DataFra
     return distinct_clients_per_day(request_records(ws.table("request_log")))
 
 
+def add_requests(summaries: VersionedTable, requests: DataFrame) -> None:
+    """Add requests to the stored summary of their days."""
+    new = daily_clients(request_records(requests))
+    summaries.write(merged_days(summaries.read(), new) if summaries.latest_version() else new)
+
+
+def distinct_clients_per_period(spark: SparkSession, tables: str) -> DataFrame:
+    """Clients of the 7, 30 and 90 days up to every day with a request, from stored daily summaries."""
+    ws = Workspace(spark, tables, "distinct_clients_per_period")
+    summaries = VersionedTable(spark, ws.path("daily_clients"))
+    add_requests(summaries, ws.table("request_log"))
+    stored = summaries.read()
+    periods = stored.select(F.col("day").alias("last_day"), F.explode(F.array(*map(F.lit, (7, 30, 90)))).alias("days"))
+    return clients_in_periods(stored, periods)
+
+
 def request_errors_batch(spark: SparkSession, tables: str) -> DataFrame:
     """Requests and failures per route and hour over the whole table."""
     ws = Workspace(spark, tables, "request_errors")
@@ -55,3 +80,14 @@ SELECT date_trunc('hour', ts) AS hour_start, route, count(*) AS requests,
        CAST(count_if(status >= 500) AS BIGINT) AS server_errors
 FROM ({REQUEST_RECORDS_SQL}) GROUP BY 1, 2
 """
+
+# Visits: a client's requests with less than 30 minutes between neighbours (DuckDB).
+CLIENT_VISITS_SQL = f"""
+WITH r AS (
+  SELECT *, coalesce(ts - lag(ts) OVER w >= INTERVAL 30 MINUTE, true) AS first
+  FROM ({REQUEST_RECORDS_SQL}) WINDOW w AS (PARTITION BY client_ip ORDER BY ts)),
+v AS (SELECT *, sum(first::INT) OVER (PARTITION BY client_ip ORDER BY ts) AS visit FROM r)
+SELECT client_ip, min(ts) AS first_at, max(ts) AS last_at, count(*) AS requests,
+       count(DISTINCT route) AS routes, CAST(count_if(status >= 400) AS BIGINT) AS errors
+FROM v GROUP BY client_ip, visit
+"""

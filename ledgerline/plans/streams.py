@@ -116,3 +116,12 @@ def request_errors_by_route_hour(spark: SparkSession, tables: str) -> DataFrame:
     )
     run_until_caught_up(q)
     return table.read()
+
+
+def client_visits(spark: SparkSession, tables: str) -> DataFrame:
+    """When and how each client used the API, by visits kept current by a stream."""
+    ws = Workspace(spark, tables, "client_visits")
+    table = VersionedTable(spark, ws.path("visits"))
+    requests = stream_table(spark, tables, "request_log")
+    run_until_caught_up(request_stream.start_visit_stream(requests, table, ws.path("checkpoints", "visits")))
+    return table.read()

@@ -30,3 +30,14 @@ def receivables_aging(spark: SparkSession, tables: str) -> DataFrame:
 def test_completions(spark: SparkSession, tables: str) -> DataFrame:
     """Assembly tests completed during the export history, and how late they were."""
     return trends.completed_tests(*_history(spark, tables, "test_completions", TESTS))
+
+
+def payments_after_contact(spark: SparkSession, tables: str) -> DataFrame:
+    """How soon after staff first noted a contact each past-due invoice was paid down or cleared."""
+    ws = Workspace(spark, tables, "payments_after_contact")
+    return trends.payments_after_contact(*_history(spark, tables, "payments_after_contact", INVOICES), ws.table("worklist_edits"))
+
+
+def plan_test_trips(spark: SparkSession, tables: str) -> DataFrame:
+    """Field trips that cover all assemblies due at a site within 30 days."""
+    return trends.test_trips(Workspace(spark, tables, "plan_test_trips").raw_master(TESTS))

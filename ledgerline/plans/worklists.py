@@ -12,6 +12,7 @@ from ledgerline.functions.dates import format_us_date
 from ledgerline.functions.text import key_text
 from ledgerline.operators import quality
 from ledgerline.operators import worklists as wl
+from ledgerline.operators.customers import customers
 from ledgerline.operators.followup import proposed_action_date, quote_follow_up_date
 from ledgerline.operators.layout import conform_columns, repair_null_keys
 from ledgerline.operators.ordering import with_position
@@ -25,6 +26,13 @@ DEFAULT_QUOTE_AS_OF = dt.date(2025, 11, 30)
 DEFAULT_SEARCH = "4100"
 
 
+def master_keys(ws: Workspace) -> DataFrame:
+    """``dataset`` and ``record_key`` of every row of the three masters; for tests the serial."""
+    keys = {INVOICES: "invoice", QUOTES: "quote", TESTS: "serial"}
+    parts = [ws.raw_master(s).select(F.lit(s.name).alias("dataset"), F.col(k).alias("record_key")) for s, k in keys.items()]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
 def _ws(spark, tables, job) -> Workspace:
     return Workspace(spark, tables, job)
 
@@ -350,3 +358,10 @@ SELECT serial, customer_address_line_1, assembly_location, next_test_due, note,
   FROM test_master)
 WHERE rn = 1
 """
+
+
+def customers_by_similar_name(spark: SparkSession, tables: str) -> DataFrame:
+    """Customers instead of rows: names spelled differently brought together, with what is uncontacted."""
+    ws = _ws(spark, tables, "customers_by_similar_name")
+    parts = [ws.raw_master(s).select(F.lit(s.name).alias("dataset"), F.col(s.customer).alias("name"), "note") for s in (INVOICES, QUOTES, TESTS)]
+    return customers(parts[0].unionByName(parts[1]).unionByName(parts[2]), ws.path("customers"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from ledgerline.operators.requests import errors_by_route_hour, request_records
+from ledgerline.operators.requests import client_visits, errors_by_route_hour, request_records
 from ledgerline.sources.store import VersionedTable
 from ledgerline.streaming.sources import batch_name
 
@@ -55,3 +55,24 @@ def start_error_count_stream(requests: DataFrame, table: VersionedTable, checkpo
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
+
+
+def start_visit_stream(requests: DataFrame, table: VersionedTable, checkpoint: str, available_now: bool = True):
+    """Visits per client, written to ``table`` after every batch.
+
+    A late request may join two visits, so every batch gives all visits anew.
+    """
+
+    def write(visits: DataFrame, batch_id: int) -> None:
+        batch = batch_name(table.spark, checkpoint, batch_id)
+        if not table.applied("batch", batch):
+            table.write(visits, {"batch": batch})
+
+    writer = (
+        client_visits(request_records(requests)).writeStream.queryName("client_visits")
+        .outputMode("complete")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(write)
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()

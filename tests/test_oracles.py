@@ -33,6 +33,7 @@ JOBS = {
     "lookup_by_keys": edits.lookup_by_keys,
     "request_log_records": requests.request_log_records,
     "request_errors_by_route_hour": streams.request_errors_by_route_hour,
+    "client_visits": streams.client_visits,
 }
 
 
