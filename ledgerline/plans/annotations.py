@@ -11,11 +11,9 @@ from ledgerline.functions.text import collated
 from ledgerline.operators.lifetimes import lost_notes, rows_met
 from ledgerline.operators.moves import master_with_notes, moved_rows, with_carried_notes
 from ledgerline.plans.branch import text_fields
-from ledgerline.plans.history import lives
+from ledgerline.plans.history import all_lives, lives
 from ledgerline.plans.workspace import Workspace
-from ledgerline.specs import INVOICES, QUOTES, TESTS, DatasetSpec
-
-SPECS = (INVOICES, QUOTES, TESTS)
+from ledgerline.specs import TESTS, DatasetSpec
 
 
 def key_columns(spec: DatasetSpec) -> list[Column]:
@@ -34,9 +32,10 @@ def restore_lost_notes(spark: SparkSession, tables: str) -> DataFrame:
     """
     ws = Workspace(spark, tables, "restore_lost_notes")
     parts = []
-    for spec in SPECS:
+    for h in all_lives(ws):
+        spec = h.spec
         same = collated("serial", spec.collation) if spec is TESTS else F.col(spec.key[0])
-        found = lost_notes(lives(ws, spec), same)
+        found = lost_notes(h, same)
         parts.append(found.select(F.lit(spec.name).alias("dataset"), *key_columns(spec), "lost_note", "lost_action_date", "deleted_by"))
     return reduce(DataFrame.unionByName, parts)
 
@@ -45,9 +44,9 @@ def edit_audit_trail(spark: SparkSession, tables: str) -> DataFrame:
     """Every staff edit beside the full worklist row as it stood when the edit arrived."""
     ws = Workspace(spark, tables, "edit_audit_trail")
     parts = []
-    for spec in SPECS:
-        rows = rows_met(lives(ws, spec))
-        fields = text_fields(rows.select(spec.names))
+    for h in all_lives(ws):
+        rows = rows_met(h)
+        fields = text_fields(rows.select(h.spec.names))
         parts.append(rows.select(
             "seq", "dataset", "edited_by", "received_at", "file_name", fields.alias("met"), "new_note", "new_action_date"
         ))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -47,6 +48,12 @@ def lives(ws: Workspace, spec: DatasetSpec, with_edits: bool = True, digests: bo
     return lifetimes(ws.raw_master(spec), staged, steps, edits, spec, ws.path("lifetimes", spec.name), digests)
 
 
+def all_lives(ws: Workspace, **options) -> list[Lifetimes]:
+    """``lives`` of the three datasets, worked out side by side as none needs another."""
+    with ThreadPoolExecutor(len(SPECS)) as pool:
+        return list(pool.map(lambda spec: lives(ws, spec, **options), SPECS))
+
+
 def _union(parts):
     return reduce(lambda a, b: a.unionByName(b), parts)
 
@@ -54,17 +61,16 @@ def _union(parts):
 def snapshot_counts_history(spark: SparkSession, tables: str) -> DataFrame:
     """Sync counts of every routed file, replaying each dataset in arrival order."""
     ws = Workspace(spark, tables, "snapshot_counts_history")
-    return _union([file_counts(lives(ws, s, with_edits=False, digests=True)) for s in SPECS])
+    return _union([file_counts(h) for h in all_lives(ws, with_edits=False, digests=True)])
 
 
 def annotated_rows_lost(spark: SparkSession, tables: str) -> DataFrame:
     """Notes and action dates destroyed when a replayed snapshot deletes their row."""
     ws = Workspace(spark, tables, "annotated_rows_lost")
     parts = []
-    for spec in SPECS:
-        h = lives(ws, spec, with_edits=False)
+    for h in all_lives(ws, with_edits=False):
         lost = deleted_rows(h).where(annotated()).join(h.file_names().withColumnRenamed("ord", "deleted"), "deleted")
-        parts.append(lost.select(F.lit(spec.name).alias("dataset"), "file_name", shown_key(spec).alias("key_text"), "note", "action_date"))
+        parts.append(lost.select(F.lit(h.spec.name).alias("dataset"), "file_name", shown_key(h.spec).alias("key_text"), "note", "action_date"))
     return _union(parts)
 
 
@@ -132,7 +138,7 @@ def late_files(routes: DataFrame) -> DataFrame:
 def test_edit_outcomes_by_file(spark: SparkSession, tables: str) -> DataFrame:
     """Every edit judged against the worklist as it stood when the edit arrived."""
     ws = Workspace(spark, tables, "test_edit_outcomes_by_file")
-    return _union([outcomes(lives(ws, s)) for s in SPECS])
+    return _union([outcomes(h) for h in all_lives(ws)])
 
 
 def replay_worklist_history(spark: SparkSession, tables: str) -> DataFrame:
@@ -143,6 +149,6 @@ def replay_worklist_history(spark: SparkSession, tables: str) -> DataFrame:
     """
     ws = Workspace(spark, tables, "replay_worklist_history")
     return _union([
-        final_rows(lives(ws, spec)).select(F.lit(spec.name).alias("dataset"), edit_key_text(spec).alias("key_text"), "note", "action_date")
-        for spec in SPECS
+        final_rows(h).select(F.lit(h.spec.name).alias("dataset"), edit_key_text(h.spec).alias("key_text"), "note", "action_date")
+        for h in all_lives(ws)
     ])
