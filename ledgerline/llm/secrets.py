@@ -140,7 +140,7 @@ def redacted(text: Column, spans: Column, mark: str = "[SECRET]", block: int = 4
     without counting characters from the start.
     """
 
-    def joined(blocks: Column, ends: Column) -> Column:
+    def joined(found: Column, blocks: Column, ends: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
             first = F.floor(start / block).cast("int")
             near = F.slice(blocks, first + 1, F.floor(end / block).cast("int") - first + 1)
@@ -151,9 +151,12 @@ def redacted(text: Column, spans: Column, mark: str = "[SECRET]", block: int = 4
             return F.when(span["start"] >= before, F.concat(between(before, span["start"]), F.lit(mark))).otherwise("")
 
         rest = between(F.get(ends, F.size(ends) - 1), F.length(text))
-        return F.concat(F.array_join(F.transform(spans, kept), ""), rest)
+        return F.concat(F.array_join(F.transform(found, kept), ""), rest)
 
-    blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{block}}}"), F.lit(0))
-    furthest = running(F.transform(spans, lambda s: s["end"]), lambda a, x: F.greatest(a, x))
-    whole = let(blocks, lambda b: let(furthest, lambda ends: joined(b, ends)))
-    return F.when(F.size(spans) > 0, whole).otherwise(text)
+    def masked(found: Column) -> Column:
+        blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{block}}}"), F.lit(0))
+        furthest = running(F.transform(found, lambda s: s["end"]), lambda a, x: F.greatest(a, x))
+        whole = let(blocks, lambda b: let(furthest, lambda ends: joined(found, b, ends)))
+        return F.when(F.size(found) > 0, whole).otherwise(text)
+
+    return let(spans, masked)
