@@ -3,8 +3,8 @@
 Texts are compared by the cosine of their weighted terms: words and the first letters
 of longer words.  All terms of the examples count.  A term weighs by its TF-IDF and by
 how much more often toxic or clean texts hold it, so that likeness in tone outweighs
-likeness in subject.  The examples lie in an inverted index, which gives the cosines
-of a text with all of them at once.  The nearest vote by their cosine, weighted so
+likeness in subject.  The examples lie in a block-max inverted index, which finds the
+nearest exactly without reading those that cannot be among them.  The nearest vote by their cosine, weighted so
 that the balanced sample of examples stands for the natural share of toxic texts.
 """
 
@@ -27,6 +27,10 @@ WORDS = re.compile(r"[^\W\d_]+")
 STEM = 5
 #: What a term weighs that tells nothing, beside the logarithm of its odds.
 LEAST = 0.1
+#: Examples in a block of the index.
+BLOCK = 16
+#: More than the rounding errors of a cosine in single precision.
+ROUNDING = 1e-5
 
 
 def terms(text: str | None) -> Counter:
@@ -40,30 +44,40 @@ def terms(text: str | None) -> Counter:
 
 
 class ExampleIndex:
-    """Labelled examples as unit vectors over weighted terms, in an inverted index."""
+    """Labelled examples as unit vectors over weighted terms, in a block-max inverted index.
+
+    Examples with the same heaviest term lie together, in blocks of ``BLOCK``.  The long
+    lists of common terms are kept by block, each with its largest weight, and are only
+    read for blocks that may hold one of the nearest examples.
+    """
 
     def __init__(self, weights: dict[str, float], examples: Iterable[tuple[object, int, dict[str, int]]], prior: float):
         self.terms = {t: i for i, t in enumerate(sorted(weights))}
         self.weights = np.array([weights[t] for t in self.terms])
-        self.ids, toxic, vectors = [], [], []
+        ids, toxic, vectors = [], [], []
         for own_id, label, counts in examples:  # one at a time, as their terms take much memory
-            self.ids.append(own_id)
+            ids.append(own_id)
             toxic.append(label)
             vectors.append(self.vector(counts))
-        self.toxic = np.array(toxic, bool)
+        heaviest = [(int(r[w.argmax()]), w.max()) if len(r) else (-1, 0.0) for r, w in vectors]
+        self.given = np.array(sorted(range(len(ids)), key=heaviest.__getitem__), int)  # the place each was given at
+        self.ids, vectors = [ids[i] for i in self.given], [vectors[i] for i in self.given]
+        self.toxic = np.array(toxic, bool)[self.given]
         rows = np.concatenate([np.zeros(0, int), *[r for r, _ in vectors]])
         order = rows.argsort(kind="stable")
         self.starts = np.searchsorted(rows[order], np.arange(len(self.terms) + 1))
         self.holders = np.repeat(np.arange(len(self.ids), dtype=np.int32), [len(r) for r, _ in vectors])[order]
         self.postings = np.concatenate([np.zeros(0), *[w for _, w in vectors]])[order].astype(np.float32)
-        # Rows of common terms are held in full, which adds up faster than their postings.
         common = np.flatnonzero(np.diff(self.starts) > len(self.ids) / 16)
-        self.full = np.zeros((len(common), len(self.ids)), np.float32)
-        self.full_row = np.full(len(self.terms), -1)
-        self.full_row[common] = np.arange(len(common))
+        self.blocks = -(-len(self.ids) // BLOCK)
+        self.long = np.zeros((len(common), self.blocks * BLOCK), np.float32)
+        self.long_row = np.full(len(self.terms), -1)
+        self.long_row[common] = np.arange(len(common))
         for row, term in enumerate(common):
             own = slice(self.starts[term], self.starts[term + 1])
-            self.full[row, self.holders[own]] = self.postings[own]
+            self.long[row, self.holders[own]] = self.postings[own]
+        self.long = self.long.reshape(-1, BLOCK)  # a row for each block of each list
+        self.largest = self.long.max(axis=1).reshape(len(common), self.blocks)
         share = self.toxic.mean() if self.ids else 0.0
         self.votes = np.where(self.toxic, prior / share if share else 0, (1 - prior) / (1 - share) if share < 1 else 0)
         self.prior = prior
@@ -76,19 +90,36 @@ class ExampleIndex:
         return rows, weights / np.sqrt((weights**2).sum()) if known else weights
 
     def nearest(self, counts: dict[str, int], k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Cosines and numbers of the k nearest examples with a cosine above 0, exactly; of equally near ones the first."""
+        """Cosines and numbers of the k nearest examples with a cosine above 0, exactly; of equally near ones those given first.
+
+        What rare terms add is known for all examples at once.  With the largest weights of
+        the common terms it bounds each block's cosines.  The most promising blocks are read
+        first; their kth cosine then rules out all blocks bounded below it.
+        """
         rows, weights = self.vector(counts)
-        full = self.full_row[rows]
-        cosines = weights[full >= 0].astype(np.float32) @ self.full[full[full >= 0]]
-        rows, weights = rows[full < 0], weights[full < 0]
+        row = self.long_row[rows]
+        lists, shares = row[row >= 0], weights[row >= 0].astype(np.float32)
+        rows, weights = rows[row < 0], weights[row < 0]
         lengths = self.starts[rows + 1] - self.starts[rows]
         at = np.repeat(self.starts[rows + 1] - lengths.cumsum(), lengths) + np.arange(lengths.sum())
-        rest = self.postings[at] * np.repeat(weights, lengths)
-        cosines = cosines + np.bincount(self.holders[at], rest, minlength=len(self.ids))
-        least = np.partition(cosines, -k)[-k] if len(cosines) > k else 0.0
-        near = np.flatnonzero((cosines >= least) & (cosines > 0))
-        near = near[np.argsort(-cosines[near], kind="stable")[:k]]
-        return cosines[near], near
+        rare = np.bincount(self.holders[at], self.postings[at] * np.repeat(weights, lengths), minlength=self.blocks * BLOCK)
+        rare = rare.reshape(self.blocks, BLOCK)
+
+        def cosines(blocks: np.ndarray) -> np.ndarray:
+            held = self.long.take((lists[:, None] * self.blocks + blocks).ravel(), axis=0)
+            return rare[blocks].ravel() + shares @ held.reshape(len(lists), len(blocks) * BLOCK)
+
+        def least(values: np.ndarray) -> float:
+            return np.partition(values, -k)[-k] if len(values) > k else 0.0
+
+        bounds = rare.max(axis=1) + shares @ self.largest[lists] + ROUNDING
+        first = np.argsort(-bounds, kind="stable")[: 2 * -(-k // BLOCK)]
+        blocks = np.flatnonzero(bounds >= least(cosines(first)))
+        found = cosines(blocks)
+        near = np.flatnonzero((found >= least(found)) & (found > 0))
+        numbers = blocks[near // BLOCK] * BLOCK + near % BLOCK
+        best = np.lexsort((self.given[numbers], -found[near]))[:k]
+        return found[near[best]], numbers[best]
 
     def score(self, counts: dict[str, int], k: int) -> tuple[float, list]:
         """The weighted vote for toxic, and the ids of the three nearest examples.
@@ -107,8 +138,8 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = 12_000, examples: in
     """An index of about ``examples`` documents with a row in ``labels`` (``doc_id``, ``toxic``), half of them toxic.
 
     About ``sample`` of them, drawn alike by a hash of ``doc_id``, tell how often toxic
-    and clean texts hold each term.  Rows without a label are left out; equal texts
-    count once.
+    and clean texts hold each term.  Rows without a label are left out.  Equal texts
+    count once, with the label that most of them have, toxic if as many have either.
     """
     known = labels.select("doc_id", F.col("toxic").cast("long")).where("toxic is not null and doc_id is not null")
     counts = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
@@ -117,7 +148,9 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = 12_000, examples: in
     place = F.pmod(F.xxhash64("doc_id", F.lit("examples")), F.lit(1 << 30)) / float(1 << 30)
     half = F.when(F.col("toxic") == 1, sample / 2 / max(counts.get(1, 0), 1)).otherwise(sample / 2 / max(total - counts.get(1, 0), 1))
     drawn = F.broadcast(known.withColumn("place", place / half).where("place < 1"))  # about ``sample`` ids
-    drawn = stored(docs.select("doc_id", "text").join(drawn, "doc_id").dropDuplicates(["text"]), "toxicity")
+    toxic = (F.avg((F.col("toxic") == 1).cast("int")) >= 0.5).cast("long").alias("toxic")
+    texts = docs.select("doc_id", "text").join(drawn, "doc_id").groupBy("text")
+    drawn = stored(texts.agg(F.min("doc_id").alias("doc_id"), toxic, F.min("place").alias("place")), "toxicity")
 
     def held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

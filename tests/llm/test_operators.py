@@ -147,6 +147,37 @@ def test_nearest_examples_are_exact():
         assert np.allclose(index.nearest(query, 10)[0], want[want > 0], atol=1e-5)
 
 
+def test_votes_equal_a_plain_count():
+    rng, terms = random.Random(3), [f"t{i}" for i in range(60)]
+    weights = {t: 1 + i / 10 for i, t in enumerate(terms)}
+    examples = [(i, int(i % 3 == 0), {t: rng.randint(1, 5) for t in rng.sample(terms, 5)}) for i in range(600)]
+    index = toxicity.ExampleIndex(weights, examples, 0.1)
+
+    def plain(counts):
+        own = {t: (1 + np.log(n)) * weights[t] for t, n in counts.items()}
+        length = np.sqrt(sum(w * w for w in own.values()))
+        return {t: w / length for t, w in own.items()}
+
+    vectors = [plain(counts) for _, _, counts in examples]
+    for _ in range(30):
+        query = {t: rng.randint(1, 5) for t in rng.sample(terms, 6)}
+        own = plain(query)
+        near = sorted(((sum(w * v.get(t, 0) for t, w in own.items()), i) for i, v in enumerate(vectors)), key=lambda x: (-x[0], x[1]))[:25]
+        votes = [(c * (0.1 * 3 if i % 3 == 0 else 0.9 * 1.5), i % 3 == 0) for c, i in near if c > 0]
+        bare = min(0.3 if i % 3 == 0 else 1.35 for _, i in near)
+        want = (sum(v for v, toxic in votes if toxic) + bare * 0.1) / (sum(v for v, _ in votes) + bare)
+        score, evidence = index.score(query, 25)
+        assert abs(score - want) < 1e-4 and evidence == [i for _, i in near[:3]]
+
+
+def test_equal_texts_vote_once_with_their_usual_label(spark):
+    # Made-up texts; most copies of the first are labelled toxic.
+    rows = [(i, "some foul text", int(i > 0)) for i in range(5)] + [(i, f"clean text {'abcdef'[i - 5]}", 0) for i in range(5, 11)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    index = toxicity.train(docs, docs.select("doc_id", "toxic"))
+    assert [i for i, toxic in zip(index.ids, index.toxic, strict=True) if toxic] == [0] and len(index.ids) == 7
+
+
 def test_top_inner_products_with_ties_and_repeats(spark):
     rng = np.random.default_rng(4)
     vectors = rng.integers(-3, 4, (700, 5))
