@@ -55,8 +55,3 @@ def format_us_date(col: Column | str) -> Column:
     """A date as ``M/D/YYYY`` without padding, ``''`` when NULL."""
     c = F.col(col) if isinstance(col, str) else col
     return F.coalesce(F.date_format(c, "M/d/yyyy"), F.lit(""))
-
-
-def display_date(col: Column | str) -> Column:
-    """Date text of any accepted spelling re-rendered for display."""
-    return format_us_date(parse_date_text(col))

@@ -38,18 +38,20 @@ def duplicate_staged_keys(staged: DataFrame, spec: DatasetSpec) -> DataFrame:
     """Keys occurring at least twice within one staged file.
 
     ``distinct_rows`` counts distinct staged rows among the copies, every
-    staged column compared with NULL equal to NULL.
+    staged column compared with NULL equal to NULL.  Rows are compared by a
+    digest of all their values, so only keys and digests are shuffled.
     """
     values = [c for c in staged.columns if c not in ROW_ID]
     keys = [collated(k, spec.collation).alias(f"_k{i}") for i, k in enumerate(spec.key)]
-    shown = key_text(*spec.key)
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*values)), 256)).alias("_digest")
+    rows = staged.select("export_file", "row_no", *keys, key_text(*spec.key).alias("_shown"), digest)
     return (
-        staged.groupBy("export_file", *keys)
+        rows.groupBy("export_file", *[f"_k{i}" for i in range(len(keys))])
         .agg(
             F.count("*").alias("copies"),
-            F.count_distinct(F.struct(*values)).alias("distinct_rows"),
+            F.count_distinct("_digest").alias("distinct_rows"),
             F.min("row_no").alias("first_row_no"),
-            F.min_by(shown, F.col("row_no")).alias("key_text"),
+            F.min_by("_shown", "row_no").alias("key_text"),
         )
         .where("copies >= 2")
         .select(

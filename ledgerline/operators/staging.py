@@ -25,16 +25,6 @@ _INVOICE_EMPTY_DEFAULT = ("due_date", "note", "customer_name", "service_location
 FOOTER_LABEL = "Totals"
 
 
-def _routed_rows(exports: DataFrame, routed: DataFrame) -> DataFrame:
-    """Export rows of routed files, tagged with their snapshot order.
-
-    ``routed`` holds one row per file; Spark broadcasts it when its size
-    statistics are under the broadcast threshold, else joins by file name.
-    """
-    files = routed.select(F.col("file_name").alias("export_file"), "snapshot_order")
-    return exports.join(files, "export_file", "inner")
-
-
 def stage_invoices(exports: DataFrame) -> DataFrame:
     """Every export row becomes one staging row with the 18 invoice columns."""
     e = F.col
@@ -56,16 +46,6 @@ def stage_invoices(exports: DataFrame) -> DataFrame:
     return exports.select(*cols, *extra)
 
 
-def drop_footer_rows(df: DataFrame, col: str = "name", label: str = FOOTER_LABEL) -> DataFrame:
-    """Drop rows whose raw cell is exactly the footer label (markup counts)."""
-    return df.where(~F.col(col).eqNullSafe(F.lit(label)))
-
-
-def drop_blank_rows(df: DataFrame, col: str) -> DataFrame:
-    """Drop rows whose cell is NULL, empty or only white space."""
-    return df.where(~is_blank(col))
-
-
 def _quote_cells(exports: DataFrame) -> DataFrame:
     return exports.withColumn("_name_text", strip_html("name")).withColumn(
         "_reason",
@@ -130,11 +110,6 @@ def stage(exports: DataFrame, spec: DatasetSpec) -> DataFrame:
     return STAGERS[spec.name](exports)
 
 
-def stage_routed(exports: DataFrame, routed: DataFrame, spec: DatasetSpec) -> DataFrame:
-    """Staging rows of every routed file of a dataset, with ``snapshot_order``."""
-    return stage(_routed_rows(exports, routed), spec)
-
-
 def staging_rejects(
     quote_exports: DataFrame, test_exports: DataFrame
 ) -> DataFrame:

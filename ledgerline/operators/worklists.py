@@ -151,12 +151,6 @@ def prefix_search(df: DataFrame, key: str, query: str) -> DataFrame:
     return df if q == "" else df.where(F.col(key).startswith(q))
 
 
-def lookup(df: DataFrame, spec: DatasetSpec, keys: DataFrame, key_col: str = "key") -> DataFrame:
-    """Rows whose key equals a requested key exactly (no trimming, case counts)."""
-    k = spec.key[0]
-    return df.join(keys.select(F.col(key_col).alias("_key")).distinct(), F.col(k) == F.col("_key"), "left_semi")
-
-
 def display_columns(df: DataFrame, order: list[str]) -> DataFrame:
     """The listed columns that exist, in the listed order."""
     return df.select([c for c in order if c in df.columns])

@@ -101,14 +101,10 @@ _COMPACT = r"(?<!\d)(\d{8})(?!\d)"
 _WORDS = r"([A-Za-z]{3} \d{1,2} \d{4})"
 
 
-def export_date_of(name: F.Column) -> F.Column:
-    """The export date a file name states, or NULL."""
-    return F.coalesce(
-        F.try_to_date(F.nullif(F.regexp_extract(name, _ISO, 1), F.lit("")), "yyyy-MM-dd"),
-        F.try_to_date(F.nullif(F.regexp_extract(name, _US, 1), F.lit("")), "MM-dd-yyyy"),
-        F.try_to_date(F.nullif(F.regexp_extract(name, _COMPACT, 1), F.lit("")), "yyyyMMdd"),
-        F.try_to_date(F.nullif(F.regexp_extract(name, _WORDS, 1), F.lit("")), "MMM d yyyy"),
-    )
+def export_date_of(name: F.Column, words: bool = True) -> F.Column:
+    """The export date a file name states, or NULL; dates in words only count with ``words``."""
+    forms = {_ISO: "yyyy-MM-dd", _US: "MM-dd-yyyy", _COMPACT: "yyyyMMdd"} | ({_WORDS: "MMM d yyyy"} if words else {})
+    return F.coalesce(*[F.try_to_date(F.nullif(F.regexp_extract(name, p, 1), F.lit("")), f) for p, f in forms.items()])
 
 
 def late_snapshot_files(spark: SparkSession, tables: str) -> DataFrame:

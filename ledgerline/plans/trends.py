@@ -13,8 +13,10 @@ from ledgerline.specs import INVOICES, TESTS, DatasetSpec
 
 
 def _history(spark: SparkSession, tables: str, job: str, spec: DatasetSpec) -> tuple[DataFrame, DataFrame]:
+    """Staged rows and dated files.  Only test exports carry dates in words, such as ``Sep 03 2025``."""
     ws = Workspace(spark, tables, job)
-    return staged_rows(ws, spec), trends.dated_files(ws.routed(spec), export_date_of(F.col("file_name")))
+    stated = export_date_of(F.col("file_name"), words=spec is TESTS)
+    return staged_rows(ws, spec), trends.dated_files(ws.routed(spec), stated)
 
 
 def invoice_payment_history(spark: SparkSession, tables: str) -> DataFrame:
