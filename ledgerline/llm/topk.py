@@ -4,8 +4,9 @@ Candidates are dealt into shards of bounded size.  A task holds one shard as a
 tree of balls and streams the queries through it.  For a query q, no vector in a
 ball around c with radius r scores more than q.c + |q| r; balls are opened in
 falling order of that bound until it is below the query's kth score so far.  The
-first shard is searched before the others, and its kth scores go with the queries
-to all of them, so most balls there are never opened.
+first shard is searched before the others, in as many copies as the queries need,
+and its kth scores go with the queries to all of them, so most balls there are
+never opened.
 """
 
 from __future__ import annotations
@@ -132,7 +133,10 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int = 5, sh
         )
 
     dealt = side(held, F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int"), False, none)
-    first = _search(dealt.where("shard = 0").union(side(asking, F.lit(0), True, none)), k)
+    copies = max(1, -(-asking.count() // shard_rows))  # of the first shard, each for its part of the queries
+    copy = F.explode(F.sequence(F.lit(0), F.lit(copies - 1)))
+    common = dealt.where("shard = 0").withColumn("shard", copy)
+    first = _search(common.union(side(asking, F.pmod(F.xxhash64("vec_id"), F.lit(copies)).cast("int"), True, none)), k)
     best = first
     if shards > 1:
         first = stored(first, "topk")
