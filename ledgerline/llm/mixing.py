@@ -59,7 +59,7 @@ def _cuts(rows: DataFrame, block: int) -> DataFrame:
     sums = sums.select("key", "part", F.coalesce(F.sum("sum").over(earlier), F.lit(0)).alias("before"))
     starts = rows.withColumn("within", F.coalesce(F.sum("size").over(within), F.lit(0)))
     number = F.expr(f"(before + within) div {block}")
-    firsts = starts.join(F.broadcast(sums), ["key", "part"]).groupBy("key", "part", number.alias("number"))
+    firsts = starts.join(sums, ["key", "part"]).groupBy("key", "part", number.alias("number"))
     cut = F.struct("place", "number")
     return firsts.agg(F.min("place").alias("place")).groupBy("key", "part").agg(F.collect_list(cut).alias("cuts"))
 
@@ -83,8 +83,9 @@ def mix_sources(
     of their own.
 
     Only hashes and sizes are shuffled, in parts of less than a block, to find the hash
-    at which each block begins.  Whole rows stay where they are, and no source has to
-    fit in one task.  Rows of equal id and text start in the same block.
+    at which each block begins.  Whole rows stay where they are while the list of these
+    hashes is small enough to broadcast, and are joined by source and part beyond that.
+    No source has to fit in one task.  Rows of equal id and text start in the same block.
     """
     size = F.greatest(F.coalesce(F.length("text") if size is None else size, F.lit(1)), F.lit(1)).cast("long")
     key = F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))
@@ -101,9 +102,10 @@ def mix_sources(
     part = F.shiftright(F.shiftright("place", 32) * F.col("parts"), 31)
     rows = rows.join(F.broadcast(plans), "key").withColumn("part", part)  # one plan per source
 
-    cuts = _cuts(stored(rows.select("key", "part", "place", "size"), "mixing"), block)
+    # As a stored table the cuts have a known size: Spark broadcasts them only while they are small.
+    cuts = stored(_cuts(stored(rows.select("key", "part", "place", "size"), "mixing"), block), "mixing")
     begun = F.filter("cuts", lambda c: c["place"] <= F.col("place"))
-    placed = rows.join(F.broadcast(cuts), ["key", "part"]).withColumn("number", F.array_max(begun)["number"])
+    placed = rows.join(cuts, ["key", "part"]).withColumn("number", F.array_max(begun)["number"])
     count = F.size("slots")
     slot = F.floor(F.col("number") / count) * period + F.get("slots", (F.col("number") % count).cast("int"))
     return placed.select("row", F.col("number").alias("block"), slot.alias("slot"), "place")

@@ -190,6 +190,31 @@ def test_top_inner_products_with_ties_and_repeats(spark):
         assert [(r["vec_id"], r["score"]) for r in sorted((r for r in found if r["query_id"] == q), key=lambda r: r["rank"])] == [(i, scores[i]) for i in want]
 
 
+def test_more_queries_than_a_shard_holds(spark):
+    vectors = np.random.default_rng(8).integers(-9, 10, (300, 4))
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, vector array<long>")
+    found = {(r["query_id"], r["rank"]): (r["vec_id"], r["score"]) for r in topk.top_inner_products(frame, frame, k=2, shard_rows=70).collect()}
+    for q in range(300):
+        scores = vectors @ vectors[q]
+        best = [i for i in np.lexsort((np.arange(300), -scores)) if i != q][:2]
+        assert [found[q, 1], found[q, 2]] == [(i, scores[i]) for i in best]
+    assert len(found) == 600
+
+
+def test_mixture_is_the_same_without_broadcasts(spark):
+    docs = spark.range(3000).selectExpr("id doc_id", "if(id % 3 = 0, 'a', concat('s', id % 7)) source", "repeat('x', int(id % 50)) text")
+
+    def mixed():
+        return sorted(tuple(r) for r in mixing.mix_sources(docs, block=500).select("row.doc_id", "block", "slot", "place").collect())
+
+    before, want = spark.conf.get("spark.sql.autoBroadcastJoinThreshold"), mixed()
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        assert mixed() == want and len(want) == 3000
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_schedule_stays_within_one_block():
     share = mixing.shares({"a": 5, "b": 3.3, "c": 1, "d": 0.001}, 1000)
     slots = mixing.schedule(share)
