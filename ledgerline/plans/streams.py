@@ -18,7 +18,7 @@ from ledgerline.streaming import requests as request_stream
 from ledgerline.streaming.merged import start_merged_stream
 from ledgerline.streaming.parts import part_report, start_part_stream
 from ledgerline.streaming.snapshots import start_snapshot_stream
-from ledgerline.streaming.sources import run_until_caught_up, stream_table
+from ledgerline.streaming.sources import BACKLOG_BYTES, run_until_caught_up, stream_table
 
 
 def run_snapshot_stream(ws: Workspace, spec: DatasetSpec) -> VersionedTable:
@@ -102,7 +102,7 @@ def stream_request_log(spark: SparkSession, tables: str) -> DataFrame:
     """Request log records appended by a stream over the request table."""
     ws = Workspace(spark, tables, "stream_request_log")
     path = ws.path("request_log")
-    q = request_stream.start_record_stream(stream_table(spark, tables, "request_log"), path, ws.path("checkpoints", "log"))
+    q = request_stream.start_record_stream(stream_table(spark, tables, "request_log", bytes_per_trigger=BACKLOG_BYTES), path, ws.path("checkpoints", "log"))
     run_until_caught_up(q)
     return spark.read.parquet(path)
 
@@ -122,6 +122,6 @@ def client_visits(spark: SparkSession, tables: str) -> DataFrame:
     """When and how each client used the API, by visits kept current by a stream."""
     ws = Workspace(spark, tables, "client_visits")
     table = VersionedTable(spark, ws.path("visits"))
-    requests = stream_table(spark, tables, "request_log")
+    requests = stream_table(spark, tables, "request_log", bytes_per_trigger=BACKLOG_BYTES)
     run_until_caught_up(request_stream.start_visit_stream(requests, table, ws.path("checkpoints", "visits")))
     return table.read()

@@ -9,17 +9,26 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerline.sources import fs
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, files_per_trigger: int | None = 1) -> DataFrame:
+#: Files taken by one batch of a backlog.  Each batch has fixed costs and writes its table anew, so a
+#: stream that took its files one by one would slow down with their number.
+BACKLOG_BYTES = 1 << 30
+
+
+def stream_table(
+    spark: SparkSession, folder: str, name: str, files_per_trigger: int | None = 1, bytes_per_trigger: int | None = None
+) -> DataFrame:
     """Stream the table ``name`` as its parquet files land.
 
     The table is either a folder ``<name>.parquet`` of part files or files named
     ``<name>.parquet*`` in ``folder``.  With ``files_per_trigger`` None each batch takes
-    all that has landed.
+    all that has landed.  ``bytes_per_trigger`` bounds batches by size instead.
     """
     table = f"{folder.rstrip('/')}/{name}.parquet"
     path, options = (table, {}) if fs.is_folder(spark, table) else (folder, {"pathGlobFilter": f"{name}.parquet*"})
     schema = spark.read.options(**options).parquet(path).schema
-    if files_per_trigger is not None:
+    if bytes_per_trigger is not None:
+        options = options | {"maxBytesPerTrigger": str(bytes_per_trigger)}
+    elif files_per_trigger is not None:
         options = options | {"maxFilesPerTrigger": str(files_per_trigger)}
     return spark.readStream.schema(schema).options(**options).parquet(path)
 
