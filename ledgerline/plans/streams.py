@@ -112,7 +112,7 @@ def request_errors_by_route_hour(spark: SparkSession, tables: str) -> DataFrame:
     ws = Workspace(spark, tables, "request_errors_by_route_hour")
     table = VersionedTable(spark, ws.path("request_errors"))
     q = request_stream.start_error_count_stream(
-        stream_table(spark, tables, "request_log"), table, ws.path("checkpoints", "errors")
+        stream_table(spark, tables, "request_log", bytes_per_trigger=BACKLOG_BYTES), table, ws.path("checkpoints", "errors")
     )
     run_until_caught_up(q)
     return table.read()
