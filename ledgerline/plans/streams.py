@@ -85,7 +85,7 @@ def run_edit_stream(ws: Workspace) -> dict:
     masters = {s.name: VersionedTable(ws.spark, ws.path("masters", s.name), ws.raw_master(s)) for s in specs}
     states = {s.name: VersionedTable(ws.spark, ws.path("edit_state", s.name)) for s in specs}
     q = edit_stream.start_edit_stream(
-        stream_table(ws.spark, ws.tables, "worklist_edits"), specs, masters, states,
+        stream_table(ws.spark, ws.tables, "worklist_edits", bytes_per_trigger=BACKLOG_BYTES), specs, masters, states,
         ws.path("checkpoints", "edits"), ws.path("reports", "edit_outcomes"),
     )
     run_until_caught_up(q)

@@ -6,7 +6,7 @@ from ledgerline.plans import streams
 from ledgerline.sources.tables import MASTER_TABLES, read_table
 
 
-@pytest.mark.parametrize("job", [streams.client_visits, streams.stream_request_log, streams.request_errors_by_route_hour])
+@pytest.mark.parametrize("job", [streams.client_visits, streams.stream_request_log, streams.request_errors_by_route_hour, streams.stream_worklist_edits])
 def test_many_small_files_make_one_batch(spark, small, tmp_path, monkeypatch, job):
     for name in ("request_log", "worklist_edits", *MASTER_TABLES.values()):
         read_table(spark, small, name).repartition(4).write.parquet(f"{tmp_path}/{name}.parquet")
