@@ -143,3 +143,24 @@ def test_mentions_equal_a_plain_search(spark, small):
     wanted = {(r[0], r[1].strip().lower()) for r in master_keys(ws).collect() if r[1] and re.search(r"[^\W_]", r[1])}
     got = {(r["id"], r["dataset"], r["record_key"]): r["mentions"] for r in mentions(frame, master_keys(ws)).collect()}
     assert got == plain_mentions(notes, wanted)
+
+
+def test_serials_that_begin_alike_are_only_looked_for_where_they_stand(spark, monkeypatch):
+    from ledgerline.operators import mentions as module
+
+    # Made-up notes and serials, all of which begin with the same letters.
+    notes = [(i, f"Called about HL-{i:04d}.\nhl-{i:04d} (A-1)\nB, HL-{i:04d}x") for i in range(50)]
+    keys = [("tests", f"HL-{i:04d}") for i in range(200)] + [("tests", "(a-1)\nB"), ("tests", "A-1)"), ("tests", "HL")]
+    looked, count = spark.sparkContext.accumulator(0), module.places
+
+    def counted(text, key):
+        seen = F.udf(lambda k: looked.add(1) or k, "string").asNondeterministic()
+        return count(text, seen(key))
+
+    monkeypatch.setattr(module, "places", counted)
+    frame = spark.createDataFrame(notes, "id int, text string")
+    got = {(r["id"], r["record_key"]): r["mentions"] for r in mentions(frame, spark.createDataFrame(keys, "dataset string, record_key string")).collect()}
+    want = {(i, f"hl-{i:04d}"): 2 for i in range(50)} | {(i, "hl"): 3 for i in range(50)}
+    want |= {(i, k): 1 for i in range(50) for k in ("(a-1)\nb", "a-1)")}
+    assert got == want
+    assert looked.value < 1000  # every serial in every line that has its first letters would be 30,000
