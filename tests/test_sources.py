@@ -133,3 +133,19 @@ def test_json_payloads(spark):
         ("mixed", 5, {}),
     ]
     assert sorted(map(tuple, rejected_payloads(df).collect())) == [("bad", "invalid_json"), ("object", "not_an_array")]
+
+
+def test_workbooks_are_written_row_by_row(tmp_path):
+    import tracemalloc
+
+    from ledgerline.sources.workbooks import decode_workbook, write_workbook
+
+    header, path = [f"c{c}" for c in range(20)], tmp_path / "long.xlsx"
+    tracemalloc.start()
+    with open(path, "wb") as out:
+        write_workbook(out, header, ([f"cell {r} of {c}" for c in range(20)] for r in range(5000)))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 2_000_000  # the sheet has 7 MB
+    rows = decode_workbook(path.read_bytes())
+    assert len(rows) == 5000 and rows[-1] == (5000, {f"c{c}": f"cell 4999 of {c}" for c in range(20)})
