@@ -143,16 +143,15 @@ def rows_at(h: Lifetimes, moments: DataFrame) -> DataFrame:
             return annotation_default(name, spec.dtype(name))
         return F.col(name) if name in file_columns else F.lit(None).cast(spec.dtype(name))
 
-    from_master = moments.where("start = 0").join(h.master, h.keys)
     begun = h.staged.select(F.col("ord").alias("start"), F.col("row_no").alias("start_row"), *[at_start(c).alias(c) for c in kept])
     from_file = moments.where("start > 0").join(begun, ["start", "start_row"]).withColumn("_late", F.lit(False))
-    rows = from_master.unionByName(from_file, allowMissingColumns=True)
     if not spec.overwritten:
-        return rows
-    now = h.staged.select("ord", "row_no", *[F.col(c).alias(f"_now_{c}") for c in spec.overwritten], F.lit(True).alias("_now"))
-    rows = rows.join(now, ["ord", "row_no"], "left")
-    fresh = {c: F.when(F.col("_now"), F.col(f"_now_{c}")).otherwise(F.col(c)) for c in spec.overwritten}
-    return rows.withColumns(fresh).drop("_now", *[f"_now_{c}" for c in spec.overwritten])
+        return moments.where("start = 0").join(h.master, h.keys).unionByName(from_file, allowMissingColumns=True)
+    # What the files overwrite is read from the file of the moment alone, not carried along from the start.
+    from_master = moments.where("start = 0 and ord > 0").join(h.master.drop("_stored", *spec.overwritten), h.keys)
+    now = h.staged.select("ord", "row_no", *spec.overwritten)
+    rows = from_master.unionByName(from_file, allowMissingColumns=True).join(now, ["ord", "row_no"], "left")
+    return rows.unionByName(moments.where("ord = 0").join(h.master, h.keys), allowMissingColumns=True)
 
 
 def met(h: Lifetimes) -> DataFrame:
