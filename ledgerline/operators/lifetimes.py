@@ -128,12 +128,20 @@ def lifetimes(
     return Lifetimes(spec, steps, master, staged, written(held, "held"), own)
 
 
-def rows_at(h: Lifetimes, moments: DataFrame) -> DataFrame:
+def _listed(rows: DataFrame, moments: DataFrame) -> DataFrame:
+    """The file rows that ``moments`` name, told by one bit each, so that wide rows nobody asks for stay where they are."""
+    word, bit = F.floor(F.col("row_no") / 64).alias("_word"), "cast(pmod(row_no, 64) as int)"
+    bits = moments.where("ord > 0").groupBy("ord", word).agg(F.bit_or(F.expr(f"shiftleft(1L, {bit})")).alias("_bits"))
+    return rows.withColumn("_word", word).join(F.broadcast(bits), ["ord", "_word"]).where(f"getbit(_bits, {bit}) = 1").drop("_word", "_bits")
+
+
+def rows_at(h: Lifetimes, moments: DataFrame, few: DataFrame | None = None) -> DataFrame:
     """The master's rows at ``moments``, which are rows of ``held`` with any further columns.
 
     Notes and action dates are those that the row's life began with.  Keys that the
     starting master holds several times give several rows, told apart by ``_copy``, those
-    with a NULL key part marked ``_late``.
+    with a NULL key part marked ``_late``.  ``few`` names the
+    same moments, or more, if most file rows are not among them.
     """
     spec, kept = h.spec, kept_columns(h.spec)
     file_columns = [c for c in spec.names if c in h.staged.columns]
@@ -150,6 +158,8 @@ def rows_at(h: Lifetimes, moments: DataFrame) -> DataFrame:
     # What the files overwrite is read from the file of the moment alone, not carried along from the start.
     from_master = moments.where("start = 0 and ord > 0").join(h.master.drop("_stored", *spec.overwritten), h.keys)
     now = h.staged.select("ord", "row_no", *spec.overwritten)
+    if few is not None:
+        now = _listed(now, few)
     rows = from_master.unionByName(from_file, allowMissingColumns=True).join(now, ["ord", "row_no"], "left")
     return rows.unionByName(moments.where("ord = 0").join(h.master, h.keys), allowMissingColumns=True)
 
@@ -215,7 +225,7 @@ def rows_met(h: Lifetimes) -> DataFrame:
     near = F.lag(left).over(Window.partitionBy(*h.keys, "start", "ord").orderBy(*order))
     moments = moments.withColumn("near", near).join(carried, [*h.keys, "start", "ord"])
     moments = moments.withColumn("previous", F.coalesce("near", "carried")).drop("near", "carried")
-    rows = rows_at(h, moments).where(~F.col("_late") | (F.col("ord") > 0))
+    rows = rows_at(h, moments, few=met(h)).where(~F.col("_late") | (F.col("ord") > 0))
     # Edits before the first file did not reach rows with a NULL key part.
     known = F.col("previous").isNotNull() & (~F.col("_late") | (F.col("previous.ord") > 0))
     rows = rows.withColumns({

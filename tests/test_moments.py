@@ -17,3 +17,10 @@ def test_values_that_files_overwrite_are_not_carried_from_the_starting_master(sp
     found = lf.rows_at(lf.Lifetimes(INVOICES, [], master, staged, held, None), held)
     texts = [c for c in INVOICES.overwritten if INVOICES.dtype(c) == "string"]
     assert texts and {(r["_k0"], r["note"], r[texts[0]]) for r in found.collect()} == {("a", "notea", f"{texts[0]}y"), ("b", "noteb", f"{texts[0]}x")}
+
+
+def test_only_file_rows_that_moments_name_are_looked_up(spark):
+    rows = spark.range(1, 400).select((F.col("id") % 2 + 1).alias("ord"), F.col("id").alias("row_no"))
+    wanted = [(2, 1), (2, 63), (1, 64), (2, 127), (1, 128), (1, 63), (0, None)]  # no file 1 has row 63
+    found = lf._listed(rows, spark.createDataFrame(wanted, "ord bigint, row_no bigint"))
+    assert sorted(tuple(r) for r in found.collect()) == [(1, 64), (1, 128), (2, 1), (2, 63), (2, 127)]
