@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from itertools import takewhile
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from ledgerline.operators.staging import stage
@@ -45,10 +45,13 @@ def part_batch_writer(store: VersionedTable, routed: Callable[[], DataFrame], sp
 
     def write(batch: DataFrame, batch_id: int) -> None:
         name = batch_name(store.spark, checkpoint, batch_id).replace("/", "-")
-        rows = stage(batch.drop(*PART_COLUMNS), spec)
+        # A batch is computed anew by every query over it, so its parts are noted while its rows are written.
+        seen = Observation()
+        part = F.struct("export_file", F.col("part").cast("int"), F.col("parts").cast("int"), F.unix_micros("landed_at").alias("landed"))
+        rows = stage(batch.observe(seen, F.collect_set(part).alias("parts")).drop(*PART_COLUMNS), spec)
         held.add("staged", name, rows)
-        parts = batch.select(F.col("export_file").alias("file_name"), F.col("part").cast("int"), F.col("parts").cast("int"), "landed_at")
-        held.add("parts", name, parts.distinct())
+        parts = store.spark.createDataFrame([tuple(p) for p in seen.get["parts"]], "file_name string, part int, parts int, landed bigint")
+        held.add("parts", name, parts.select("file_name", "part", "parts", F.timestamp_micros("landed").alias("landed_at")))
         done = {h["file_name"] for h in store.history()}
         files = arrived_files(routed(), held.read("parts", ARRIVALS)).orderBy("snapshot_order").collect()
         waiting = [f.asDict() for f in files if f["file_name"] not in done]

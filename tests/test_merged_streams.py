@@ -7,8 +7,8 @@ from ledgerline.plans.snapshots import staged_rows
 from ledgerline.plans.workspace import Workspace
 from ledgerline.sources.store import VersionedTable
 from ledgerline.specs import QUOTES, TESTS
-from ledgerline.streaming.merged import edit_results, start_merged_stream
-from ledgerline.streaming.parts import part_report, start_part_stream
+from ledgerline.streaming.merged import ChangeLog, edit_results, start_merged_stream
+from ledgerline.streaming.parts import ARRIVALS, part_batch_writer, part_report, start_part_stream
 from ledgerline.streaming.sources import run_until_caught_up, stream_table
 from tests import reference as ref
 from tests.test_lifetimes import Model
@@ -79,3 +79,24 @@ def test_an_export_waits_for_its_parts_and_those_before_it(spark, small, tmp_pat
     master = [r.asDict() for r in ws.master(QUOTES).collect()]
     state, _, _ = ref.replay(master, [s for s in staged if s["export_file"] in names], QUOTES, list(enumerate(names, 1)))
     assert ref.as_tuples([r.asDict() for r in store.read().collect()], QUOTES.names) == ref.as_tuples(state, QUOTES.names)
+
+
+def counted(batch, rows):
+    """``batch``, adding to ``rows`` whenever a row of it is computed."""
+    def count(parts):
+        for part in parts:
+            rows.add(part.num_rows)
+            yield part
+
+    return batch.mapInArrow(count, batch.schema)
+
+
+def test_a_batch_of_parts_is_computed_once(spark, small, tmp_path):
+    ws, rows = Workspace(spark, small, "test_parts_once"), spark.sparkContext.accumulator(0)
+    (tmp_path / "metadata").write_text('{"id": "once"}')
+    landed = ws.exports(QUOTES).withColumns({"part": F.lit(0), "parts": F.lit(2), "landed_at": F.timestamp_seconds(F.lit(1_800_000_000))})
+    held = ChangeLog(spark, ws.path("held"))
+    part_batch_writer(ws.store(QUOTES), lambda: ws.routed(QUOTES), QUOTES, held, str(tmp_path))(counted(landed, rows), 0)
+    assert rows.value == landed.count()
+    files = {r["export_file"] for r in landed.select("export_file").distinct().collect()}
+    assert {r["file_name"] for r in held.read("parts", ARRIVALS).collect()} == files
