@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators.layout import conform_columns, repair_null_keys
-from ledgerline.session import run_folder
+from ledgerline.session import compile_wide_rows, run_folder
 from ledgerline.sources.inbox import latest_file, route_files, routed_to
 from ledgerline.sources.store import VersionedTable
 from ledgerline.sources.tables import EXPORT_TABLES, MASTER_TABLES, read_table
@@ -17,6 +17,7 @@ class Workspace:
     """Input tables under ``tables``; outputs under a fresh run folder."""
 
     def __init__(self, spark: SparkSession, tables: str, job: str, work: str | None = None):
+        compile_wide_rows(spark)
         self.spark = spark
         self.tables = tables.rstrip("/")
         self.work = (work or run_folder(spark, job)).rstrip("/")

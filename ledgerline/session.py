@@ -32,6 +32,16 @@ def local_session(cores: int = 8, app: str = "ledgerline") -> SparkSession:
     return spark
 
 
+def compile_wide_rows(spark: SparkSession) -> None:
+    """Let Spark generate several short methods for wide rows instead of one long one, unless the session says otherwise.
+
+    The Java machine never compiles methods of more than 8000 bytes, so jobs over tables
+    of many columns would run interpreted, at about half the speed.
+    """
+    if spark.conf.get("spark.sql.codegen.hugeMethodLimit", None) is None:
+        spark.conf.set("spark.sql.codegen.hugeMethodLimit", "8000")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

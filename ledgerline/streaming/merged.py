@@ -18,7 +18,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators.lifetimes import EDITS, final_rows, lifetimes, outcomes
@@ -93,9 +93,11 @@ def merged_batch_writer(
         spark, name = store.spark, batch_name(store.spark, checkpoint, batch_id).replace("/", "-")
         if store.applied("batch", name):
             return
-        exports = batch.where("export is not null").select("export.*")
+        # A batch is computed anew by every query over it, so its files are noted while their rows are written.
+        seen = Observation()
+        exports = batch.where("export is not null").select("export.*").observe(seen, F.collect_set("export_file").alias("names"))
         staged = log.add("staged", name, stage(exports, spec))
-        files = log_files(staged, exports.select(F.col("export_file").alias("file_name")).distinct(), name)
+        files = log_files(staged, spark.createDataFrame([(n,) for n in seen.get["names"]], "file_name string"), name)
         edits = log.add("edits", name, batch.where("edit is not null").select("edit.*").where(F.col("dataset") == spec.name))
         known = log.read("edits", edits.schema, ~F.col("_metadata.file_path").contains(f"batch={name}")).select("seq")
         times = [t for t in (*_times(files), *_times(edits.join(known, "seq", "left_anti"))) if t is not None]

@@ -7,7 +7,7 @@ from ledgerline.plans.snapshots import staged_rows
 from ledgerline.plans.workspace import Workspace
 from ledgerline.sources.store import VersionedTable
 from ledgerline.specs import QUOTES, TESTS
-from ledgerline.streaming.merged import ChangeLog, edit_results, start_merged_stream
+from ledgerline.streaming.merged import ChangeLog, edit_results, merged_batch_writer, start_merged_stream
 from ledgerline.streaming.parts import ARRIVALS, part_batch_writer, part_report, start_part_stream
 from ledgerline.streaming.sources import run_until_caught_up, stream_table
 from tests import reference as ref
@@ -100,3 +100,15 @@ def test_a_batch_of_parts_is_computed_once(spark, small, tmp_path):
     assert rows.value == landed.count()
     files = {r["export_file"] for r in landed.select("export_file").distinct().collect()}
     assert {r["file_name"] for r in held.read("parts", ARRIVALS).collect()} == files
+
+
+def test_a_batch_of_changes_is_computed_once_per_kind(spark, small, tmp_path):
+    ws, rows = Workspace(spark, small, "test_changes_once"), spark.sparkContext.accumulator(0)
+    (tmp_path / "metadata").write_text('{"id": "once"}')
+    changes = ws.exports(QUOTES).select(F.struct("*").alias("export")).unionByName(
+        ws.table("worklist_edits").drop("edited_at").select(F.struct("*").alias("edit")), allowMissingColumns=True
+    )
+    store = VersionedTable(spark, ws.path("master"), ws.raw_master(QUOTES))
+    log = ChangeLog(spark, ws.path("log"))
+    merged_batch_writer(store, lambda: ws.routed(QUOTES), QUOTES, log, str(tmp_path), ws.path("outcomes"))(counted(changes, rows), 0)
+    assert store.versions() == [1] and rows.value == 2 * changes.count()
