@@ -115,6 +115,28 @@ def test_csv_folder_round_trip(spark, tmp_path):
     assert got == expected
 
 
+def test_tasks_share_a_csv_file_whose_fields_hold_line_breaks(spark, tmp_path):
+    # Made-up cells for the test: quotes, commas and line breaks, and a quote that opens no field.
+    texts = ["plain", 'a "b", c', "x\ny\r\nz", "\n\n", '"', ",\n,", "é" * 50]
+    rows = [(str(i), texts[i % 7] * (1 + i % 3)) for i in range(400)]
+    lines = ['k,note', *(f'{k},"' + t.replace('"', '""') + '"' for k, t in rows), '400,3/4" pipe', "", "401,end"]
+    (tmp_path / "large.csv").write_bytes("\n".join(lines).encode("utf-8"))
+    (tmp_path / "windows.csv").write_bytes(b'K,Note\r\n1,"a\r\nb"\r\n')
+    sizes = {"spark.sql.files.maxPartitionBytes": "300", "spark.sql.files.openCostInBytes": "1"}
+    before = {k: spark.conf.get(k) for k in sizes}
+    try:
+        for k, v in sizes.items():
+            spark.conf.set(k, v)
+        found = read_csv_records(spark, str(tmp_path), "k string, note string")
+        assert found.rdd.getNumPartitions() > 20
+        got = {(r.file_name, r.row_no): (r.k, r.note) for r in found.collect()}
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    want = {("large.csv", i): r for i, r in enumerate([*rows, ("400", '3/4" pipe'), ("401", "end")], 1)}
+    assert got == want | {("windows.csv", 1): ("1", "a\nb")}
+
+
 def test_json_payloads(spark):
     bodies = [
         ("file1", '[{"invoice": "1", "note": "a \\"b\\"\\n"}, {"invoice": "2"}]'),
